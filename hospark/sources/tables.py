@@ -91,3 +91,26 @@ def empty_to_null(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on its (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of the files landing in it, under its declared schema.
+
+    A table stored as a directory is streamed as is; a table stored as one
+    file is streamed from its folder with a file-name filter.
+    """
+    path = table_path(source_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
