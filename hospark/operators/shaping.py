@@ -19,18 +19,20 @@ def with_totals(detail: DataFrame, by: Sequence[str], measures: Sequence[str],
     Detail rows get ``flag`` false; total rows get ``flag`` true and null in every
     other key column. Distinct counts are summed as shown, so a registration may
     count twice in a total, exactly as a printed sheet's SUM would. An empty
-    ``by`` gives one grand total. The totals re-read the aggregated detail, and
-    Spark reuses its shuffle output instead of scanning the facts again.
+    ``by`` gives one grand total.
+
+    Each (already aggregated) detail row is emitted twice, once as itself and
+    once as a contribution to its total, and the copies are aggregated in one
+    pass, so the facts behind ``detail`` are read once.
     """
     by = list(by)
     measures = list(measures)
     types = dict(detail.dtypes)
-    totals = detail.groupBy(*by).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
-    for c, t in detail.dtypes:
-        if c not in by and c not in measures and c != flag:
-            totals = totals.withColumn(c, F.lit(None).cast(t))
-    totals = totals.withColumn(flag, F.lit(True))
-    return detail.withColumn(flag, F.lit(False)).unionByName(totals.select(*detail.columns, flag))
+    keys = [c for c in detail.columns if c not in measures and c != flag]
+    doubled = detail.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
+    grouped = [F.col(c) if c in by else F.when(~F.col(flag), F.col(c)).alias(c) for c in keys]
+    out = doubled.groupBy(*grouped, flag).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
+    return out.select(*detail.columns, flag) if flag not in detail.columns else out.select(*detail.columns)
 
 
 def month_trend(values: DataFrame, entity: str, month: str = "month", value: str = "value",
@@ -45,26 +47,28 @@ def month_trend(values: DataFrame, entity: str, month: str = "month", value: str
     entities, a null delta and the grand total. A month with no rows at all is
     not shown, so a delta spans it. A null entity is a group of its own.
     """
-    # The shown months are a short calendar list; they become literals so the
-    # grid is built by exploding an array, with no join of unrelated rows.
-    shown = sorted(r[0] for r in values.select(month).distinct().collect())
+    # The shown months reach every entity through a window over the whole
+    # aggregated result (entities x months rows, a few thousand at most), so
+    # the grid is an explode of that list: no join of unrelated rows and no
+    # extra job to collect the months.
     month_type = values.schema[month].dataType.simpleString()
-    calendar = F.array(*[F.lit(m).cast(month_type) for m in shown]) if shown else F.array().cast(f"array<{month_type}>")
     per_entity = values.groupBy(entity).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(month), F.col(value).cast("double")))).alias("_by_month"),
-        F.sum(value).cast("double").alias("total"))
-    w = Window.partitionBy(entity).orderBy(month)
-    detail = (per_entity.select(entity, "total", "_by_month", F.explode(calendar).alias(month))
-              .withColumn(value, F.coalesce(F.element_at("_by_month", F.col(month)), F.lit(0.0)))
-              .withColumn("delta", F.col(value) - F.lag(value).over(w))
-              .withColumn(flag, F.lit(False))
-              .select(entity, flag, month, value, "delta", "total"))
-    totals = (values.groupBy(month).agg(F.sum(value).cast("double").alias(value))
-              .withColumn("total", F.sum(value).over(Window.partitionBy()))
-              .select(F.lit(None).cast(values.schema[entity].dataType.simpleString()).alias(entity),
-                      F.lit(True).alias(flag), month, value,
-                      F.lit(None).cast("double").alias("delta"), "total"))
-    return (detail.unionByName(totals)
+        F.sum(value).cast("double").alias("total"),
+        F.collect_set(month).alias("_own"))
+    calendar = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_own").over(Window.partitionBy()))))
+    per_entity = per_entity.withColumn("_months", calendar.cast(f"array<{month_type}>"))
+    grid = (per_entity.select(entity, "total", "_by_month", F.explode("_months").alias(month))
+            .withColumn(value, F.coalesce(F.element_at("_by_month", F.col(month)), F.lit(0.0))))
+    # Each grid cell is emitted once as itself and once towards its month's
+    # total row; every month's total row sums all entities' totals, which is
+    # the grand total, since every entity has a cell in every shown month.
+    doubled = grid.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
+    cells = doubled.groupBy(F.when(~F.col(flag), F.col(entity)).alias(entity), flag, month).agg(
+        F.sum(value).alias(value), F.sum("total").alias("total"))
+    w = Window.partitionBy(entity, flag).orderBy(month)
+    delta = F.when(~F.col(flag), F.col(value) - F.lag(value).over(w)).cast("double")
+    return (cells.select(entity, flag, month, value, delta.alias("delta"), "total")
             .orderBy(F.desc("total"), F.col(flag), F.asc_nulls_last(entity), month))
 
 

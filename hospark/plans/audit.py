@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hospark import config
 from hospark.functions import as_timestamp
-from hospark.session import run_dir
+from hospark.session import materialize, run_dir
 from hospark.sinks import append_outbox
 from hospark.sources.tables import is_directory, read_table
 
@@ -165,9 +165,9 @@ def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.
     else:
         envelope = audit_log
         spark = audit_log.sparkSession
-    state = read_cursor_state(spark, state_path).checkpoint(eager=True)
-    page = audit_next_page(envelope, state, floor, n).checkpoint(eager=True)
-    digests = digest(page).checkpoint(eager=True)
+    state = materialize(read_cursor_state(spark, state_path))
+    page = materialize(audit_next_page(envelope, state, floor, n))
+    digests = materialize(digest(page))
     sweep_id = uuid.uuid4().hex
     append_outbox(digest_messages(digests).withColumn("sweep_id", F.lit(sweep_id)), outbox_path,
                   ["sweep_id", "source_table"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hospark.functions import in_closed_range
-from hospark.session import shared_dir
+from hospark.session import materialize, shared_dir
 from hospark.sinks import append_outbox
 from hospark.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def deletion_alert_outbox(deleted: DataFrame, visits: DataFrame, users: DataFram
     """
     day = (as_of.date() if isinstance(as_of, dt.datetime) else as_of) - dt.timedelta(days=1)
     message = deletion_alert(deleted_services_by_user(deleted, visits, users, catalog, as_of), day)
-    message = message.checkpoint(eager=True)
+    message = materialize(message)
     if not message.isEmpty():
         append_outbox(message, outbox_path, ["day"])
     return message.select(*OUTBOX_COLUMNS)

@@ -27,7 +27,7 @@ from hospark.functions import (
     month_label_az, month_start,
 )
 from hospark.operators import fill_grid, pivot_wide, rank_top_k
-from hospark.session import run_dir
+from hospark.session import materialize, run_dir
 from hospark.sinks import write_report, write_split
 from hospark.sources.tables import read_table
 
@@ -414,7 +414,7 @@ def doctor_activity_workbook(service_lines: DataFrame, staff: DataFrame, special
                              start=None, end=None, overwrite: bool = False) -> DataFrame:
     """The monthly activity job: numbered activity rows, and one matrix per care setting written under ``path``."""
     activity = number_doctors(doctor_activity_by_class(service_lines, staff, specialties, start, end))
-    activity = activity.checkpoint(eager=True)
+    activity = materialize(activity)
     matrix = _matrix(activity.filter(F.col("row_no").isNotNull()))
     write_split(matrix, ["setting"], path, overwrite=overwrite, order=["row_no"])
     return activity.select("setting", "row_no", "month", "class_id", "class_label", "staff_code",
@@ -470,7 +470,7 @@ def doctor_month_crosstab_exclusive(service_lines: DataFrame, staff: DataFrame,
 def doctor_leaderboard_export(service_lines: DataFrame, staff: DataFrame, category: str, specialty_id: int,
                               path: str, start=None, end=None, overwrite: bool = False) -> DataFrame:
     """The bot's export: winners, their monthly role counts and the crosstabs, as named results."""
-    board = leaderboard(service_lines, staff, category, specialty_id, start, end).checkpoint(eager=True)
+    board = materialize(leaderboard(service_lines, staff, category, specialty_id, start, end))
     codes = board.select("staff_code")
     results = {
         "leaderboard": board,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hospark import config
 from hospark.functions import as_timestamp, month_start, safe_key, sender_label
-from hospark.session import run_dir
+from hospark.session import materialize, run_dir
 from hospark.sinks import write_report, write_split
 from hospark.sources.mail import (
     ingest_mail_archive, mail_attachments, parse_mail, read_sheets, write_attachments,
@@ -96,7 +96,7 @@ def keyword_mail_export(mail_archive: DataFrame, path: str, word: str = config.M
     The selection is materialised once, so the list and the summaries come
     from the same rows and reconcile.
     """
-    selected = keyword_mail(parse_mail(mail_archive), word, senders).checkpoint(eager=True)
+    selected = materialize(keyword_mail(parse_mail(mail_archive), word, senders))
     write_report({"keyword_mail": selected, "sender_counts": mail_sender_counts(selected),
                   "month_counts": mail_month_counts(selected),
                   "month_sender_counts": mail_month_sender_counts(selected)}, path, overwrite=overwrite)
@@ -140,9 +140,9 @@ def task_mail_from(messages: DataFrame, attachments: DataFrame, accepted_rows: D
 
 
 def _task_inputs(mail_archive: DataFrame, phrase, since, marker):
-    messages = task_messages(parse_mail(mail_archive, with_parts=True), phrase, since).checkpoint(eager=True)
+    messages = materialize(task_messages(parse_mail(mail_archive, with_parts=True), phrase, since))
     attachments = mail_attachments(messages)
-    accepted = accepted_sheet_rows(read_sheets(attachments), marker).checkpoint(eager=True)
+    accepted = materialize(accepted_sheet_rows(read_sheets(attachments), marker))
     return messages, attachments, accepted
 
 
@@ -206,7 +206,7 @@ def task_mail_workbook(mail_archive: DataFrame, path: str, phrase: str = config.
     counts in the list equal the number of written sheet rows.
     """
     messages, attachments, accepted = _task_inputs(mail_archive, phrase, since, marker)
-    tasks = task_mail_from(messages, attachments, accepted).checkpoint(eager=True)
+    tasks = materialize(task_mail_from(messages, attachments, accepted))
     write_attachments(attachments, f"{path}/attachments", overwrite=overwrite)
     rows = task_rows_by_sender_from(tasks, accepted).withColumn("sender_key", safe_key(F.coalesce(
         "sender", F.lit("unknown"))))

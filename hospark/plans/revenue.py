@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hospark import config
 from hospark.functions import in_period, month_start, net_of_vat, sum_if, sum_or_zero
 from hospark.operators import month_trend, with_totals
-from hospark.session import run_dir
+from hospark.session import materialize, run_dir
 from hospark.sinks import write_report
 from hospark.sources.tables import read_table
 
@@ -57,9 +57,12 @@ def department_revenue(service_lines: DataFrame, start=None, end=None) -> DataFr
     VAT is removed from the self-pay and insured sums after summing; the
     mandatory-insurance bucket keeps VAT.
     """
-    detail = department_revenue_detail(service_lines, start, end).drop("is_total")
-    out = with_totals(detail, ["month"], ["visits", "quantity", "self_pay", "self_pay_net",
-                                          "insured", "insured_net", "mandatory"])
+    return _department_revenue(department_revenue_detail(service_lines, start, end))
+
+
+def _department_revenue(detail: DataFrame) -> DataFrame:
+    out = with_totals(detail.drop("is_total"), ["month"], ["visits", "quantity", "self_pay", "self_pay_net",
+                                                            "insured", "insured_net", "mandatory"])
     return out.select(*DEPARTMENT_REVENUE_COLUMNS)
 
 
@@ -94,17 +97,23 @@ def warehouse_drug_revenue(stock_issues: DataFrame, visits: DataFrame, start=Non
     Issues are counted paid or not; ``mandatory`` sums sales whose registration
     has the mandatory-insurance payer (a missing registration has no payer).
     """
-    detail = warehouse_drug_revenue_detail(stock_issues, visits, start, end, form_types).drop("is_total")
-    out = with_totals(detail, ["month"], ["visits", "gross", "net", "mandatory", "cost"])
+    return _warehouse_drug_revenue(warehouse_drug_revenue_detail(stock_issues, visits, start, end, form_types))
+
+
+def _warehouse_drug_revenue(detail: DataFrame) -> DataFrame:
+    out = with_totals(detail.drop("is_total"), ["month"], ["visits", "gross", "net", "mandatory", "cost"])
     return out.select(*WAREHOUSE_REVENUE_COLUMNS)
 
 
+def _as_day(value) -> dt.date:
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return value.date() if isinstance(value, dt.datetime) else value
+
+
 def month_starts(start, end) -> list[dt.date]:
-    """First days of months m with ``start <= m < end``."""
-    if isinstance(start, dt.datetime):
-        start = start.date()
-    if isinstance(end, dt.datetime):
-        end = end.date()
+    """First days of months m with ``start <= m < end`` (dates, datetimes or ISO text)."""
+    start, end = _as_day(start), _as_day(end)
     m = dt.date(start.year, start.month, 1)
     if m < start:
         m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
@@ -115,17 +124,32 @@ def month_starts(start, end) -> list[dt.date]:
     return out
 
 
-def _calendar(spark: SparkSession, start, end, observed: DataFrame) -> DataFrame:
-    """Months of the period; with an open bound, the observed first and last months."""
+def _every_month(observed: DataFrame, start, end) -> DataFrame:
+    """``observed`` (one row per month present) completed to every month of the period.
+
+    With both bounds the months are a literal calendar. With an open bound the
+    period runs from the first to the last month observed: each observed month
+    is followed by the empty months before the next one (a window over the few
+    month rows, so the facts behind ``observed`` are computed once).
+    """
+    spark = observed.sparkSession
     if start is not None and end is not None:
-        months = month_starts(start, end)
-        return spark.createDataFrame([(m,) for m in months], "month date")
-    span = observed.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+        months = spark.createDataFrame([(m,) for m in month_starts(start, end)], "month date")
+        return months.join(observed, "month", "left")
+    edges = []
     if start is not None:
-        span = span.withColumn("lo", F.lit(month_starts(start, dt.date(9999, 1, 1))[0]))
+        edges += month_starts(start, dt.date(9999, 1, 1))[:1]
     if end is not None:
-        span = span.withColumn("hi", F.add_months(F.trunc(F.date_sub(F.lit(end).cast("date"), 1), "MM"), 0))
-    return span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        last = _as_day(end) - dt.timedelta(days=1)
+        edges.append(dt.date(last.year, last.month, 1))
+    if edges:
+        observed = spark.createDataFrame([(m,) for m in edges], "month date").join(observed, "month", "full")
+    nxt = F.lead("month").over(Window.orderBy("month"))
+    span = F.sequence(F.col("month"), F.coalesce(F.add_months(nxt, -1), F.col("month")), F.expr("INTERVAL 1 MONTH"))
+    measures = [c for c in observed.columns if c != "month"]
+    return (observed.withColumn("_span", span).select("*", F.posexplode("_span").alias("_pos", "_month"))
+            .select(F.col("_month").alias("month"),
+                    *[F.when(F.col("_pos") == 0, F.col(c)).alias(c) for c in measures]))
 
 
 def monthly_revenue_summary(stock_issues: DataFrame, visits: DataFrame, service_lines: DataFrame,
@@ -135,17 +159,21 @@ def monthly_revenue_summary(stock_issues: DataFrame, visits: DataFrame, service_
     ``insured_from_mandatory`` selects the older formula in which insured net is
     the mandatory service total divided by 1.18.
     """
-    drug = (warehouse_drug_revenue_detail(stock_issues, visits, start, end)
+    return _summary(warehouse_drug_revenue_detail(stock_issues, visits, start, end),
+                    department_revenue_detail(service_lines, start, end), start, end, insured_from_mandatory)
+
+
+def _summary(drug_detail: DataFrame, service_detail: DataFrame, start, end,
+             insured_from_mandatory: bool = False) -> DataFrame:
+    drug = (drug_detail
             .groupBy("month").agg(F.sum("gross").cast("decimal(38,2)").alias("drug_gross"),
                                   F.sum("net").alias("drug_net"),
                                   F.sum("mandatory").cast("decimal(38,2)").alias("drug_mandatory")))
-    svc = (department_revenue_detail(service_lines, start, end)
+    svc = (service_detail
            .groupBy("month").agg(F.sum("self_pay_net").alias("self_pay_net"),
                                  F.sum("insured_net").alias("insured_net"),
                                  F.sum("mandatory").cast("decimal(38,2)").alias("service_mandatory")))
-    months = _calendar(stock_issues.sparkSession, start, end,
-                       drug.select("month").unionByName(svc.select("month")))
-    out = months.join(drug, "month", "left").join(svc, "month", "left")
+    out = _every_month(drug.join(svc, "month", "full"), start, end)
     zero = {"drug_gross": "decimal(38,2)", "drug_net": "double", "drug_mandatory": "decimal(38,2)",
             "self_pay_net": "double", "insured_net": "double", "service_mandatory": "decimal(38,2)"}
     for c, t in zero.items():
@@ -168,7 +196,11 @@ def monthly_revenue_summary_alt(stock_issues: DataFrame, visits: DataFrame, serv
 
 def department_month_summary(service_lines: DataFrame, start=None, end=None) -> DataFrame:
     """Service revenue per month and department name (same-named ids merge), with a grand total."""
-    detail = (department_revenue_detail(service_lines, start, end)
+    return _department_month_summary(department_revenue_detail(service_lines, start, end))
+
+
+def _department_month_summary(service_detail: DataFrame) -> DataFrame:
+    detail = (service_detail
               .groupBy("month", "department_name")
               .agg(F.sum("self_pay_net").alias("self_pay_net"), F.sum("insured_net").alias("insured_net"),
                    F.sum("mandatory").cast("decimal(38,2)").alias("mandatory")))
@@ -178,15 +210,22 @@ def department_month_summary(service_lines: DataFrame, start=None, end=None) ->
 
 def warehouse_month_summary(stock_issues: DataFrame, visits: DataFrame, start=None, end=None) -> DataFrame:
     """Drug net and mandatory sales per month and warehouse, with a grand total."""
-    detail = warehouse_drug_revenue_detail(stock_issues, visits, start, end).select(
-        "month", "warehouse_name", "net", "mandatory")
+    return _warehouse_month_summary(warehouse_drug_revenue_detail(stock_issues, visits, start, end))
+
+
+def _warehouse_month_summary(drug_detail: DataFrame) -> DataFrame:
+    detail = drug_detail.select("month", "warehouse_name", "net", "mandatory")
     return with_totals(detail, [], ["net", "mandatory"]).select(
         "month", "warehouse_name", "is_total", "net", "mandatory")
 
 
 def department_trend(service_lines: DataFrame, start=None, end=None) -> DataFrame:
     """Monthly self-pay net + insured net + mandatory per department name, with deltas."""
-    values = (department_month_summary(service_lines, start, end).filter(~F.col("is_total"))
+    return _department_trend(department_revenue_detail(service_lines, start, end))
+
+
+def _department_trend(service_detail: DataFrame) -> DataFrame:
+    values = (_department_month_summary(service_detail).filter(~F.col("is_total"))
               .select("month", "department_name",
                       (F.col("self_pay_net") + F.col("insured_net") + F.col("mandatory").cast("double")).alias("value")))
     return month_trend(values, "department_name")
@@ -198,7 +237,11 @@ def warehouse_trend(stock_issues: DataFrame, visits: DataFrame, start=None, end=
     Mandatory sales are already part of net, so they count twice here; the
     figure is kept as the hospital reports it.
     """
-    values = (warehouse_month_summary(stock_issues, visits, start, end).filter(~F.col("is_total"))
+    return _warehouse_trend(warehouse_drug_revenue_detail(stock_issues, visits, start, end))
+
+
+def _warehouse_trend(drug_detail: DataFrame) -> DataFrame:
+    values = (_warehouse_month_summary(drug_detail).filter(~F.col("is_total"))
               .select("month", "warehouse_name",
                       (F.col("net") + F.col("mandatory").cast("double")).alias("value")))
     return month_trend(values, "warehouse_name")
@@ -208,17 +251,20 @@ def revenue_workbook(stock_issues: DataFrame, visits: DataFrame, service_lines:
                      start=None, end=None, overwrite: bool = False) -> DataFrame:
     """The monthly revenue job: every sheet as a named result under ``path``.
 
-    Month sheets become one dataset partitioned by month. Returns one row per
-    written result with its path.
+    The two monthly aggregates are computed once (one scan of each fact
+    table) and every sheet is derived from them. Returns one row per written
+    result with its path.
     """
+    drug = materialize(warehouse_drug_revenue_detail(stock_issues, visits, start, end))
+    service = materialize(department_revenue_detail(service_lines, start, end))
     results = {
-        "drug_by_month": warehouse_drug_revenue(stock_issues, visits, start, end),
-        "department_by_month": department_revenue(service_lines, start, end),
-        "summary": monthly_revenue_summary(stock_issues, visits, service_lines, start, end),
-        "department_summary": department_month_summary(service_lines, start, end),
-        "warehouse_summary": warehouse_month_summary(stock_issues, visits, start, end),
-        "department_trend": department_trend(service_lines, start, end),
-        "warehouse_trend": warehouse_trend(stock_issues, visits, start, end),
+        "drug_by_month": _warehouse_drug_revenue(drug),
+        "department_by_month": _department_revenue(service),
+        "summary": _summary(drug, service, start, end),
+        "department_summary": _department_month_summary(service),
+        "warehouse_summary": _warehouse_month_summary(drug),
+        "department_trend": _department_trend(service),
+        "warehouse_trend": _warehouse_trend(drug),
     }
     written = write_report(results, path, overwrite=overwrite)
     spark = stock_issues.sparkSession

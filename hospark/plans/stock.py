@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hospark import config
 from hospark.functions import in_period, month_start, safe_key, sum_if, sum_or_zero
 from hospark.operators import with_totals
-from hospark.session import run_dir
+from hospark.session import materialize, run_dir
 from hospark.sinks import write_split
 from hospark.sources.tables import read_table
 
@@ -101,16 +101,10 @@ def supplier_receipt_ledger(stock_receipts: DataFrame, start=None, end=None,
         *LEDGER_COLUMNS)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the checkpoint folder, so writing it and
-    returning it do not run the aggregation twice."""
-    return df.checkpoint(eager=True)
-
-
 def paid_services_workbook(service_lines: DataFrame, path: str, start=None, end=None,
                            status: str = config.PAID_STATUS, overwrite: bool = False) -> DataFrame:
     """Paid services per department for every month in one pass, written one output per month."""
-    result = _materialize(department_paid_services(service_lines, start, end, status))
+    result = materialize(department_paid_services(service_lines, start, end, status))
     write_split(result, ["month"], path, overwrite=overwrite, order=["is_total", "department_id"])
     return result
 
@@ -119,7 +113,7 @@ def stock_issue_workbook(stock_issues: DataFrame, path: str, start=None, end=Non
                          status: str = config.PAID_STATUS, form_types=config.ISSUE_FORM_TYPES,
                          overwrite: bool = False) -> DataFrame:
     """Paid stock issues per warehouse for every month in one pass, written one output per month."""
-    result = _materialize(warehouse_paid_issues(stock_issues, start, end, status, form_types))
+    result = materialize(warehouse_paid_issues(stock_issues, start, end, status, form_types))
     write_split(result, ["month"], path, overwrite=overwrite, order=["is_total", "warehouse_name"])
     return result
 
@@ -128,7 +122,7 @@ def earnings_workbook(earning_lines: DataFrame, path: str, start=None, end=None,
                       overwrite: bool = False) -> DataFrame:
     """Doctor earnings for every month in one pass, one output per month ordered by
     department then doctor, each with its total row."""
-    result = _materialize(doctor_earnings(earning_lines, start, end))
+    result = materialize(doctor_earnings(earning_lines, start, end))
     write_split(result, ["month"], path, overwrite=overwrite,
                 order=["is_total", "department_name", "doctor_name"])
     return result
@@ -144,7 +138,7 @@ def supplier_ledger_workbook(stock_receipts: DataFrame, path: str, start=None, e
     refuses to replace existing output unless ``overwrite`` is set.
     """
     ledger = supplier_receipt_ledger(stock_receipts, start, end, warehouse, form_types)
-    result = _materialize(ledger.select(safe_key("supplier_name").alias("output_key"), *LEDGER_COLUMNS))
+    result = materialize(ledger.select(safe_key("supplier_name").alias("output_key"), *LEDGER_COLUMNS))
     write_split(result, ["output_key"], path, overwrite=overwrite,
                 order=["supplier_name", "is_total", "line_no"])
     return result

@@ -25,6 +25,8 @@ def spark():
     })
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
     s.conf.set("hospark.output.dir", f"{scratch}/output")
     s.sparkContext.setLogLevel("ERROR")
     yield s

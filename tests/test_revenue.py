@@ -23,3 +23,32 @@ def test_matches_sql(spark, sf001, duck001, name, run, sql):
 @pytest.mark.parametrize("name,run,sql", CASES[:2], ids=[c[0] for c in CASES[:2]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, run, sql):
     assert_same(run(spark, odd_dir), duck_odd, sql)
+
+
+def test_summary_has_every_month_of_a_bounded_period(spark, sf001):
+    from hospark.sources.tables import read_table
+    t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
+    out = R.monthly_revenue_summary(*t, "2022-11-01", "2023-03-01").toPandas()
+    detail = out[~out.is_total].sort_values("month")
+    assert [str(m) for m in detail.month] == ["2022-11-01", "2022-12-01", "2023-01-01", "2023-02-01"]
+    assert float(detail.drug_gross.iloc[0]) == 0 and float(detail.drug_gross.iloc[2]) > 0
+    total = out[out.is_total]
+    assert abs(float(total.drug_gross.iloc[0]) - float(detail.drug_gross.sum())) < 1e-6
+
+
+def test_summary_reconciles_with_its_sources(spark, sf001):
+    from hospark.sources.tables import read_table
+    t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
+    summary = R.monthly_revenue_summary(*t, "2024-01-01").toPandas()
+    drug = R.warehouse_drug_revenue(t[0], t[1], "2024-01-01").toPandas()
+    assert abs(float(summary[summary.is_total].drug_gross.iloc[0]) - float(drug[~drug.is_total].gross.sum())) < 1e-6
+    assert str(summary[~summary.is_total].month.min()) == "2024-01-01"
+
+
+def test_workbook_writes_every_sheet(spark, sf001, tmp_path):
+    from hospark.sources.tables import read_table
+    t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
+    index = R.revenue_workbook(*t, str(tmp_path / "wb")).collect()
+    assert len(index) == 7
+    for row in index:
+        assert spark.read.parquet(row.path).count() > 0
