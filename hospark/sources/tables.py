@@ -114,3 +114,20 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, query_table: str, properties: dict,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """A table read from a database over JDBC and cast to its declared schema.
+
+    With a numeric or date ``partition_column`` and bounds, the read is split
+    into ``num_partitions`` range queries that run in parallel on the executors.
+    """
+    if partition_column is not None:
+        df = spark.read.jdbc(url, query_table, column=partition_column, lowerBound=lower_bound,
+                             upperBound=upper_bound, numPartitions=num_partitions or 1,
+                             properties=properties)
+    else:
+        df = spark.read.jdbc(url, query_table, properties=properties)
+    return cast_to_schema(df.toDF(*[c.lower() for c in df.columns]), SCHEMAS[name])
