@@ -98,20 +98,22 @@ def fill_grid(values: DataFrame, series: Sequence[str], axis: str, keys: Sequenc
     """Completes a small long-form result to the full axis x key grid per series.
 
     For every ``series`` group, each ``axis`` value present in that series is
-    combined with each ``keys`` value present in that series. Missing cells get
-    ``fill`` (null keeps gaps visible). The grid is built per series with an
-    equi-join on the series columns, never a join of unrelated rows.
+    combined with each ``keys`` value present in that series; missing cells
+    get ``fill`` (None keeps the gap visible as null). ``values`` is read once:
+    the series' axis values reach every row through a window over the series,
+    each key's cells become a map, and the grid is an explode of the axis list.
     """
-    series = list(series)
-    keys = list(keys)
-    axes = values.groupBy(*series).agg(F.collect_set(axis).alias("_axis"))
-    members = values.select(*series, *keys).distinct()
-    grid = (members.join(axes, series, "inner")
-            .select(*series, *keys, F.explode("_axis").alias(axis)))
-    out = grid.join(values, [*series, *keys, axis], "left")
+    series, keys = list(series), list(keys)
+    axes = F.array_sort(F.collect_set(axis).over(Window.partitionBy(*series)))
+    per_key = values.withColumn("_axes", axes).groupBy(*series, *keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(axis), F.col(value)))).alias("_cells"),
+        F.first("_axes").alias("_axes"))
+    grid = (per_key
+            .select(*series, *keys, "_cells", F.explode("_axes").alias(axis))
+            .withColumn(value, F.try_element_at("_cells", F.col(axis))))
     if fill is not None:
-        out = out.withColumn(value, F.coalesce(F.col(value), F.lit(fill)))
-    return out
+        grid = grid.withColumn(value, F.coalesce(F.col(value), F.lit(fill)))
+    return grid.drop("_cells")
 
 
 def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,

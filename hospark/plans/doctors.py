@@ -374,40 +374,45 @@ def doctor_activity_by_class(service_lines: DataFrame, staff: DataFrame, special
 
 
 def number_doctors(activity: DataFrame) -> DataFrame:
-    """Adds ``row_no``: doctors numbered per setting by code, specialty and name.
+    """Adds ``row_no``: doctors numbered per setting by code, specialty and name
+    (nulls last); rows without a code get no number.
 
-    Only the distinct doctors (bounded by the staff list) are ranked, then
-    joined back; rows without a code get no number.
+    A dense rank over the aggregated activity rows numbers each doctor once,
+    without joining the result back to itself.
     """
-    keys = ["setting", "staff_code", "specialty_name", "doctor_name"]
-    docs = activity.filter(F.col("staff_code").isNotNull()).select(*keys).distinct()
-    order = [F.asc_nulls_last(c) for c in keys[1:]]
-    numbered = docs.withColumn("row_no", F.row_number().over(Window.partitionBy("setting").orderBy(*order)))
-    return activity.join(numbered, [activity[k].eqNullSafe(numbered[k]) for k in keys], "left").select(
-        activity["*"], numbered["row_no"].cast("int"))
+    order = [F.asc_nulls_last(c) for c in ("staff_code", "specialty_name", "doctor_name")]
+    rank = F.dense_rank().over(Window.partitionBy("setting", F.col("staff_code").isNull()).orderBy(*order))
+    return activity.withColumn("row_no", F.when(F.col("staff_code").isNotNull(), rank).cast("int"))
 
 
 def doctor_activity_matrix(service_lines: DataFrame, staff: DataFrame, specialties: DataFrame,
                            start=None, end=None) -> DataFrame:
-    """Activity by class pivoted per setting: one row per numbered doctor, one
-    column per observed month x metric x class label (unlisted classes merge
-    under the shared label), missing cells 0."""
+    """Activity by class pivoted per setting: one row per numbered doctor and month,
+    one column per metric x class label (unlisted classes merge under the shared
+    label), missing cells 0.
+
+    The columns are fixed by the class labels (33 of them), so the pivot needs
+    no pass over the data to find them and does not widen with the period.
+    """
     activity = number_doctors(doctor_activity_by_class(service_lines, staff, specialties, start, end))
     return _matrix(activity.filter(F.col("row_no").isNotNull()))
 
 
+MATRIX_METRICS = ("patients", "examined", "lab_referred")
+
+
+def matrix_columns() -> list[str]:
+    labels = [*config.CLASS_LABELS.values(), config.OTHER_CLASS_LABEL]
+    return [f"{m}|{label}" for m in MATRIX_METRICS for label in labels]
+
+
 def _matrix(activity: DataFrame) -> DataFrame:
-    long = activity.select(
-        "setting", "row_no", "staff_code", "specialty_name", "doctor_name",
-        F.explode(F.array(*[F.struct(F.concat_ws("|", F.date_format("month", "yyyy-MM"), F.lit(m), "class_label")
-                                     .alias("cell"), F.col(m).alias("n"))
-                            for m in ("patients", "examined", "lab_referred")])).alias("_c")
-    ).select("setting", "row_no", "staff_code", "specialty_name", "doctor_name",
-             F.col("_c.cell").alias("cell"), F.col("_c.n").alias("n"))
-    cells = sorted(r[0] for r in long.select("cell").distinct().collect())
-    wide = pivot_wide(long, ["setting", "row_no", "staff_code", "specialty_name", "doctor_name"], "cell", "n",
-                      values=cells, fill=0)
-    return wide.orderBy("setting", "row_no")
+    index = ["setting", "row_no", "staff_code", "specialty_name", "doctor_name", "month"]
+    long = activity.select(*index, F.explode(F.array(*[
+        F.struct(F.concat_ws("|", F.lit(m), "class_label").alias("cell"), F.col(m).alias("n"))
+        for m in MATRIX_METRICS])).alias("_c")).select(*index, "_c.cell", "_c.n")
+    wide = pivot_wide(long, index, "cell", "n", values=matrix_columns(), fill=0)
+    return wide.orderBy("setting", "row_no", "month")
 
 
 def doctor_activity_workbook(service_lines: DataFrame, staff: DataFrame, specialties: DataFrame, path: str,
@@ -427,9 +432,11 @@ def _crosstab(cells: DataFrame) -> DataFrame:
     """Doctor x month crosstab per role and setting with a total column and a total row.
 
     ``cells`` holds role, setting, doctor_name, month and a positive count.
-    Column names are the months as 'yyyy-MM'; missing cells are 0.
+    Column names are the months as 'yyyy-MM'; missing cells are 0. The cells
+    (doctors x months) are materialised first, so reading the month names does
+    not run the scan twice.
     """
-    cells = cells.withColumn("col", F.date_format("month", "yyyy-MM"))
+    cells = materialize(cells.withColumn("col", F.date_format("month", "yyyy-MM")))
     months = sorted(r[0] for r in cells.select("col").distinct().collect())
     wide = pivot_wide(cells, ["role", "setting", "doctor_name"], "col", "n", values=months, fill=0)
     total = sum((F.col(f"`{m}`") for m in months), F.lit(0))

@@ -7,6 +7,7 @@ silently replaces a delivered report.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +17,20 @@ def _mode(overwrite: bool) -> str:
 
 
 def write_report(tables: Mapping[str, DataFrame], path: str, overwrite: bool = False,
-                 fmt: str = "parquet") -> dict[str, str]:
-    """Saves each named result as its own dataset under ``path``; returns the paths."""
-    written = {}
-    for name, df in tables.items():
+                 fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
+    """Saves each named result as its own dataset under ``path``; returns the paths.
+
+    The results are independent, so up to ``parallel`` of them are written at
+    once as concurrent Spark jobs that share the cluster.
+    """
+    def save(item):
+        name, df = item
         target = f"{path.rstrip('/')}/{name}"
         df.write.mode(_mode(overwrite)).format(fmt).save(target)
-        written[name] = target
-    return written
+        return name, target
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(save, tables.items()))
 
 
 def write_split(df: DataFrame, by: Sequence[str], path: str, overwrite: bool = False,
