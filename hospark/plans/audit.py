@@ -225,7 +225,7 @@ def run_audit_poll_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_poll_sweep(read_table(spark, source_dir, "audit_log"), f"{base}/cursors", f"{base}/outbox")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _FLOOR = f"TIMESTAMP '{config.AUDIT_FLOOR:%Y-%m-%d %H:%M:%S}'"
 

@@ -105,7 +105,7 @@ def run_deletion_alert_outbox(spark: SparkSession, source_dir: str) -> DataFrame
                                  f"{shared_dir(spark)}/hospark/outbox/deletions")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _LAST_DAY = "(SELECT CAST(MAX(log_ts) AS DATE) FROM deleted_services)"
 

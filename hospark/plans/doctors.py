@@ -97,17 +97,21 @@ def monthly_role_counts(service_lines: DataFrame, staff: DataFrame, codes, roles
     """Outpatient and inpatient head counts per role, doctor and month (closed range).
 
     Settings are the case-sensitive substrings 'Ayaktan' and 'Yatan' of the raw
-    patient type; a month with only other types shows 0 and 0.
+    patient type; a month with only other types shows 0 and 0. Lines are kept
+    for chosen doctors with a semi-join on the staff id and grouped by ids only;
+    names are attached to the (small) result.
     """
     lines = service_lines.filter(in_closed_range("service_ts", start, end)).select(
         "service_ts", "patient_code", "patient_type", "service_group", "performer_id", "referrer_id")
-    rows = role_rows(lines, roles).join(doctors(staff, codes).select("staff_id", "doctor_name"), "staff_id")
+    chosen = doctors(staff, codes)
+    rows = role_rows(lines, roles).join(chosen.select("staff_id"), "staff_id", "left_semi")
     counts = distinct_counts(
         rows.withColumn("month", month_start("service_ts")),
-        ["role", "staff_id", "doctor_name", "month"], "patient_code",
+        ["role", "staff_id", "month"], "patient_code",
         {"outpatients": F.col("patient_type").contains("Ayaktan"),
          "inpatients": F.col("patient_type").contains("Yatan")})
-    return _with_month_parts(counts).select(*EXPORT_COLUMNS)
+    named = counts.join(chosen.select("staff_id", "doctor_name"), "staff_id")
+    return _with_month_parts(named).select(*EXPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- monthly head counts
@@ -636,7 +640,7 @@ def run_list_specialties(spark, source_dir):
     return list_specialties(read_table(spark, source_dir, "specialties"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the stored tables stating what the whole-table runs return:
 # every coded doctor, the specialty with the most staff, bot windows ending on
 # the last service day. Roles are separate branches joined by UNION ALL.

@@ -313,7 +313,7 @@ def run_revenue_workbook(spark: SparkSession, source_dir: str) -> DataFrame:
                             read_table(spark, source_dir, "service_lines"), run_dir(spark, "revenue_workbook"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the stored tables (registered as views under their names)
 # that states what the whole-table runs return, written branch by branch so it
 # checks the single-pass Spark plans independently.

@@ -180,7 +180,7 @@ def run_supplier_ledger_workbook(spark: SparkSession, source_dir: str) -> DataFr
                                     run_dir(spark, "supplier_ledger_workbook"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL over the stored tables stating what the whole-table runs return.
 
 DEPARTMENT_PAID_SERVICES_SQL = """
