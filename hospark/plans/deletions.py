@@ -36,8 +36,11 @@ def deleted_services_by_user(deleted: DataFrame, visits: DataFrame, users: DataF
     report filters). Deletions whose registration is gone are not counted.
     """
     day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
+    # Registration ids are unique, so an inner join keeps each deletion once; unlike
+    # a semi-join it lets Spark broadcast the one day of deletions and filter the
+    # registrations scan at run time.
     rows = (deleted.filter(in_closed_range(time_col, day - dt.timedelta(days=1), day))
-            .join(visits.select("visit_id"), "visit_id", "left_semi"))
+            .join(visits.select("visit_id"), "visit_id", "inner"))
     return (priced_deletions(rows, users, catalog).groupBy("user_name")
             .agg(F.count(F.lit(1)).alias("deletions"),
                  F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(38,2)").alias("amount")))

@@ -340,13 +340,18 @@ def top_doctor_trend(service_lines: DataFrame, staff: DataFrame, category: str,
     rows = lines.join(winners.select("staff_id"), "staff_id", "left_semi").withColumn("month", month_start("service_ts"))
     counts = distinct_counts(rows, ["staff_id", "month"], "patient_code",
                              {"patients": F.col("patient_type").contains(marker)})
-    months = counts.agg(F.collect_set("month").alias("_months")).withColumn("_k", F.lit(1))
-    grid = (winners.withColumn("_k", F.lit(1)).join(months, "_k")
-            .select("staff_id", "staff_code", "doctor_name", F.explode("_months").alias("month")))
-    out = grid.join(counts, ["staff_id", "month"], "left")
+    cells = counts.groupBy("staff_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "patients"))).alias("_cells"))
+    # The winners are a handful of staff rows (the codes of one top-10 list), so
+    # a window over all of them spreads the months seen to every winner.
+    seen = F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+        F.coalesce(F.map_keys("_cells"), F.array().cast("array<date>"))).over(Window.partitionBy()))))
+    grid = (winners.join(cells, "staff_id", "left").withColumn("_months", seen)
+            .select("staff_id", "staff_code", "doctor_name", "_cells", F.explode("_months").alias("month"))
+            .withColumn("patients", F.try_element_at("_cells", F.col("month"))))
     total = F.sum("patients").over(Window.partitionBy("staff_id"))
-    return out.select("month", "staff_id", "staff_code", "doctor_name", "patients",
-                      F.coalesce(total, F.lit(0)).cast("long").alias("series_total"))
+    return grid.select("month", "staff_id", "staff_code", "doctor_name", "patients",
+                       F.coalesce(total, F.lit(0)).cast("long").alias("series_total"))
 
 
 # ---------------------------------------------------------------- activity by class

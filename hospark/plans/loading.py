@@ -11,6 +11,7 @@ each table is read once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ REPORT_SCHEMA = "table_name string, rows bigint, empty_to_null bigint, orphan_vi
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, out_path: str,
-                       tables: Sequence[str] = HOSPITAL_TABLES, overwrite: bool = False) -> DataFrame:
+                       tables: Sequence[str] = HOSPITAL_TABLES, overwrite: bool = False,
+                       parallel: int = 4) -> DataFrame:
     """Casts, normalises and writes each table under ``out_path/<table>``; returns the counts."""
     known = read_table(spark, source_dir, "visits").select("visit_id", F.lit(True).alias("_known")).distinct()
-    report = []
-    for name in tables:
+
+    def load(name: str):
         schema = SCHEMAS[name]
         typed = cast_to_schema(read_table(spark, source_dir, name), schema)
         texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
@@ -46,7 +48,11 @@ def load_source_tables(spark: SparkSession, source_dir: str, out_path: str,
             .alias(f.name) for f in schema.fields])
         normal.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{out_path}/{name}.parquet")
         m = obs.get
-        report.append((name, int(m["rows"]), int(m["empty"] or 0), int(m["orphans"] or 0)))
+        return name, int(m["rows"]), int(m["empty"] or 0), int(m["orphans"] or 0)
+
+    # The tables are independent: load a few at once as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        report = list(pool.map(load, tables))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

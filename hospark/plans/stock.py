@@ -93,14 +93,35 @@ def supplier_receipt_ledger(stock_receipts: DataFrame, start=None, end=None,
                    F.sum("issued_quantity").cast("decimal(38,3)").alias("issued"),
                    F.sum("amount").cast("decimal(38,2)").alias("amount"),
                    F.sum(left).cast("decimal(38,6)").alias("remaining")))
-    order = [F.asc_nulls_last(c) for c in ["receipt_ts", "voucher_code", "item_name", "lot_no", "unit_name",
-                                           "unit_price"]]
-    numbered = detail.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("supplier_name").orderBy(*order)))
+    numbered = number_ledger_lines(materialize(detail))
     return with_totals(numbered, ["supplier_name"], ["quantity", "issued", "amount", "remaining"]).select(
         *LEDGER_COLUMNS)
 
 
+def number_ledger_lines(detail: DataFrame) -> DataFrame:
+    """``line_no`` from 1 per supplier by receipt time, voucher, item, lot, unit and price.
+
+    Lines are numbered within (supplier, receipt day) buckets and shifted by
+    the number of the supplier's lines on earlier days, so a supplier holding
+    a large share of all lines (such as the unknown one) is numbered by many
+    tasks, never one. The receipt time is the first sort key, so the buckets
+    keep the order. ``detail`` is read twice and should be materialised.
+    """
+    order = [F.asc_nulls_last(c) for c in ["receipt_ts", "voucher_code", "item_name", "lot_no", "unit_name",
+                                           "unit_price"]]
+    day = F.to_date("receipt_ts")
+    per_day = detail.groupBy("supplier_name", day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("supplier_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("supplier_name", "_day",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("supplier_name", "_day").orderBy(*order))
+    bucketed = detail.withColumn("_day", day).withColumn("_within", within)
+    # Supplier names are filled and receipt times are always present, so both keys are non-null.
+    return (bucketed.join(offsets, ["supplier_name", "_day"])
+            .withColumn("line_no", (F.col("_offset") + F.col("_within")).cast("int"))
+            .drop("_day", "_within", "_offset"))
+
+
 def paid_services_workbook(service_lines: DataFrame, path: str, start=None, end=None,
                            status: str = config.PAID_STATUS, overwrite: bool = False) -> DataFrame:
     """Paid services per department for every month in one pass, written one output per month."""
