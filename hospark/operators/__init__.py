@@ -6,7 +6,8 @@ from hospark.operators.shaping import (
     number_rows,
     pivot_wide,
     rank_top_k,
+    trend_layout,
     with_totals,
 )
 
-__all__ = ["fill_grid", "month_trend", "number_rows", "pivot_wide", "rank_top_k", "with_totals"]
+__all__ = ["fill_grid", "month_trend", "number_rows", "pivot_wide", "rank_top_k", "trend_layout", "with_totals"]

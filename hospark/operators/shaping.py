@@ -128,3 +128,30 @@ def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,
     if fill is not None:
         wide = wide.fillna(fill, subset=[c for c in wide.columns if c not in index])
     return wide
+
+
+def trend_layout(trend: DataFrame, entity: str, month: str = "month", flag: str = "is_total") -> DataFrame:
+    """The printed layout of a long month-over-month trend: one row per entity
+    (and the total row last), then per shown month its value and, from the
+    second month on, the delta, then the period total.
+
+    Columns are named 'yyyy-MM' and 'delta yyyy-MM'. The trend (entities x
+    months) is materialised before its months are read, so the facts behind it
+    are not computed twice.
+    """
+    from hospark.session import materialize
+
+    trend = materialize(trend.withColumn("_m", F.date_format(month, "yyyy-MM")))
+    months = sorted(r[0] for r in trend.select("_m").distinct().collect())
+    index = [entity, flag, "total"]
+    values = pivot_wide(trend, index, "_m", "value", values=months, fill=None)
+    deltas = pivot_wide(trend.withColumn("_m", F.concat(F.lit("delta "), "_m")), index, "_m", "delta",
+                        values=[f"delta {m}" for m in months[1:]], fill=None)
+    wide = values.join(deltas, [values[c].eqNullSafe(deltas[c]) for c in index], "left").select(
+        values["*"], *[deltas[f"`delta {m}`"] for m in months[1:]])
+    ordered = [entity, flag]
+    for i, m in enumerate(months):
+        ordered.append(f"`{m}`")
+        if i:
+            ordered.append(f"`delta {m}`")
+    return wide.select(*ordered, "total").orderBy(F.col(flag), F.desc("total"), F.asc_nulls_last(entity))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hospark import config
 from hospark.functions import in_period, month_start, net_of_vat, sum_if, sum_or_zero
-from hospark.operators import month_trend, with_totals
+from hospark.operators import month_trend, trend_layout, with_totals
 from hospark.session import materialize, run_dir
 from hospark.sinks import write_report
 from hospark.sources.tables import read_table
@@ -265,6 +265,8 @@ def revenue_workbook(stock_issues: DataFrame, visits: DataFrame, service_lines:
         "warehouse_summary": _warehouse_month_summary(drug),
         "department_trend": _department_trend(service),
         "warehouse_trend": _warehouse_trend(drug),
+        "department_trend_sheet": trend_layout(_department_trend(service), "department_name"),
+        "warehouse_trend_sheet": trend_layout(_warehouse_trend(drug), "warehouse_name"),
     }
     written = write_report(results, path, overwrite=overwrite)
     spark = stock_issues.sparkSession

@@ -49,6 +49,21 @@ def test_workbook_writes_every_sheet(spark, sf001, tmp_path):
     from hospark.sources.tables import read_table
     t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
     index = R.revenue_workbook(*t, str(tmp_path / "wb")).collect()
-    assert len(index) == 7
+    assert len(index) == 9
     for row in index:
         assert spark.read.parquet(row.path).count() > 0
+
+
+def test_trend_sheet_deltas_add_up(spark, sf001):
+    from hospark.operators import trend_layout
+    from hospark.sources.tables import read_table
+    lines = read_table(spark, sf001, "service_lines")
+    sheet = trend_layout(R.department_trend(lines, "2024-01-01", "2024-07-01"), "department_name").toPandas()
+    months = [c for c in sheet.columns if c[:2] == "20"]
+    assert len(months) == 6 and sheet.is_total.iloc[-1]
+    for _, row in sheet[~sheet.is_total].iterrows():
+        deltas = sum(row[f"delta {m}"] for m in months[1:])
+        assert abs(deltas - (row[months[-1]] - row[months[0]])) < 1e-6
+        assert abs(sum(row[m] for m in months) - row.total) < 1e-6
+    total = sheet[sheet.is_total].iloc[0]
+    assert all(total[f"delta {m}"] != total[f"delta {m}"] for m in months[1:])
