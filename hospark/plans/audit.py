@@ -252,3 +252,38 @@ FROM ({AUDIT_NEXT_PAGE_SQL}) GROUP BY source_table
 """
 
 AUDIT_POLL_SWEEP_SQL = AUDIT_CHANGE_DIGEST_SQL
+
+
+# ---------------------------------------------------------------- late arrivals
+
+def audit_late_arrivals(audit_log: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Per source table: rows, rows that landed behind a newer row, and the largest lag.
+
+    A row is late when an earlier-landed row of the same table has a later
+    change time; a cursor that only moves forward never sees such a row. Its
+    lag is that newest earlier change time minus its own. Rows with a null
+    change time are counted but never late.
+
+    The running "newest change time landed so far" is computed in two levels
+    so a table holding a third of all rows is spread over many tasks: the
+    newest change per (table, landing ``bucket``) is carried forward over the
+    buckets (one row per bucket), and rows are compared within their bucket.
+    """
+    rows = audit_log.select("source_table", "log_ts", "row_id", "landed_ts").withColumn(
+        "_b", F.date_trunc(bucket, "landed_ts"))
+    per_bucket = rows.groupBy("source_table", "_b").agg(F.max("log_ts").alias("_bmax"))
+    before = Window.partitionBy("source_table").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("source_table", "_b", F.max("_bmax").over(before).alias("_prior"))
+    inside = (Window.partitionBy("source_table", "_b").orderBy("landed_ts", "row_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    seen = rows.withColumn("_in", F.max("log_ts").over(inside)).join(carried, ["source_table", "_b"])
+    newest = F.greatest("_prior", "_in")
+    lag = F.when(F.col("log_ts") < newest,
+                 F.unix_micros(newest.cast("timestamp")) - F.unix_micros(F.col("log_ts").cast("timestamp")))
+    return (seen.withColumn("_lag", lag).groupBy("source_table")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("_lag").alias("late_rows"),
+                 (F.max("_lag") / 1_000_000).cast("double").alias("max_lag_seconds")))
+
+
+def run_audit_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit_late_arrivals(read_table(spark, source_dir, "audit_log"))

@@ -103,3 +103,20 @@ def test_html_is_escaped(spark):
     by_user = spark.createDataFrame([("<b>A&B</b>", 2, Decimal("10"))], "user_name string, deletions long, amount decimal(38,2)")
     body = X.deletion_alert(by_user, dt.date(2025, 1, 1)).first().body
     assert "&lt;b&gt;A&amp;B&lt;/b&gt;" in body and "<b>" not in body
+
+
+def test_late_arrivals_match_brute_force(spark, sf001):
+    log = read_table(spark, sf001, "audit_log")
+    got = {r.source_table: r for r in A.audit_late_arrivals(log).collect()}
+    pdf = log.toPandas().sort_values(["source_table", "landed_ts", "row_id"], kind="stable")
+    for table, g in pdf.groupby("source_table"):
+        newest, late, lag = None, 0, 0.0
+        for ts in g.log_ts:
+            if ts is not None and ts == ts and newest is not None and ts < newest:
+                late += 1
+                lag = max(lag, (newest - ts).total_seconds())
+            if ts is not None and ts == ts:
+                newest = ts if newest is None or ts > newest else newest
+        r = got[table]
+        assert (r.rows, r.late_rows) == (len(g), late)
+        assert (r.max_lag_seconds or 0.0) == pytest.approx(lag)
