@@ -2,7 +2,7 @@
 
 Reads the change-log envelope as a stream of landed files, keeps the rows
 after the floor and, per micro-batch, appends the delivered rows and one
-digest message per source table. Progress lives in the checkpoint, so rows
+message per source table present in the batch. Progress lives in the checkpoint, so rows
 that land late behind newer ones, and rows tied in time, are still delivered
 exactly once; a replayed batch overwrites its own output.
 """
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hospark import config
 from hospark.functions import as_timestamp
-from hospark.plans.audit import digest, digest_messages
 from hospark.session import run_dir
 from hospark.sinks import append_outbox
 from hospark.sources.tables import stream_table
@@ -34,13 +33,30 @@ def start_audit_monitor(spark: SparkSession, source_dir: str, sink_path: str, ou
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, sink_path)
-        messages = digest_messages(digest(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_outbox(messages, outbox_path, ["batch_id", "source_table"])
+        append_outbox(batch_messages(batch, batch_id, sink_path), outbox_path, ["batch_id", "source_table"])
 
     return (rows.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint_path)
             .trigger(**trigger_options(every_seconds, available_now)).start())
 
 
+def batch_messages(batch: DataFrame, batch_id: int, sink_path: str) -> DataFrame:
+    """One outbox message per source table in a micro-batch.
+
+    A backlog batch can hold millions of rows of one table, so the payloads are
+    not gathered into one value: the message carries the count and time span,
+    and its body is the batch's delivered rows of that table, already stored
+    under ``<sink>/batch_id=<id>`` in change-time order of ``log_ts, row_id``.
+    """
+    return (batch.groupBy("source_table")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("log_ts").alias("first_log_ts"),
+                 F.max("log_ts").alias("last_log_ts"))
+            .select("source_table", "rows", "first_log_ts", "last_log_ts",
+                    F.format_string("%d new change-log rows in %s", F.col("rows"), F.col("source_table"))
+                    .alias("subject"),
+                    F.lit(f"{sink_path}/batch_id={batch_id}").alias("body_rows_path"),
+                    F.lit(batch_id).cast("long").alias("batch_id")))
+
+
 def delivered_rows(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).select(*DELIVERED_COLUMNS)
 

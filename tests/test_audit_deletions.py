@@ -75,6 +75,9 @@ def test_monitor_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     got = M.delivered_rows(spark, f"{base}/out")
     want = full.filter(full.log_ts > dt.datetime(2025, 11, 3)).select(*M.DELIVERED_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    box = spark.read.parquet(f"{base}/box")
+    assert box.agg({"rows": "sum"}).first()[0] == want.count()
+    assert box.select("batch_id", "source_table").distinct().count() == box.count()
 
 
 def test_deletion_outbox_once_per_day(spark, sf001, tmp_path):
