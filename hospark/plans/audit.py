@@ -180,6 +180,34 @@ def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.
     return digests
 
 
+def advance_cursor_state(audit_log: DataFrame, state_path: str, floor=config.AUDIT_FLOOR,
+                         n: int = config.AUDIT_PAGE_SIZE) -> DataFrame:
+    """Delivers one page after the saved cursors and upserts the cursor table.
+
+    Returns the advanced state rows (``audit_cursor_advance``); tables without
+    a page keep their saved row, so rerunning with the new state never returns
+    the same rows again.
+    """
+    spark = audit_log.sparkSession
+    state = materialize(read_cursor_state(spark, state_path))
+    advanced = materialize(audit_cursor_advance(audit_log, state, floor, n))
+    upsert_cursor_state(spark, state_path, advanced.filter(F.col("delivered") > 0))
+    return advanced
+
+
+def emit_change_digest(audit_log: DataFrame, outbox_path: str, cursors=None, floor=config.AUDIT_FLOOR,
+                       n: int = config.AUDIT_PAGE_SIZE, key: str | None = None) -> DataFrame:
+    """Computes the digests and appends one outbox message per table with rows.
+
+    Messages are keyed by ``key`` (a run id; a new one by default) and table,
+    so writing the same run again replaces its messages instead of adding more.
+    """
+    digests = materialize(audit_change_digest(audit_log, cursors, floor, n))
+    messages = digest_messages(digests).withColumn("sweep_id", F.lit(key or uuid.uuid4().hex))
+    append_outbox(messages, outbox_path, ["sweep_id", "source_table"])
+    return digests
+
+
 # ---------------------------------------------------------------- envelope from raw log tables
 
 def read_logs(spark: SparkSession, paths: Mapping[str, str], time_column: str = "LOG_DATE",
@@ -213,11 +241,13 @@ def run_audit_next_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_audit_cursor_advance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit_cursor_advance(read_table(spark, source_dir, "audit_log"))
+    return advance_cursor_state(read_table(spark, source_dir, "audit_log"),
+                                f"{run_dir(spark, 'audit_cursor_advance')}/cursors")
 
 
 def run_audit_change_digest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit_change_digest(read_table(spark, source_dir, "audit_log"))
+    return emit_change_digest(read_table(spark, source_dir, "audit_log"),
+                              f"{run_dir(spark, 'audit_change_digest')}/outbox")
 
 
 def run_audit_poll_sweep(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -156,12 +156,14 @@ def supplier_ledger_workbook(stock_receipts: DataFrame, path: str, start=None, e
 
     Keys keep letters, digits, blank, '-', '_' and '.', and are cut to 31
     characters; suppliers whose keys collide share one output. The writer
-    refuses to replace existing output unless ``overwrite`` is set.
+    refuses to replace existing output unless ``overwrite`` is set, and an
+    empty selection writes nothing.
     """
     ledger = supplier_receipt_ledger(stock_receipts, start, end, warehouse, form_types)
     result = materialize(ledger.select(safe_key("supplier_name").alias("output_key"), *LEDGER_COLUMNS))
-    write_split(result, ["output_key"], path, overwrite=overwrite,
-                order=["supplier_name", "is_total", "line_no"])
+    if not result.isEmpty():
+        write_split(result, ["output_key"], path, overwrite=overwrite,
+                    order=["supplier_name", "is_total", "line_no"])
     return result
 
 

@@ -123,3 +123,36 @@ def test_late_arrivals_match_brute_force(spark, sf001):
         r = got[table]
         assert (r.rows, r.late_rows) == (len(g), late)
         assert (r.max_lag_seconds or 0.0) == pytest.approx(lag)
+
+
+def test_cursor_state_advances_and_never_repeats(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "audit_log")
+    state = str(tmp_path / "state")
+    first = {r.source_table: r for r in A.advance_cursor_state(log, state).collect()}
+    second = {r.source_table: r for r in A.advance_cursor_state(log, state).collect()}
+    for table, r in second.items():
+        assert r.cursor_ts >= first[table].cursor_ts >= dt.datetime(2025, 11, 3)
+    saved = {r.source_table: r.cursor_ts for r in A.read_cursor_state(spark, state).collect()}
+    assert all(saved[t] == r.cursor_ts for t, r in second.items() if r.delivered)
+    page1 = A.audit_next_page(log, [(t, None) for t in first]).select("row_id").collect()
+    page2 = A.audit_next_page(log, list(first_state(first))).select("row_id").collect()
+    assert not {r.row_id for r in page1} & {r.row_id for r in page2}
+
+
+def first_state(rows):
+    return [(t, r.cursor_ts) for t, r in rows.items()]
+
+
+def test_digest_is_appended_once_per_run(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "audit_log")
+    box = str(tmp_path / "box")
+    d = A.emit_change_digest(log, box, key="run-1").count()
+    A.emit_change_digest(log, box, key="run-1")
+    assert spark.read.parquet(box).count() == d
+
+
+def test_empty_ledger_selection_writes_nothing(spark, sf001, tmp_path):
+    from hospark.plans import stock as S
+    out = tmp_path / "ledger"
+    rows = S.supplier_ledger_workbook(read_table(spark, sf001, "stock_receipts"), str(out), warehouse=-99)
+    assert rows.count() == 0 and not out.exists()
