@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Mail files carry attachments; smaller Arrow batches bound the memory of
+    # the parsing tasks.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 OUTPUT_CONF = "hospark.output.dir"

@@ -304,8 +304,15 @@ def mail_attachments(parsed: DataFrame) -> DataFrame:
     ext = F.regexp_extract("_base", r"(\.[^._]*)$", 1)
     stem = F.expr("substring(_base, 1, length(_base) - length(regexp_extract(_base, '(\\\\.[^._]*)$', 1)))")
     saved = F.when(F.col("_n") == 0, F.col("_base")).otherwise(F.concat(stem, F.lit("_"), F.col("_n"), ext))
+    # A suffixed name can still equal another file's own name (a stored
+    # 'report_1.xlsx'); such rare second clashes get a tag derived from the
+    # message path and part number, which is unique per attachment.
+    named = named.withColumn("_saved", saved).withColumn(
+        "_clash", F.count(F.lit(1)).over(Window.partitionBy("_saved")))
+    tag = F.substring(F.sha2(F.concat_ws("#", "path", F.col("part_no").cast("string")), 256), 1, 12)
+    final = F.when(F.col("_clash") > 1, F.concat(F.col("_saved"), F.lit("_"), tag)).otherwise(F.col("_saved"))
     return named.select("path", "part_no", "filename", "content_type", "size", "payload",
-                        saved.alias("saved_name"))
+                        final.alias("saved_name"))
 
 
 def write_attachments(attachments: DataFrame, path: str, overwrite: bool = False) -> None:

@@ -105,3 +105,16 @@ def test_real_archive_parses_every_file(spark, sf001):
     from hospark.sources.tables import read_table
     arc = read_table(spark, sf001, "mail_archive")
     assert M.ingest_mail_archive(arc).count() == arc.count()
+
+
+def test_saved_names_stay_unique_when_a_suffix_meets_a_real_name(spark):
+    # Made-up messages: the second attachment's real name equals the first's suffixed name.
+    from tests.mailfixtures import message
+    m1 = message("A <a@x.org>", "s", "Tue, 05 Mar 2024 09:30:00 +0400",
+                 attachments=[("r.xlsx", "application/octet-stream", b"1"),
+                              ("r.xlsx", "application/octet-stream", b"2"),
+                              ("r_1.xlsx", "application/octet-stream", b"3")])
+    arc = spark.createDataFrame([("m/1.eml", m1, dt.datetime(2024, 1, 1))],
+                                "path string, raw binary, file_mtime timestamp_ntz")
+    names = [r.saved_name for r in M.mail_attachments(M.parse_mail(arc, with_parts=True)).collect()]
+    assert len(names) == 3 and len(set(names)) == 3
