@@ -99,6 +99,15 @@ def digest_messages(digests: DataFrame) -> DataFrame:
         F.array_join("payloads", "\n").alias("body"))
 
 
+def audit_backlog(audit_log: DataFrame, cursors=None, floor=config.AUDIT_FLOOR) -> DataFrame:
+    """Rows still waiting per source table after the saved cursors: how many,
+    and the oldest and newest pending change times. Shows how many sweeps a
+    table needs to catch up (pending rows divided by the page size)."""
+    return (audit_new_rows(audit_log, cursors, floor).groupBy("source_table")
+            .agg(F.count(F.lit(1)).alias("pending"), F.min("log_ts").alias("oldest_pending"),
+                 F.max("log_ts").alias("newest_pending")))
+
+
 # ---------------------------------------------------------------- state and sweeps
 
 def read_cursor_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -283,6 +292,11 @@ FROM ({AUDIT_NEXT_PAGE_SQL}) GROUP BY source_table
 
 AUDIT_POLL_SWEEP_SQL = AUDIT_CHANGE_DIGEST_SQL
 
+AUDIT_BACKLOG_SQL = f"""
+SELECT source_table, CAST(COUNT(*) AS BIGINT) AS pending, MIN(log_ts) AS oldest_pending, MAX(log_ts) AS newest_pending
+FROM ({AUDIT_NEW_ROWS_SQL}) GROUP BY source_table
+"""
+
 
 # ---------------------------------------------------------------- late arrivals
 
@@ -315,5 +329,9 @@ def audit_late_arrivals(audit_log: DataFrame, bucket: str = "hour") -> DataFrame
                  (F.max("_lag") / 1_000_000).cast("double").alias("max_lag_seconds")))
 
 
+def run_audit_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit_backlog(read_table(spark, source_dir, "audit_log"))
+
+
 def run_audit_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_late_arrivals(read_table(spark, source_dir, "audit_log"))

@@ -17,6 +17,7 @@ CASES = [
     ("audit_cursor_advance", A.run_audit_cursor_advance, A.AUDIT_CURSOR_ADVANCE_SQL),
     ("audit_change_digest", A.run_audit_change_digest, A.AUDIT_CHANGE_DIGEST_SQL),
     ("audit_poll_sweep", A.run_audit_poll_sweep, A.AUDIT_POLL_SWEEP_SQL),
+    ("audit_backlog", A.run_audit_backlog, A.AUDIT_BACKLOG_SQL),
     ("audit_change_monitor", M.run_audit_change_monitor, M.AUDIT_CHANGE_MONITOR_SQL),
     ("deleted_services_by_user", X.run_deleted_services_by_user, X.DELETED_SERVICES_BY_USER_SQL),
     ("daily_deletions_stream", XS.run_daily_deletions_stream, XS.DAILY_DELETIONS_STREAM_SQL),
@@ -28,7 +29,11 @@ def test_matches_sql(spark, sf001, duck001, name, run, sql):
     assert_same(run(spark, sf001), duck001, sql)
 
 
-@pytest.mark.parametrize("name,run,sql", CASES[:4] + CASES[6:7], ids=[c[0] for c in CASES[:4] + CASES[6:7]])
+ODD = [c for c in CASES if c[0] in {"audit_new_rows", "audit_next_page", "audit_cursor_advance",
+                                     "audit_change_digest", "audit_backlog", "deleted_services_by_user"}]
+
+
+@pytest.mark.parametrize("name,run,sql", ODD, ids=[c[0] for c in ODD])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, run, sql):
     assert_same(run(spark, odd_dir), duck_odd, sql)
 
