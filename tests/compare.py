@@ -47,6 +47,19 @@ def rows_of(spark_df):
     return cols, [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
 
 
+def same_rows(got, want, rel=1e-9) -> bool:
+    """Whether two row lists are equal as multisets, floats within ``rel``."""
+    if len(got) != len(want):
+        return False
+
+    def rounded(row):
+        return tuple(round(x, 2) if isinstance(x, float) else x for x in row)
+
+    g = sorted(got, key=lambda r: _key(rounded(r)))
+    w = sorted(want, key=lambda r: _key(rounded(r)))
+    return all(all(_close(x, y, rel) for x, y in zip(a, b)) for a, b in zip(g, w))
+
+
 def assert_same(spark_df, con, sql, rel=1e-6):
     cols, got = rows_of(spark_df)
     res = con.execute(sql)

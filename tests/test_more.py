@@ -156,3 +156,30 @@ def test_date_filters_reach_the_scan(spark, sf001):
 def test_reports_stay_in_the_jvm(spark, sf001, run):
     plan = run(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_bot_range_counts_the_end_day_only_at_midnight(spark):
+    # Made-up staff and lines around the end of a window.
+    staff = spark.createDataFrame([(1, "D1", "A", "B", 5)],
+                                  "staff_id long, staff_code string, first_name string, last_name string, "
+                                  "specialty_id int")
+    lines = spark.createDataFrame(
+        [(dt.datetime(2025, 3, 1, 0, 0), "p1", "A-Ayaktan", 1, None, "Muayene"),
+         (dt.datetime(2025, 3, 1, 0, 1), "p2", "A-Ayaktan", 1, None, "Muayene"),
+         (dt.datetime(2025, 2, 1, 0, 0), "p3", "Y-Yatan", 1, None, "Muayene"),
+         (dt.datetime(2025, 1, 31, 23, 59), "p4", "Y-Yatan", 1, None, "Muayene")],
+        "service_ts timestamp_ntz, patient_code string, patient_type string, performer_id long, "
+        "referrer_id long, service_group string")
+    rows = D.doctor_monthly_patients(lines, staff, ["D1"], "performer", "2025-02-01", "2025-03-01").collect()
+    got = {(r.month, r.outpatients, r.inpatients) for r in rows}
+    assert got == {(dt.date(2025, 2, 1), 0, 1), (dt.date(2025, 3, 1), 1, 0)}
+
+
+def test_repartitioning_changes_nothing(spark, sf001):
+    lines = read_table(spark, sf001, "service_lines")
+    staff = read_table(spark, sf001, "staff")
+    from tests.compare import rows_of, same_rows
+    for build in (lambda l: R.department_revenue(l), lambda l: D.doctor_activity_export(l, staff)):
+        a, b = build(lines), build(lines.repartition(7, "visit_id"))
+        # Sums of doubles may differ in the last bits when added in another order.
+        assert same_rows(rows_of(a)[1], rows_of(b)[1])
