@@ -130,18 +130,21 @@ def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,
     return wide
 
 
-def trend_layout(trend: DataFrame, entity: str, month: str = "month", flag: str = "is_total") -> DataFrame:
+def trend_layout(trend: DataFrame, entity: str, month: str = "month", flag: str = "is_total",
+                 materialized: bool = False) -> DataFrame:
     """The printed layout of a long month-over-month trend: one row per entity
     (and the total row last), then per shown month its value and, from the
     second month on, the delta, then the period total.
 
     Columns are named 'yyyy-MM' and 'delta yyyy-MM'. The trend (entities x
     months) is materialised before its months are read, so the facts behind it
-    are not computed twice.
+    are not computed twice; pass ``materialized=True`` when it already is.
     """
     from hospark.session import materialize
 
-    trend = materialize(trend.withColumn("_m", F.date_format(month, "yyyy-MM")))
+    trend = trend.withColumn("_m", F.date_format(month, "yyyy-MM"))
+    if not materialized:
+        trend = materialize(trend)
     months = sorted(r[0] for r in trend.select("_m").distinct().collect())
     index = [entity, flag, "total"]
     values = pivot_wide(trend, index, "_m", "value", values=months, fill=None)

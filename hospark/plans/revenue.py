@@ -257,18 +257,20 @@ def revenue_workbook(stock_issues: DataFrame, visits: DataFrame, service_lines:
     """
     drug = materialize(warehouse_drug_revenue_detail(stock_issues, visits, start, end))
     service = materialize(department_revenue_detail(service_lines, start, end))
+    department_trend_rows = materialize(_department_trend(service))
+    warehouse_trend_rows = materialize(_warehouse_trend(drug))
     results = {
         "drug_by_month": _warehouse_drug_revenue(drug),
         "department_by_month": _department_revenue(service),
         "summary": _summary(drug, service, start, end),
         "department_summary": _department_month_summary(service),
         "warehouse_summary": _warehouse_month_summary(drug),
-        "department_trend": _department_trend(service),
-        "warehouse_trend": _warehouse_trend(drug),
-        "department_trend_sheet": trend_layout(_department_trend(service), "department_name"),
-        "warehouse_trend_sheet": trend_layout(_warehouse_trend(drug), "warehouse_name"),
+        "department_trend": department_trend_rows,
+        "warehouse_trend": warehouse_trend_rows,
+        "department_trend_sheet": trend_layout(department_trend_rows, "department_name", materialized=True),
+        "warehouse_trend_sheet": trend_layout(warehouse_trend_rows, "warehouse_name", materialized=True),
     }
-    written = write_report(results, path, overwrite=overwrite)
+    written = write_report(results, path, overwrite=overwrite, parallel=len(results))
     spark = stock_issues.sparkSession
     return spark.createDataFrame(sorted(written.items()), "result string, path string")
 
