@@ -1,6 +1,5 @@
 import datetime as dt
 from decimal import Decimal
-import shutil
 
 import pytest
 

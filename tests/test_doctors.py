@@ -1,9 +1,6 @@
-import datetime as dt
-
 import pytest
 
 from hospark.plans import doctors as D
-from hospark.sources.tables import read_table
 from tests.compare import assert_same
 
 CASES = [
