@@ -238,7 +238,7 @@ def run_read_task_sheets(spark, source_dir):
 
 
 def run_mail_daily_digest(spark, source_dir):
-    return mail_daily_digest(parse_mail(_archive(spark, source_dir)))
+    return mail_daily_digest(parse_mail(_archive(spark, source_dir), headers_only=True))
 
 
 def run_keyword_mail(spark, source_dir):

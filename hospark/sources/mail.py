@@ -220,8 +220,12 @@ def _fix_text(value: str | None) -> str | None:
 
 # ---------------------------------------------------------------- one message
 
-def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True) -> dict:
-    """Parses one stored file into the parsed-mail fields (see ``PARSED_SCHEMA``)."""
+def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, headers_only: bool = False) -> dict:
+    """Parses one stored file into the parsed-mail fields (see ``PARSED_SCHEMA``).
+
+    ``headers_only`` stops after the top-level headers: no body text and no
+    parts, and no MIME decoding at all.
+    """
     row = {"path": path}
     try:
         headers = _split_headers(raw)
@@ -240,6 +244,8 @@ def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True) ->
         else:
             row["received_ts"] = file_mtime
         row["headers_text"] = "\n".join(f"{n}: {decode_header_text(v)}" for n, v in headers)
+        if headers_only:
+            return row
         msg = email.message_from_bytes(raw, policy=email.policy.compat32)
         bodies, parts = [], []
         for no, part in enumerate(msg.walk()):
@@ -261,19 +267,24 @@ def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True) ->
     return row
 
 
-def _parse_batches(with_parts: bool):
+def _parse_batches(with_parts: bool, headers_only: bool = False):
     def run(batches):
         for batch in batches:
             cols = batch.to_pydict()
-            rows = [parse_message(p, r or b"", m, with_parts)
+            rows = [parse_message(p, r or b"", m, with_parts, headers_only)
                     for p, r, m in zip(cols["path"], cols["raw"], cols["file_mtime"])]
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_PARSED)
     return run
 
 
-def parse_mail(mail_archive: DataFrame, with_parts: bool = False) -> DataFrame:
-    """One parsed row per stored file (``PARSED_SCHEMA``); works on batch and streaming input."""
-    return mail_archive.select("path", "raw", "file_mtime").mapInArrow(_parse_batches(with_parts), PARSED_SCHEMA)
+def parse_mail(mail_archive: DataFrame, with_parts: bool = False, headers_only: bool = False) -> DataFrame:
+    """One parsed row per stored file (``PARSED_SCHEMA``); works on batch and streaming input.
+
+    ``with_parts`` also decodes attachment parts; ``headers_only`` skips the
+    body and parts (for reports that need only senders, subjects and dates).
+    """
+    return mail_archive.select("path", "raw", "file_mtime").mapInArrow(
+        _parse_batches(with_parts, headers_only), PARSED_SCHEMA)
 
 
 def ingest_mail_archive(mail_archive: DataFrame) -> DataFrame:

@@ -118,3 +118,12 @@ def test_saved_names_stay_unique_when_a_suffix_meets_a_real_name(spark):
                                 "path string, raw binary, file_mtime timestamp_ntz")
     names = [r.saved_name for r in M.mail_attachments(M.parse_mail(arc, with_parts=True)).collect()]
     assert len(names) == 3 and len(set(names)) == 3
+
+
+def test_headers_only_parse_agrees_on_headers(archive, parsed):
+    light = {r.path: r for r in M.parse_mail(archive, headers_only=True).collect()}
+    for path, full in parsed.items():
+        row = light[path]
+        assert (row.sender_address, row.subject, row.sent_local, row.error) == (
+            full.sender_address, full.subject, full.sent_local, full.error)
+        assert row.body_text is None and not row.parts
