@@ -23,10 +23,6 @@ from hospark.sources.mail import (
 )
 from hospark.sources.tables import read_table
 
-KEYWORD_COLUMNS = ["path", "sent_at", "month", "sender", "subject"]
-TASK_COLUMNS = ["path", "sent_at", "day", "month", "sender", "subject", "attachments", "tasks", "attachment_names"]
-
-
 def _messages(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("error").isNull())
 
