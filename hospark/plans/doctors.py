@@ -505,11 +505,13 @@ def search_staff(staff: DataFrame, text: str) -> DataFrame:
     The text is matched literally ('%' and '_' are ordinary characters); an
     empty text matches nothing.
     """
-    needle = (text or "").strip(" ").lower()
+    needle = (text or "").strip(" ")
     if not needle:
         return staff.limit(0).select("staff_id", "staff_code", full_name().alias("doctor_name"))
     name = full_name()
-    hit = F.lower(name).contains(F.lit(needle)) | (F.lower(F.col("staff_code")) == F.lit(needle))
+    # Both sides are lower-cased by the same (Spark) function.
+    wanted = F.lower(F.lit(needle))
+    hit = F.lower(name).contains(wanted) | (F.lower(F.col("staff_code")) == wanted)
     return staff.filter(F.coalesce(hit, F.lit(False))).select("staff_id", "staff_code", name.alias("doctor_name"))
 
 

@@ -56,7 +56,7 @@ def keyword_mail(parsed: DataFrame, word: str = config.MAIL_KEYWORD, senders: Se
                  ) -> DataFrame:
     """Mail whose decoded headers or body contain ``word`` (plain lower-casing of both)
     from allowed sender addresses (case-insensitive; None allows every sender), newest first."""
-    needle = word.lower()
+    needle = F.lower(F.lit(word))
     hit = (F.coalesce(F.lower("headers_text").contains(needle), F.lit(False))
            | F.coalesce(F.lower("body_text").contains(needle), F.lit(False)))
     msgs = _messages(parsed).filter(hit)
@@ -113,7 +113,7 @@ def accepted_sheet_rows(sheets: DataFrame, marker: str = config.TASK_MARKER) ->
     contains ``marker`` after plain lower-casing. One pass: the flag is spread over
     each sheet with a window."""
     first_hit = F.when(F.col("row_no") == 0, F.exists(F.map_values("cells"),
-                                                       lambda v: F.lower(v).contains(marker.lower())))
+                                                       lambda v: F.lower(v).contains(F.lower(F.lit(marker)))))
     flagged = sheets.withColumn("_ok", F.max(F.coalesce(first_hit, F.lit(False)))
                                 .over(Window.partitionBy("path", "part_no")))
     return flagged.filter("_ok").drop("_ok")
