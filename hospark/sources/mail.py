@@ -302,15 +302,22 @@ def mail_attachments(parsed: DataFrame) -> DataFrame:
 
     The name is ``sender_yyyyMMdd_filename`` with '/', '\\', '..' and control
     characters replaced by '_'; clashes (such as messages stored twice) get
-    '_1', '_2' before the extension, in path and part order.
+    '_1', '_2' before the extension, in path and part order. Names are worked
+    out on a narrow frame without the payloads and joined back, so attachment
+    bytes cross the network at most once.
     """
     parts = parsed.filter(F.col("error").isNull()).select(
         "path", "sender_address", "sent_local", F.explode("parts").alias("p")).select(
         "path", "sender_address", "sent_local", "p.*")
+    return parts.drop("sender_address", "sent_local").join(saved_names(parts), ["path", "part_no"])
+
+
+def saved_names(parts: DataFrame) -> DataFrame:
+    """(path, part_no, saved_name) for attachment parts; see ``mail_attachments``."""
     stamp = F.coalesce(F.date_format("sent_local", "yyyyMMdd"), F.lit("nodate"))
     base = F.regexp_replace(F.concat_ws("_", F.coalesce("sender_address", F.lit("unknown")), stamp, "filename"),
                             _UNSAFE, "_")
-    named = parts.withColumn("_base", base).withColumn(
+    named = parts.select("path", "part_no", base.alias("_base")).withColumn(
         "_n", F.row_number().over(Window.partitionBy("_base").orderBy("path", "part_no")) - 1)
     ext = F.regexp_extract("_base", r"(\.[^._]*)$", 1)
     stem = F.expr("substring(_base, 1, length(_base) - length(regexp_extract(_base, '(\\\\.[^._]*)$', 1)))")
@@ -322,8 +329,7 @@ def mail_attachments(parsed: DataFrame) -> DataFrame:
         "_clash", F.count(F.lit(1)).over(Window.partitionBy("_saved")))
     tag = F.substring(F.sha2(F.concat_ws("#", "path", F.col("part_no").cast("string")), 256), 1, 12)
     final = F.when(F.col("_clash") > 1, F.concat(F.col("_saved"), F.lit("_"), tag)).otherwise(F.col("_saved"))
-    return named.select("path", "part_no", "filename", "content_type", "size", "payload",
-                        final.alias("saved_name"))
+    return named.select("path", "part_no", final.alias("saved_name"))
 
 
 def write_attachments(attachments: DataFrame, path: str, overwrite: bool = False) -> None:
