@@ -207,7 +207,7 @@ def task_mail_workbook(mail_archive: DataFrame, path: str, phrase: str = config.
     rows = task_rows_by_sender_from(tasks, accepted).withColumn("sender_key", safe_key(F.coalesce(
         "sender", F.lit("unknown"))))
     write_split(rows, ["sender_key"], f"{path}/rows_by_sender", overwrite=overwrite,
-                order=["sent_at", "path", "part_no", "row_no"])
+                order=["sent_at", "path", "part_no", "row_no"], spread=8)
     write_report({"task_mail": tasks, "daily_totals": task_daily_totals(tasks),
                   "monthly_totals": task_monthly_totals(tasks),
                   "month_sender_totals": task_month_sender_totals(tasks)}, path, overwrite=overwrite)

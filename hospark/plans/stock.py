@@ -163,7 +163,7 @@ def supplier_ledger_workbook(stock_receipts: DataFrame, path: str, start=None, e
     result = materialize(ledger.select(safe_key("supplier_name").alias("output_key"), *LEDGER_COLUMNS))
     if not result.isEmpty():
         write_split(result, ["output_key"], path, overwrite=overwrite,
-                    order=["supplier_name", "is_total", "line_no"])
+                    order=["supplier_name", "is_total", "line_no"], spread=8)
     return result
 
 
