@@ -430,7 +430,7 @@ def doctor_activity_workbook(service_lines: DataFrame, staff: DataFrame, special
     activity = number_doctors(doctor_activity_by_class(service_lines, staff, specialties, start, end))
     activity = materialize(activity)
     matrix = _matrix(activity.filter(F.col("row_no").isNotNull()))
-    write_split(matrix, ["setting"], path, overwrite=overwrite, order=["row_no"])
+    write_split(matrix, ["setting"], path, overwrite=overwrite, order=["row_no"], spread=8)
     return activity.select("setting", "row_no", "month", "class_id", "class_label", "staff_code",
                            "specialty_name", "doctor_name", "patients", "examined", "lab_referred")
 
