@@ -228,11 +228,13 @@ def read_logs(spark: SparkSession, paths: Mapping[str, str], time_column: str =
     def reader(name: str, path: str):
         def read() -> DataFrame:
             df = spark.read.parquet(path)
-            rid = F.col(id_column).cast("long") if id_column else F.monotonically_increasing_id()
+            payload = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+            # Without an id column the row's content is its id: stable when a task is
+            # recomputed, and equal for the two copies of a row stored twice.
+            rid = F.col(id_column).cast("long") if id_column else F.xxhash64(payload)
             return df.select(F.lit(name).alias("source_table"),
                              F.col(time_column).cast("timestamp_ntz").alias("log_ts"), rid.alias("row_id"),
-                             F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                                       {"ignoreNullFields": "false"}).alias("payload"))
+                             payload.alias("payload"))
         return read
     return {name: reader(name, path) for name, path in paths.items()}
 
