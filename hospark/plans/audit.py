@@ -18,6 +18,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from hospark import config
 from hospark.functions import as_timestamp
 from hospark.session import materialize, run_dir
 from hospark.sinks import append_outbox
-from hospark.sources.tables import is_directory, read_table
+from hospark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -109,26 +110,25 @@ def audit_backlog(audit_log: DataFrame, cursors=None, floor=config.AUDIT_FLOOR)
 
 # ---------------------------------------------------------------- state and sweeps
 
-def read_cursor_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The newest saved version of the cursor table, or an empty one on the first run."""
-    versions = _versions(spark, state_path)
-    if not versions:
-        return spark.createDataFrame([], CURSOR_SCHEMA)
-    return spark.read.parquet(f"{state_path}/v={versions[-1]}").select("source_table", "cursor_ts")
+def _state_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """All committed versions of the cursor table (column ``v``), or None before the first."""
+    try:
+        return spark.read.parquet(state_path)
+    except AnalysisException:
+        return None
+
 
+def read_cursor_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest saved version of the cursor table, or an empty one on the first run.
 
-def _versions(spark: SparkSession, state_path: str) -> list[int]:
-    if not is_directory(spark, state_path):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    Versions are folders ``v=<n>``; a write that did not commit leaves no
+    visible files, so the newest visible version is always a whole one.
+    """
+    versions = _state_versions(spark, state_path)
+    if versions is None:
+        return spark.createDataFrame([], CURSOR_SCHEMA)
+    newest = versions.agg(F.max("v").alias("v"))
+    return versions.join(newest, "v").select("source_table", F.col("cursor_ts").cast("timestamp_ntz"))
 
 
 def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFrame) -> None:
@@ -137,12 +137,12 @@ def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFram
     Each version is a new folder, so a crash mid-write leaves the previous
     version as the current one.
     """
-    versions = _versions(spark, state_path)
+    versions = _state_versions(spark, state_path)
+    last = versions.agg(F.max("v")).first()[0] if versions is not None else 0
     old = read_cursor_state(spark, state_path)
     new = advanced.select("source_table", "cursor_ts")
     merged = old.join(new.select("source_table"), "source_table", "left_anti").unionByName(new)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/v={nxt}")
+    merged.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/v={last + 1}")
 
 
 def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.AUDIT_FLOOR,

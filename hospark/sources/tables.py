@@ -93,12 +93,10 @@ def empty_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a directory on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+def stored_as_folder(spark: SparkSession, source_dir: str, name: str) -> bool:
+    """Whether a table is stored as a folder of files rather than as one file."""
+    files = spark.read.parquet(table_path(source_dir, name)).inputFiles()
+    return not (len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"))
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,7 +109,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
+    if stored_as_folder(spark, source_dir, name):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
