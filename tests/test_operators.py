@@ -77,3 +77,31 @@ def test_safe_keys_never_leave_the_folder(spark, text):
     key = spark.createDataFrame([(text,)], "t string").select(safe_key("t").alias("k")).first().k
     assert "/" not in key and "\\" not in key and len(key) <= 31
     assert key not in (".", "..") or text in (".", "..")
+
+
+ledger_rows = st.lists(st.tuples(
+    st.sampled_from(["S1", "S2", "Bilinmeyen Firma"]),
+    st.sampled_from([dt.datetime(2024, 1, d) for d in (1, 2, 5, 9)]),
+    st.sampled_from(["V1", "V2", None]), st.sampled_from(["item a", "item b"]),
+    st.integers(1, 3)), min_size=1, max_size=30, unique_by=lambda r: (r[0], r[1], r[2], r[3]))
+
+
+@SETTINGS
+@given(rows=ledger_rows)
+def test_ledger_numbering_equals_one_window_per_supplier(spark, rows):
+    from pyspark.sql import Window
+
+    from hospark.plans.stock import number_ledger_lines
+    detail = spark.createDataFrame(
+        [(s, ts, v, i, None, None, 1.0, q) for s, ts, v, i, q in rows],
+        "supplier_name string, receipt_ts timestamp_ntz, voucher_code string, item_name string, "
+        "lot_no string, unit_name string, unit_price double, quantity int")
+    order = [F.asc_nulls_last(c) for c in ["receipt_ts", "voucher_code", "item_name", "lot_no", "unit_name",
+                                           "unit_price"]]
+    want = detail.withColumn("line_no", F.row_number().over(Window.partitionBy("supplier_name").orderBy(*order)))
+    got = number_ledger_lines(detail)
+    key = ["supplier_name", "receipt_ts", "voucher_code", "item_name"]
+    def rows_of(df):
+        return sorted((tuple(r) for r in df.select(*key, "line_no").collect()), key=repr)
+
+    assert rows_of(got) == rows_of(want)
