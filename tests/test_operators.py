@@ -105,3 +105,31 @@ def test_ledger_numbering_equals_one_window_per_supplier(spark, rows):
         return sorted((tuple(r) for r in df.select(*key, "line_no").collect()), key=repr)
 
     assert rows_of(got) == rows_of(want)
+
+
+log_rows = st.lists(st.tuples(
+    st.sampled_from(["t.a", "t.b"]),
+    st.one_of(st.none(), st.integers(0, 500).map(lambda m: dt.datetime(2025, 11, 4) + dt.timedelta(minutes=m))),
+    st.integers(0, 300).map(lambda m: dt.datetime(2025, 11, 4) + dt.timedelta(minutes=m))),
+    min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=log_rows)
+def test_late_arrivals_equal_a_sequential_scan(spark, rows):
+    from hospark.plans.audit import audit_late_arrivals
+    data = [(t, lt, i, landed, "{}") for i, (t, lt, landed) in enumerate(rows)]
+    log = spark.createDataFrame(data, "source_table string, log_ts timestamp_ntz, row_id long, "
+                                      "landed_ts timestamp_ntz, payload string")
+    got = {r.source_table: (r.rows, r.late_rows, r.max_lag_seconds) for r in audit_late_arrivals(log).collect()}
+    want = {}
+    for table in {r[0] for r in data}:
+        newest, late, lag = None, 0, None
+        for _, ts, _, _, _ in sorted((r for r in data if r[0] == table), key=lambda r: (r[3], r[2])):
+            if ts is not None and newest is not None and ts < newest:
+                late += 1
+                lag = max(lag or 0.0, (newest - ts).total_seconds())
+            if ts is not None and (newest is None or ts > newest):
+                newest = ts
+        want[table] = (sum(1 for r in data if r[0] == table), late, lag)
+    assert got == want
