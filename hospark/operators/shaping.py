@@ -51,13 +51,11 @@ def month_trend(values: DataFrame, entity: str, month: str = "month", value: str
     # aggregated result (entities x months rows, a few thousand at most), so
     # the grid is an explode of that list: no join of unrelated rows and no
     # extra job to collect the months.
-    month_type = values.schema[month].dataType.simpleString()
-    per_entity = values.groupBy(entity).agg(
+    shown = F.array_sort(F.collect_set(month).over(Window.partitionBy()))
+    per_entity = values.withColumn("_months", shown).groupBy(entity).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(month), F.col(value).cast("double")))).alias("_by_month"),
         F.sum(value).cast("double").alias("total"),
-        F.collect_set(month).alias("_own"))
-    calendar = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_own").over(Window.partitionBy()))))
-    per_entity = per_entity.withColumn("_months", calendar.cast(f"array<{month_type}>"))
+        F.first("_months").alias("_months"))
     grid = (per_entity.select(entity, "total", "_by_month", F.explode("_months").alias(month))
             .withColumn(value, F.coalesce(F.element_at("_by_month", F.col(month)), F.lit(0.0))))
     # Each grid cell is emitted once as itself and once towards its month's
