@@ -85,6 +85,17 @@ def mail_month_sender_counts(selected: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")).orderBy("month", F.desc("messages"), "sender"))
 
 
+def select_mail(mail_archive: DataFrame, source: str = "keyword", **params) -> DataFrame:
+    """The messages the count reports summarise: ``'keyword'`` (keyword mail from
+    allowed senders) or ``'task'`` (daily task-report mail); ``params`` go to the
+    chosen selection. Both give ``sent_at`` and ``sender`` columns."""
+    if source == "keyword":
+        return keyword_mail(parse_mail(mail_archive), **params)
+    if source == "task":
+        return task_mail(mail_archive, **params)
+    raise ValueError("source must be 'keyword' or 'task'")
+
+
 def keyword_mail_export(mail_archive: DataFrame, path: str, word: str = config.MAIL_KEYWORD,
                         senders: Sequence[str] | None = None, overwrite: bool = False) -> DataFrame:
     """The keyword-mail job: parse, select, and write the list with its three summaries.

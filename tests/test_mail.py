@@ -127,3 +127,12 @@ def test_headers_only_parse_agrees_on_headers(archive, parsed):
         assert (row.sender_address, row.subject, row.sent_local, row.error) == (
             full.sender_address, full.subject, full.sent_local, full.error)
         assert row.body_text is None and not row.parts
+
+
+def test_counts_over_task_mail_reconcile(archive):
+    tasks = P.select_mail(archive, "task", since=dt.date(2023, 1, 1))
+    n = tasks.count()
+    assert sum(r.messages for r in P.mail_sender_counts(tasks).collect()) == n
+    dated = tasks.filter("sent_at is not null").count()
+    assert sum(r.messages for r in P.mail_month_counts(tasks).collect()) == dated
+    assert sum(r.messages for r in P.mail_month_sender_counts(tasks).collect()) == dated
