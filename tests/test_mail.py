@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hospark.plans import mail as P
 from hospark.sources import mail as M
@@ -136,3 +138,19 @@ def test_counts_over_task_mail_reconcile(archive):
     dated = tasks.filter("sent_at is not null").count()
     assert sum(r.messages for r in P.mail_month_counts(tasks).collect()) == dated
     assert sum(r.messages for r in P.mail_month_sender_counts(tasks).collect()) == dated
+
+
+@settings(max_examples=200, deadline=None)
+@given(text=st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), min_size=1, max_size=80))
+def test_encoded_headers_round_trip(text):
+    from email.header import Header
+    encoded = Header(text, "utf-8", maxlinelen=40).encode()
+    assert M.decode_header_text(encoded.replace("\n", "\r\n")) == text
+
+
+@settings(max_examples=100, deadline=None)
+@given(text=st.text(alphabet="abcçğıişöüÇĞİŞÖÜ xyz", min_size=1, max_size=60))
+def test_turkish_charset_words_round_trip(text):
+    from email.header import Header
+    encoded = Header(text, "iso-8859-9", maxlinelen=30).encode()
+    assert M.decode_header_text(encoded) == text
