@@ -154,3 +154,13 @@ def test_turkish_charset_words_round_trip(text):
     from email.header import Header
     encoded = Header(text, "iso-8859-9", maxlinelen=30).encode()
     assert M.decode_header_text(encoded) == text
+
+
+def test_character_split_between_encoded_words():
+    import base64
+    raw = "Gündəlik işlər".encode()
+    cut = raw.index("ə".encode()) + 1
+    words = [base64.b64encode(part).decode() for part in (raw[:cut], raw[cut:])]
+    header = f"=?utf-8?B?{words[0]}?=\r\n =?UTF-8?B?{words[1]}?="
+    assert M.decode_header_text(header) == "Gündəlik işlər"
+    assert M.decode_header_text("plain " + header + " tail") == "plain Gündəlik işlər tail"
