@@ -183,3 +183,24 @@ def test_repartitioning_changes_nothing(spark, sf001):
         a, b = build(lines), build(lines.repartition(7, "visit_id"))
         # Sums of doubles may differ in the last bits when added in another order.
         assert same_rows(rows_of(a)[1], rows_of(b)[1])
+
+
+def _jvm_only_runners():
+    from hospark.plans import deletions as X
+    from hospark.plans import stock as S
+    found = []
+    for module in (R, S, D, X, A):
+        for name in dir(module):
+            writes = ("workbook" in name or "export" in name
+                      or name in ("run_audit_poll_sweep", "run_audit_cursor_advance",
+                                  "run_audit_change_digest", "run_deletion_alert_outbox"))
+            fn = getattr(module, name)
+            if name.startswith("run_") and not writes and getattr(fn, "__module__", "") == module.__name__:
+                found.append(fn)
+    return found
+
+
+@pytest.mark.parametrize("run", _jvm_only_runners(), ids=lambda f: f.__name__)
+def test_every_table_report_plans_without_python(spark, sf001, run):
+    plan = run(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
