@@ -50,3 +50,27 @@ def test_leaderboard_export_writes_its_results(spark, sf001, tmp_path):
                                  P.run_read_task_sheets, P.run_ingest_mail_archive])
 def test_mail_reports_run_on_odd_tables(spark, odd_dir, run):
     assert run(spark, odd_dir).count() > 0
+
+
+@pytest.mark.parametrize("build", [D.doctor_month_crosstab, D.doctor_month_crosstab_exclusive])
+def test_crosstab_margins_add_up(spark, sf001, build):
+    lines, staff = read_table(spark, sf001, "service_lines"), read_table(spark, sf001, "staff")
+    wide = build(lines, staff, D.coded_staff(staff), "2024-01-01", "2024-06-30").toPandas()
+    months = [c for c in wide.columns if c[:2] == "20"]
+    assert months == sorted(months) and len(months) == 6
+    assert (wide[months].sum(axis=1) == wide.total).all()
+    for (_, _), g in wide.groupby(["role", "setting"]):
+        detail, total = g[~g.is_total], g[g.is_total]
+        assert len(total) == 1
+        assert (detail[months + ["total"]].sum() == total[months + ["total"]].iloc[0]).all()
+
+
+def test_one_category_series_is_a_slice_of_all(spark, sf001):
+    t = [read_table(spark, sf001, n) for n in ("service_lines", "staff", "specialties")]
+    spec = D.busiest_specialty(t[1])
+    every = D.specialty_series(*t, spec, "all").filter("category = 'referrer_inpatient'").toPandas()
+    one = D.specialty_series(*t, spec, "referrer_inpatient").toPandas()
+    key = ["month", "doctor_name"]
+    a = every.sort_values(key).reset_index(drop=True)
+    b = one.sort_values(key).reset_index(drop=True)
+    assert a.equals(b)
