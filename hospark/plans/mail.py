@@ -9,6 +9,7 @@ totals.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -146,8 +147,24 @@ def task_mail_from(messages: DataFrame, attachments: DataFrame, accepted_rows: D
         F.coalesce("attachment_names", F.array().cast("array<string>")).alias("attachment_names"))
 
 
+class TaskMailTest:
+    """The task-mail selection as a test on parsed header fields, so the parser
+    decodes attachments only of messages that can be task reports."""
+
+    def __init__(self, phrase: str, since):
+        self.phrase = phrase
+        self.since = dt.datetime.combine(since, dt.time()) if not isinstance(since, dt.datetime) else since
+
+    def __call__(self, row: dict) -> bool:
+        received = row.get("received_ts")
+        return (self.phrase in (row.get("subject") or "")
+                and received is not None and received >= self.since)
+
+
 def _task_inputs(mail_archive: DataFrame, phrase, since, marker):
-    messages = materialize(task_messages(parse_mail(mail_archive, with_parts=True), phrase, since))
+    since = dt.date.fromisoformat(since) if isinstance(since, str) else since
+    parsed = parse_mail(mail_archive, with_parts=True, parts_if=TaskMailTest(phrase, since))
+    messages = materialize(task_messages(parsed, phrase, since))
     attachments = mail_attachments(messages)
     accepted = materialize(accepted_sheet_rows(read_sheets(attachments), marker))
     return messages, attachments, accepted

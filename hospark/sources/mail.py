@@ -220,11 +220,13 @@ def _fix_text(value: str | None) -> str | None:
 
 # ---------------------------------------------------------------- one message
 
-def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, headers_only: bool = False) -> dict:
+def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, headers_only: bool = False,
+                  parts_if=None) -> dict:
     """Parses one stored file into the parsed-mail fields (see ``PARSED_SCHEMA``).
 
     ``headers_only`` stops after the top-level headers: no body text and no
-    parts, and no MIME decoding at all.
+    parts, and no MIME decoding at all. ``parts_if``, a test on the parsed
+    header fields, limits part decoding to the messages that pass it.
     """
     row = {"path": path}
     try:
@@ -246,6 +248,7 @@ def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, he
         row["headers_text"] = "\n".join(f"{n}: {decode_header_text(v)}" for n, v in headers)
         if headers_only:
             return row
+        with_parts = with_parts and (parts_if is None or parts_if(row))
         msg = email.message_from_bytes(raw, policy=email.policy.compat32)
         bodies, parts = [], []
         for no, part in enumerate(msg.walk()):
@@ -267,24 +270,27 @@ def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, he
     return row
 
 
-def _parse_batches(with_parts: bool, headers_only: bool = False):
+def _parse_batches(with_parts: bool, headers_only: bool = False, parts_if=None):
     def run(batches):
         for batch in batches:
             cols = batch.to_pydict()
-            rows = [parse_message(p, r or b"", m, with_parts, headers_only)
+            rows = [parse_message(p, r or b"", m, with_parts, headers_only, parts_if)
                     for p, r, m in zip(cols["path"], cols["raw"], cols["file_mtime"])]
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_PARSED)
     return run
 
 
-def parse_mail(mail_archive: DataFrame, with_parts: bool = False, headers_only: bool = False) -> DataFrame:
+def parse_mail(mail_archive: DataFrame, with_parts: bool = False, headers_only: bool = False,
+               parts_if=None) -> DataFrame:
     """One parsed row per stored file (``PARSED_SCHEMA``); works on batch and streaming input.
 
-    ``with_parts`` also decodes attachment parts; ``headers_only`` skips the
-    body and parts (for reports that need only senders, subjects and dates).
+    ``with_parts`` also decodes attachment parts, for every message or, with
+    ``parts_if`` (a picklable test on the parsed header fields), only for the
+    messages that pass it; ``headers_only`` skips the body and parts (for
+    reports that need only senders, subjects and dates).
     """
     return mail_archive.select("path", "raw", "file_mtime").mapInArrow(
-        _parse_batches(with_parts, headers_only), PARSED_SCHEMA)
+        _parse_batches(with_parts, headers_only, parts_if), PARSED_SCHEMA)
 
 
 def ingest_mail_archive(mail_archive: DataFrame) -> DataFrame:
