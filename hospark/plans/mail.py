@@ -51,6 +51,20 @@ def mail_daily_digest(parsed: DataFrame, zone: str = config.DIGEST_ZONE, only_da
     return out.orderBy(F.asc_nulls_first("day"), "position")
 
 
+# ---------------------------------------------------------------- parse quality
+
+def mail_parse_quality(parsed: DataFrame) -> DataFrame:
+    """Per month of arrival: stored files, files that are not messages, and
+    messages without a usable Date or without a Subject. Files that are not
+    messages have no arrival time and form a null month of their own."""
+    ok = F.col("error").isNull()
+    return (parsed.groupBy(month_start("received_ts").alias("month"))
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count(F.when(~ok, 1)).alias("unparsable"),
+                 F.count(F.when(ok & F.col("sent_local").isNull(), 1)).alias("undated"),
+                 F.count(F.when(ok & F.col("subject").isNull(), 1)).alias("no_subject")))
+
+
 # ---------------------------------------------------------------- keyword mail
 
 def keyword_mail(parsed: DataFrame, word: str = config.MAIL_KEYWORD, senders: Sequence[str] | None = None
@@ -261,6 +275,10 @@ def run_read_task_sheets(spark, source_dir):
     return read_sheets(mail_attachments(parse_mail(_archive(spark, source_dir), with_parts=True)))
 
 
+def run_mail_parse_quality(spark, source_dir):
+    return mail_parse_quality(parse_mail(_archive(spark, source_dir), headers_only=True))
+
+
 def run_mail_daily_digest(spark, source_dir):
     return mail_daily_digest(parse_mail(_archive(spark, source_dir), headers_only=True))
 

@@ -164,3 +164,14 @@ def test_character_split_between_encoded_words():
     header = f"=?utf-8?B?{words[0]}?=\r\n =?UTF-8?B?{words[1]}?="
     assert M.decode_header_text(header) == "Gündəlik işlər"
     assert M.decode_header_text("plain " + header + " tail") == "plain Gündəlik işlər tail"
+
+
+def test_parse_quality_matches_brute_force(spark, sf001):
+    from hospark.sources.tables import read_table
+    parsed = M.parse_mail(read_table(spark, sf001, "mail_archive"), headers_only=True)
+    rows = parsed.collect()
+    got = {r.month: r for r in P.mail_parse_quality(parsed).collect()}
+    assert sum(r.files for r in got.values()) == len(rows)
+    assert sum(r.undated for r in got.values()) == sum(1 for r in rows if r.error is None and r.sent_local is None)
+    assert sum(r.no_subject for r in got.values()) == sum(1 for r in rows if r.error is None and r.subject is None)
+    assert sum(r.unparsable for r in got.values()) == sum(1 for r in rows if r.error is not None)
