@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 def _spread(count: int, max_bits: int) -> int:
     """The number of blocks at which a bucket of random fingerprints holds a few rows."""
-    blocks = max_bits + 1
+    blocks = max_bits + 2
     while blocks < 16 and count / 2 ** (64 * (blocks - max_bits) / blocks) > 8:
         blocks += 1
     return blocks
