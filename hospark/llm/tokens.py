@@ -9,11 +9,12 @@ than encoding whole texts.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 
-import numpy as np
-
-# Words remembered at a time; when it is full, the memory starts afresh.
-REMEMBERED = 400_000
+# Words whose ids are remembered.
+REMEMBERED = 1_200_000
+PUNCTUATION = string.punctuation.encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,10 +23,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space.
+    """Encodes texts with a tokenizer that lower-cases and drops white space.
 
     ``encode`` returns little-endian unsigned 32-bit ids as bytes. The texts are
-    split at ASCII white space only; the tokenizer handles the rest.
+    split at ASCII white space only; the tokenizer handles the rest. The first
+    ``remembered`` words stay in memory, which are mostly the frequent ones;
+    others are encoded again when they come back.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
@@ -36,18 +39,40 @@ class WordEncoder:
         self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encodes the words of ``texts`` that are not known yet."""
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = list(set().union(*texts).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            words = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+    def _fresh(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
+        return {w: array("I", e.ids).tobytes() for w, e in zip(words, found)}
+
+    def _learn(self, texts: list[list[bytes]]) -> list[bytes]:
+        """Adds the ids of every new word of ``texts``; returns the added words."""
+        new = set().union(*texts).difference(self.known)
+        parts = {w: _core(w) for w in new}
+        known = self.known
+        known.update(self._fresh(list({p for pair in parts.values() for p in pair if p}.difference(known))))
+        known[b""] = b""
+        for word, (core, tail) in parts.items():
+            known[word] = known[core] + known[tail]
+        return [*new, *(core for core, _ in parts.values())]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
         words = [t.split() for t in texts]
-        self.learn(words)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        full = len(self.known) >= self.remembered
+        added = self._learn(words)
+        ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if full:
+            for word in added:
+                self.known.pop(word, None)
+        return ids
+
+
+def _core(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case and the ASCII punctuation that ends it, which is always tokenized apart.
+
+    Words that may hold a special token's text are left as they are.
+    """
+    if b"<|" in word:
+        return word, b""
+    word = word.lower()
+    core = word.rstrip(PUNCTUATION)
+    return (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
