@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hospark.llm.common import partitions, read, slices
-from hospark.llm.tokens import WordEncoder, tokenizer_file
+from hospark.llm.tokens import tokenizer_file, word_encoder
 from hospark.session import materialize
 
 CAPACITY = 4096
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for part in slices(batches, TEXTS):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("body").to_pylist())):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import string
 from array import array
+from functools import lru_cache
 
 # Words whose ids are remembered.
 REMEMBERED = 1_200_000
@@ -66,6 +67,12 @@ class WordEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python process, which keeps the words it knows from task to task."""
+    return WordEncoder(path)
+
+
 def _core(word: bytes) -> tuple[bytes, bytes]:
     """A word in lower case and the ASCII punctuation that ends it, which is always tokenized apart.
 
