@@ -212,9 +212,14 @@ def quality_scores(docs: DataFrame, network: Network, threshold: float = THRESHO
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the texts that score below ``threshold``; rows without a doc_id stay."""
-    rejected = quality_scores(docs, train_on(docs, labels), threshold).where("predicted = 0").select("doc_id")
+def keep_good(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None,
+              threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the texts that score below ``threshold``; rows without a doc_id stay.
+
+    The network learns from the labelled rows of ``labelled_docs``, by default of ``docs``.
+    """
+    network = train_on(docs if labelled_docs is None else labelled_docs, labels)
+    rejected = quality_scores(docs, network, threshold).where("predicted = 0").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
