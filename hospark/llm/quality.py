@@ -175,7 +175,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE)
         return pd.DataFrame({"body": [], "quality": []})
     chosen = known.where(F.col("draw") < F.coalesce(*shares)).select("doc_id", "quality")
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return (docs.select("doc_id", body.alias("body")).join(chosen, "doc_id")
+    return (docs.select("doc_id", body.alias("body")).join(F.broadcast(chosen), "doc_id")  # a row for each sampled text
             .orderBy("doc_id", "body").select("body", "quality").toPandas())
 
 
