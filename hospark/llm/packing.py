@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hospark.llm.common import partitions, read, slices
+from hospark.llm.common import byte_slices, partitions, read
 from hospark.llm.tokens import tokenizer_file, word_encoder
 from hospark.session import materialize
 
@@ -32,7 +32,8 @@ TOKENIZER = "word_bpe_49k.json"
 # Lengths are rounded up to this many steps of the capacity in patterns.
 STEPS = 64
 PATTERN_DOCUMENTS = 3
-TEXTS = 1024
+# Bytes of text encoded at a time.
+ENCODED_BYTES = 8 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -46,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for part in slices(batches, TEXTS):
+        for part in byte_slices(batches, "body", ENCODED_BYTES):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("body").to_pylist())):
                 ids += end

@@ -9,6 +9,7 @@ than encoding whole texts.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
@@ -16,6 +17,10 @@ from functools import lru_cache
 # Words whose ids are remembered.
 REMEMBERED = 1_200_000
 PUNCTUATION = string.punctuation.encode()
+# Letters that stay single characters in lower case and in composed form.
+LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017e]+")
+# Byte-level tokenizers write bytes without a printable Latin-1 character as the characters from 256 on.
+BYTE_SYMBOLS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,8 +46,21 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _fresh(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-        return {w: array("I", e.ids).tobytes() for w, e in zip(words, found)}
+        """The ids of words that are not known. Words of Latin letters, which need no further
+        splitting, go straight to the tokenizer's merges; that is several times faster."""
+        ids, other, tokenize = {}, [], self.tokenizer.model.tokenize
+        for word in words:
+            text = word.decode("utf-8")
+            if text.isascii() and text.isalpha() or LATIN.fullmatch(text):
+                symbols = text.lower()
+                if not symbols.isascii():
+                    symbols = symbols.encode("utf-8").decode("latin-1").translate(BYTE_SYMBOLS)
+                ids[word] = array("I", [t.id for t in tokenize(symbols)]).tobytes()
+            else:
+                other.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in other], add_special_tokens=False)
+        ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, found))
+        return ids
 
     def _learn(self, texts: list[list[bytes]]) -> list[bytes]:
         """Adds the ids of every new word of ``texts``; returns the added words."""
