@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hospark.session import materialize
+
 MIN_LENGTH = 16
 DICTIONARY_WORDS = 5000
 TREES = 40
@@ -98,7 +100,7 @@ def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) ->
     doc_id are scanned like others, other columns are ignored, and an empty
     table gives an empty result.
     """
-    known = dictionary(docs)
+    known = materialize(dictionary(docs))
     model = train(findings, known)
     found = with_features(candidates(docs), known)
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
