@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,11 +67,14 @@ def audit_cursor_advance(audit_log: DataFrame, cursors=None, floor=config.AUDIT_
                          n: int = config.AUDIT_PAGE_SIZE) -> DataFrame:
     """New cursor state after delivering one page: the newest delivered time per table;
     idle tables keep their effective cursor. Cursors never move backwards."""
-    spark = audit_log.sparkSession
-    cur = cursor_frame(spark, cursors)
-    page = (audit_next_page(audit_log, cursors, floor, n).groupBy("source_table")
-            .agg(F.max("log_ts").alias("page_ts"), F.count(F.lit(1)).alias("delivered")))
+    cur = cursor_frame(audit_log.sparkSession, cursors)
     tables = audit_log.select("source_table").distinct().unionByName(cur.select("source_table")).distinct()
+    return _advanced(tables, audit_next_page(audit_log, cursors, floor, n), cur, floor)
+
+
+def _advanced(tables: DataFrame, delivered: DataFrame, cur: DataFrame, floor) -> DataFrame:
+    """The cursor of each of ``tables`` after the ``delivered`` rows."""
+    page = delivered.groupBy("source_table").agg(F.max("log_ts").alias("page_ts"), F.count(F.lit(1)).alias("delivered"))
     out = tables.join(cur, "source_table", "left").join(page, "source_table", "left")
     return out.select("source_table",
                       F.coalesce(F.col("page_ts"), effective_cursor(F.col("cursor_ts"), floor)).alias("cursor_ts"),
@@ -118,6 +122,12 @@ def _state_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
         return None
 
 
+def _last_version(spark: SparkSession, state_path: str) -> int:
+    """The number of the newest committed version, 0 before the first."""
+    versions = _state_versions(spark, state_path)
+    return versions.agg(F.max("v")).first()[0] if versions is not None else 0
+
+
 def read_cursor_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest saved version of the cursor table, or an empty one on the first run.
 
@@ -137,8 +147,7 @@ def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFram
     Each version is a new folder, so a crash mid-write leaves the previous
     version as the current one.
     """
-    versions = _state_versions(spark, state_path)
-    last = versions.agg(F.max("v")).first()[0] if versions is not None else 0
+    last = _last_version(spark, state_path)
     old = read_cursor_state(spark, state_path)
     new = advanced.select("source_table", "cursor_ts")
     merged = old.join(new.select("source_table"), "source_table", "left_anti").unionByName(new)
@@ -155,36 +164,33 @@ def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.
     whose read fails is skipped for this sweep and keeps its cursor.
     """
     if isinstance(audit_log, Mapping):
-        parts = []
-        for name, read in audit_log.items():
-            try:
-                part = read()
-                part.schema  # resolves the read now, so a broken source fails here
-                parts.append(part.select(*ENVELOPE))
-            except Exception as exc:  # a broken source must not stop the sweep
-                log.warning("skipping audit source %s: %s", name, exc)
         if spark is None:
             raise ValueError("pass spark when reading sources one by one")
-        if not parts:
-            return spark.createDataFrame([], "source_table string, rows bigint, payloads array<string>")
-        envelope = parts[0]
-        for p in parts[1:]:
-            envelope = envelope.unionByName(p)
+        sources = audit_log
     else:
-        envelope = audit_log
         spark = audit_log.sparkSession
+        sources = {"change log": lambda: audit_log}
+    version = _last_version(spark, state_path)
     state = materialize(read_cursor_state(spark, state_path))
-    page = materialize(audit_next_page(envelope, state, floor, n))
-    digests = materialize(digest(page))
-    sweep_id = uuid.uuid4().hex
-    append_outbox(digest_messages(digests).withColumn("sweep_id", F.lit(sweep_id)), outbox_path,
+    pages, advanced = [], []
+    for name, read in sources.items():
+        try:
+            rows = read().select(*ENVELOPE)
+            page = materialize(audit_next_page(rows, state, floor, n))
+            pages.append(page)
+            advanced.append(materialize(_advanced(rows.select("source_table").distinct(), page, state, floor)))
+        except Exception as exc:
+            if not isinstance(audit_log, Mapping):
+                raise
+            log.warning("skipping audit source %s: %s", name, exc)
+            del pages[len(advanced):]
+    if not pages:
+        return spark.createDataFrame([], "source_table string, rows bigint, payloads array<string>")
+    digests = materialize(digest(reduce(DataFrame.unionByName, pages)))
+    # A sweep repeated after a crash reads the same state and replaces its own messages.
+    append_outbox(digest_messages(digests).withColumn("sweep_id", F.lit(f"sweep-{version + 1}")), outbox_path,
                   ["sweep_id", "source_table"])
-    cur = cursor_frame(spark, state)
-    advanced = (page.groupBy("source_table").agg(F.max("log_ts").alias("cursor_ts"))
-                .join(cur.withColumnRenamed("cursor_ts", "old"), "source_table", "left")
-                .select("source_table", F.greatest("cursor_ts", effective_cursor(F.col("old"), floor))
-                        .alias("cursor_ts")))
-    upsert_cursor_state(spark, state_path, advanced)
+    upsert_cursor_state(spark, state_path, reduce(DataFrame.unionByName, advanced))
     return digests
 
 
@@ -192,14 +198,14 @@ def advance_cursor_state(audit_log: DataFrame, state_path: str, floor=config.AUD
                          n: int = config.AUDIT_PAGE_SIZE) -> DataFrame:
     """Delivers one page after the saved cursors and upserts the cursor table.
 
-    Returns the advanced state rows (``audit_cursor_advance``); tables without
-    a page keep their saved row, so rerunning with the new state never returns
+    Returns the advanced state rows (``audit_cursor_advance``) and saves all of
+    them, idle tables included, so rerunning with the new state never returns
     the same rows again.
     """
     spark = audit_log.sparkSession
     state = materialize(read_cursor_state(spark, state_path))
     advanced = materialize(audit_cursor_advance(audit_log, state, floor, n))
-    upsert_cursor_state(spark, state_path, advanced.filter(F.col("delivered") > 0))
+    upsert_cursor_state(spark, state_path, advanced)
     return advanced
 
 

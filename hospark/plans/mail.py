@@ -20,7 +20,7 @@ from hospark.functions import as_timestamp, month_start, safe_key, sender_label
 from hospark.session import materialize, run_dir
 from hospark.sinks import write_report, write_split
 from hospark.sources.mail import (
-    ingest_mail_archive, mail_attachments, parse_mail, read_sheets, write_attachments,
+    attachment_parts, ingest_mail_archive, mail_attachments, parse_mail, read_sheets, write_attachments,
 )
 from hospark.sources.tables import read_table
 
@@ -179,7 +179,7 @@ def _task_inputs(mail_archive: DataFrame, phrase, since, marker):
     since = dt.date.fromisoformat(since) if isinstance(since, str) else since
     parsed = parse_mail(mail_archive, with_parts=True, parts_if=TaskMailTest(phrase, since))
     messages = materialize(task_messages(parsed, phrase, since))
-    attachments = mail_attachments(messages)
+    attachments = attachment_parts(messages)
     accepted = materialize(accepted_sheet_rows(read_sheets(attachments), marker))
     return messages, attachments, accepted
 
@@ -245,7 +245,7 @@ def task_mail_workbook(mail_archive: DataFrame, path: str, phrase: str = config.
     """
     messages, attachments, accepted = _task_inputs(mail_archive, phrase, since, marker)
     tasks = materialize(task_mail_from(messages, attachments, accepted))
-    write_attachments(attachments, f"{path}/attachments", overwrite=overwrite)
+    write_attachments(mail_attachments(messages), f"{path}/attachments", overwrite=overwrite)
     rows = task_rows_by_sender_from(tasks, accepted).withColumn("sender_key", safe_key(F.coalesce(
         "sender", F.lit("unknown"))))
     write_split(rows, ["sender_key"], f"{path}/rows_by_sender", overwrite=overwrite,
@@ -272,7 +272,7 @@ def run_extract_mail_attachments(spark, source_dir):
 
 
 def run_read_task_sheets(spark, source_dir):
-    return read_sheets(mail_attachments(parse_mail(_archive(spark, source_dir), with_parts=True)))
+    return read_sheets(attachment_parts(parse_mail(_archive(spark, source_dir), with_parts=True)))
 
 
 def run_mail_parse_quality(spark, source_dir):

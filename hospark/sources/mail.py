@@ -20,12 +20,15 @@ import base64
 import binascii
 import datetime as dt
 import email
+import email.message
 import email.policy
 import email.utils
 import io
+import itertools
 import quopri
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -36,8 +39,8 @@ from pyspark.sql import types as T
 # Charsets tried, in order, when a declared charset is missing, unknown or wrong.
 FALLBACK_CHARSETS = ("utf-8", "iso-8859-9", "latin-1")
 
-# Largest uncompressed worksheet read from one workbook (guards against zip bombs).
-MAX_SHEET_BYTES = 64 * 1024 * 1024
+# Worksheet rows per Arrow batch.
+SHEET_BATCH_ROWS = 5000
 
 PART_TYPE = T.StructType([
     T.StructField("part_no", T.IntegerType()),
@@ -186,8 +189,12 @@ def _parse_date(value: str | None):
         wall = dt.datetime(*parts[:6])
     except (TypeError, ValueError, OverflowError):
         return None, None
-    offset = parts[9]
-    return wall, (None if offset is None else int(offset // 60))
+    try:
+        # A written -0000 is a zone (UTC), though the parser returns no tzinfo for it.
+        zoned = email.utils.parsedate_to_datetime(value).tzinfo is not None or "-0000" in value
+    except (TypeError, ValueError, IndexError, OverflowError):
+        zoned = False
+    return wall, (int(parts[9] // 60) if zoned and parts[9] is not None else None)
 
 
 def _parse_from(raw: str | None) -> tuple[str | None, str | None]:
@@ -218,6 +225,26 @@ def _fix_text(value: str | None) -> str | None:
     return decode_header_text(raw)
 
 
+def _filename(part) -> str | None:
+    """The decoded file name of a message part, also if the header holds raw 8-bit text."""
+    raw = [(name, value) for name, value in part.raw_items()
+           if name.lower() in ("content-disposition", "content-type")]
+    if all(str(value).isascii() for _, value in raw):
+        return _fix_text(part.get_filename())
+    plain = email.message.Message()
+    for name, value in raw:
+        plain[name] = str(value).encode("utf-8", "surrogateescape").decode("latin-1")
+    name = plain.get_filename()
+    return None if name is None else decode_header_text(name)
+
+
+def _content(part) -> bytes:
+    """The decoded bytes of a part; of an attached message, the message itself."""
+    if part.get_content_type() == "message/rfc822" and part.is_multipart():
+        return part.get_payload(0).as_bytes(policy=part.policy.clone(mangle_from_=False))
+    return part.get_payload(decode=True) or b""
+
+
 # ---------------------------------------------------------------- one message
 
 def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, headers_only: bool = False,
@@ -253,14 +280,14 @@ def parse_message(path: str, raw: bytes, file_mtime, with_parts: bool = True, he
         bodies, parts = [], []
         for no, part in enumerate(msg.walk()):
             ctype = part.get_content_type()
-            filename = _fix_text(part.get_filename())
+            filename = _filename(part)
             disposition = part.get("Content-Disposition")
-            if ctype == "text/plain" and not filename and not part.is_multipart():
+            if ctype == "text/plain" and not part.is_multipart():
                 data = part.get_payload(decode=True) or b""
                 bodies.append(decode_bytes(data, part.get_content_charset()))
             if (with_parts and disposition is not None and filename
                     and not ctype.startswith("multipart/") and not ctype.startswith("text/")):
-                data = part.get_payload(decode=True) or b""
+                data = _content(part)
                 parts.append({"part_no": no, "filename": filename, "content_type": ctype,
                               "size": len(data), "payload": data})
         row["body_text"] = "\n".join(bodies)
@@ -303,6 +330,13 @@ def ingest_mail_archive(mail_archive: DataFrame) -> DataFrame:
 _UNSAFE = r"[/\\\x00-\x1f\x7f]|\.\."
 
 
+def attachment_parts(parsed: DataFrame) -> DataFrame:
+    """One row per attachment part of parsed messages, without a name to store it under."""
+    return parsed.filter(F.col("error").isNull()).select(
+        "path", "sender_address", "sent_local", F.explode("parts").alias("p")).select(
+        "path", "sender_address", "sent_local", "p.*")
+
+
 def mail_attachments(parsed: DataFrame) -> DataFrame:
     """One row per attachment part of parsed messages, with a unique path-safe ``saved_name``.
 
@@ -312,9 +346,7 @@ def mail_attachments(parsed: DataFrame) -> DataFrame:
     out on a narrow frame without the payloads and joined back, so attachment
     bytes cross the network at most once.
     """
-    parts = parsed.filter(F.col("error").isNull()).select(
-        "path", "sender_address", "sent_local", F.explode("parts").alias("p")).select(
-        "path", "sender_address", "sent_local", "p.*")
+    parts = attachment_parts(parsed)
     return parts.drop("sender_address", "sent_local").join(saved_names(parts), ["path", "part_no"])
 
 
@@ -364,20 +396,13 @@ def _column_of(ref: str | None, fallback: int) -> int:
     return n - 1 if n else fallback
 
 
-def _read_member(z: zipfile.ZipFile, name: str) -> bytes:
-    info = z.getinfo(name)
-    if info.file_size > MAX_SHEET_BYTES:
-        raise ValueError(f"{name} is larger than {MAX_SHEET_BYTES} bytes")
-    return z.read(name)
-
-
 def _first_sheet_name(z: zipfile.ZipFile) -> str:
     names = set(z.namelist())
     try:
-        wb = ElementTree.fromstring(_read_member(z, "xl/workbook.xml"))
+        wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
         sheet = wb.find("m:sheets/m:sheet", _NS)
         rid = sheet.get(f"{{{_NS['r']}}}id")
-        rels = ElementTree.fromstring(_read_member(z, "xl/_rels/workbook.xml.rels"))
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         for rel in rels.findall("p:Relationship", _NS):
             if rel.get("Id") == rid:
                 target = rel.get("Target").lstrip("/")
@@ -392,55 +417,71 @@ def _first_sheet_name(z: zipfile.ZipFile) -> str:
     return sheets[0]
 
 
-def sheet_rows(payload: bytes) -> list[dict[str, str]]:
+def _elements(z: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``tag`` of a workbook member, read one at a time however large it is."""
+    name, open_elements = f"{{{_NS['m']}}}{tag}", []
+    with z.open(member) as stream:
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+                continue
+            open_elements.pop()
+            if element.tag == name:
+                yield element
+                if open_elements:
+                    open_elements[-1].clear()
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    if cell.get("t") == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+    value = cell.find("m:v", _NS)
+    text = value.text if value is not None else None
+    if cell.get("t") == "s" and text is not None:
+        try:
+            return shared[int(text)]
+        except (ValueError, IndexError):
+            return None
+    return text
+
+
+def sheet_rows(payload: bytes) -> Iterator[dict[str, str]]:
     """Rows after the header of the first worksheet, as header-to-text maps.
 
-    Empty cells and columns without a header are left out; values are kept as
-    stored (shared strings, inline strings, numbers as written).
+    The header is row 1; if the sheet has no row 1, every row is returned,
+    without cells. Empty cells and columns without a header are left out;
+    values are kept as stored (shared strings, inline strings, numbers as written).
     """
     with zipfile.ZipFile(io.BytesIO(payload)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ElementTree.fromstring(_read_member(z, "xl/sharedStrings.xml"))
-            for si in sst.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = ElementTree.fromstring(_read_member(z, _first_sheet_name(z)))
-    rows = []
-    for r in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells = {}
-        for i, c in enumerate(r.findall("m:c", _NS)):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                text = v.text if v is not None else None
-                if kind == "s" and text is not None:
-                    try:
-                        text = shared[int(text)]
-                    except (ValueError, IndexError):
-                        text = None
-            if text is not None and text != "":
-                cells[_column_of(c.get("r"), i)] = text
-        rows.append((int(r.get("r")) if (r.get("r") or "").isdigit() else None, cells))
-    if not rows:
-        return []
-    header_cells = rows[0][1] if rows[0][0] in (None, 1) else {}
-    return [{header_cells[k]: v for k, v in cells.items() if k in header_cells} for _, cells in rows[1:]]
+            shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
+                      for si in _elements(z, "xl/sharedStrings.xml", "si")]
+        header: dict[int, str] | None = None
+        for row in _elements(z, _first_sheet_name(z), "row"):
+            texts = ((_column_of(c.get("r"), i), _cell_text(c, shared)) for i, c in enumerate(row.findall("m:c", _NS)))
+            cells = {column: text for column, text in texts if text}
+            if header is None:
+                is_header = not (row.get("r") or "").isdigit() or int(row.get("r")) == 1
+                header = cells if is_header else {}
+                if is_header:
+                    continue
+            yield {header[column]: text for column, text in cells.items() if column in header}
 
 
 def _sheet_batches(batches):
     for batch in batches:
         cols = batch.to_pydict()
-        out = []
         for path, part_no, payload in zip(cols["path"], cols["part_no"], cols["payload"]):
             try:
-                rows = sheet_rows(payload or b"")
-            except Exception:  # unreadable workbooks give no rows
+                for _ in sheet_rows(payload or b""):  # a workbook that breaks off gives no rows at all
+                    pass
+            except Exception:
                 continue
-            for i, cells in enumerate(rows):
-                out.append({"path": path, "part_no": part_no, "row_no": i, "cells": list(cells.items())})
-        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SHEET)
+            rows = ({"path": path, "part_no": part_no, "row_no": i, "cells": list(cells.items())}
+                    for i, cells in enumerate(sheet_rows(payload)))
+            while part := list(itertools.islice(rows, SHEET_BATCH_ROWS)):
+                yield pa.RecordBatch.from_pylist(part, schema=_ARROW_SHEET)
 
 
 def read_sheets(attachments: DataFrame) -> DataFrame:

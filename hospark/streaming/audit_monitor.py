@@ -20,11 +20,13 @@ from hospark.functions import as_timestamp
 from hospark.session import run_dir
 from hospark.sinks import append_outbox
 from hospark.sources.tables import stream_table
-from hospark.streaming.common import trigger_options, write_batch
+from hospark.streaming.common import read_batches, trigger_options, write_batch
 
 log = logging.getLogger(__name__)
 
 DELIVERED_COLUMNS = ["source_table", "log_ts", "row_id", "landed_ts", "payload"]
+DELIVERED_SCHEMA = ("source_table string, log_ts timestamp_ntz, row_id bigint, landed_ts timestamp_ntz, "
+                    "payload string")
 
 
 def start_audit_monitor(spark: SparkSession, source_dir: str, sink_path: str, outbox_path: str,
@@ -62,7 +64,8 @@ def batch_messages(batch: DataFrame, batch_id: int, sink_path: str) -> DataFrame
 
 
 def delivered_rows(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).select(*DELIVERED_COLUMNS)
+    """The rows delivered so far."""
+    return read_batches(spark, sink_path, DELIVERED_SCHEMA)
 
 
 def run_audit_change_monitor(spark: SparkSession, source_dir: str) -> DataFrame:

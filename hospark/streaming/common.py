@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +20,11 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     the same batch, so a replay after a failure leaves one copy."""
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``write_batch`` has written so far; no rows if no batch had any."""
+    try:
+        return spark.read.schema(schema).parquet(path).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

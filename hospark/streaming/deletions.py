@@ -15,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hospark.plans.deletions import priced_deletions
 from hospark.session import run_dir
 from hospark.sources.tables import read_table, stream_table
-from hospark.streaming.common import trigger_options, write_batch
+from hospark.streaming.common import read_batches, trigger_options, write_batch
+
+PARTIALS_SCHEMA = "day date, user_name string, deletions bigint, amount decimal(28,2)"
 
 
 def start_daily_deletions(spark: SparkSession, source_dir: str, partials_path: str, checkpoint_path: str,
@@ -35,7 +37,7 @@ def start_daily_deletions(spark: SparkSession, source_dir: str, partials_path: s
 
 def daily_deletions(spark: SparkSession, partials_path: str) -> DataFrame:
     """The current result: partial counts and amounts summed per day and user."""
-    return (spark.read.parquet(partials_path).groupBy("day", "user_name")
+    return (read_batches(spark, partials_path, PARTIALS_SCHEMA).groupBy("day", "user_name")
             .agg(F.sum("deletions").cast("long").alias("deletions"),
                  F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
 

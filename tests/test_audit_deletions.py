@@ -177,3 +177,44 @@ def test_raw_log_monitors_run_one_stream_per_source(spark, tmp_path):
     out = {r.source_table: r for r in spark.read.parquet(f"{base}/out").collect()}
     assert set(out) == {"t.a", "t.b"} and '"V":null' in out["t.b"].payload
     assert spark.read.parquet(f"{base}/box").count() == 2
+
+
+def _changes(spark, rows):
+    """A made-up change log: (source table, change time, row id)."""
+    return spark.createDataFrame([(t, dt.datetime.fromisoformat(ts), n, "{}") for t, ts, n in rows],
+                                 "source_table string, log_ts timestamp_ntz, row_id long, payload string")
+
+
+def test_sweep_saves_idle_tables_and_skips_a_corrupt_one(spark, tmp_path):
+    (tmp_path / "bad.parquet").write_bytes(b"not a parquet file")
+    schema = "source_table string, log_ts timestamp_ntz, row_id long, payload string"
+    sources = {
+        "busy": lambda: _changes(spark, [("busy", "2030-01-01", 1)]),
+        "bad": lambda: spark.read.schema(schema).parquet(str(tmp_path / "bad.parquet")),
+        "idle": lambda: _changes(spark, [("idle", "1999-01-01", 2)]),
+    }
+    state, outbox = str(tmp_path / "state"), str(tmp_path / "outbox")
+    got = A.audit_poll_sweep(sources, state, outbox, spark=spark).collect()
+    assert [r.source_table for r in got] == ["busy"]
+    assert {r.source_table for r in A.read_cursor_state(spark, state).collect()} == {"busy", "idle"}
+
+
+def test_a_sweep_repeated_after_a_crash_replaces_its_messages(spark, tmp_path, monkeypatch):
+    changes = _changes(spark, [("t", "2030-01-01", 1)])
+    state, outbox = str(tmp_path / "state"), str(tmp_path / "outbox")
+
+    def crash(*_):
+        raise OSError("made-up crash before the state is saved")
+
+    with monkeypatch.context() as m:
+        m.setattr(A, "upsert_cursor_state", crash)
+        with pytest.raises(OSError):
+            A.audit_poll_sweep(changes, state, outbox)
+    A.audit_poll_sweep(changes, state, outbox)
+    assert spark.read.parquet(outbox).count() == 1
+    assert A.audit_poll_sweep(changes, state, outbox).count() == 0
+
+
+def test_streams_without_rows_return_none(spark, tmp_path):
+    assert M.delivered_rows(spark, str(tmp_path / "absent")).columns == M.DELIVERED_COLUMNS
+    assert XS.daily_deletions(spark, str(tmp_path / "absent")).count() == 0

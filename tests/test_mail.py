@@ -1,4 +1,6 @@
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 from hypothesis import given, settings
@@ -53,9 +55,9 @@ def test_attachments_follow_the_part_rules(parsed, archive):
 
 def test_sheets_round_trip(spark):
     rows = [["H1", "H2", None], ["x", None, "no header"], [None, "y", None]]
-    assert M.sheet_rows(xlsx(rows)) == [{"H1": "x"}, {"H2": "y"}]
-    assert M.sheet_rows(xlsx(rows, shared=False)) == [{"H1": "x"}, {"H2": "y"}]
-    assert M.sheet_rows(xlsx([["only", "header"]])) == []
+    assert list(M.sheet_rows(xlsx(rows))) == [{"H1": "x"}, {"H2": "y"}]
+    assert list(M.sheet_rows(xlsx(rows, shared=False))) == [{"H1": "x"}, {"H2": "y"}]
+    assert list(M.sheet_rows(xlsx([["only", "header"]]))) == []
 
 
 def test_task_mail_counts_accepted_sheets(archive):
@@ -175,3 +177,55 @@ def test_parse_quality_matches_brute_force(spark, sf001):
     assert sum(r.undated for r in got.values()) == sum(1 for r in rows if r.error is None and r.sent_local is None)
     assert sum(r.no_subject for r in got.values()) == sum(1 for r in rows if r.error is None and r.subject is None)
     assert sum(r.unparsable for r in got.values()) == sum(1 for r in rows if r.error is not None)
+
+
+def _mail(*parts: bytes, date: bytes = b"Mon, 6 Jan 2025 10:00:00 +0400") -> bytes:
+    """A made-up multipart message."""
+    return (b"From: a@example.com\r\nDate: " + date + b"\r\nSubject: x\r\nMIME-Version: 1.0\r\n"
+            b"Content-Type: multipart/mixed; boundary=B\r\n\r\n"
+            + b"".join(b"--B\r\n" + p + b"\r\n" for p in parts) + b"--B--\r\n")
+
+
+def test_offset_is_null_only_without_a_zone():
+    offset = lambda date: M.parse_message("p", _mail(date=date), None)["utc_offset_min"]
+    assert offset(b"Mon, 6 Jan 2025 10:00:00") is None
+    assert offset(b"Mon, 6 Jan 2025 10:00:00 -0000") == 0
+    assert offset(b"Mon, 6 Jan 2025 10:00:00 +0430") == 270
+
+
+def test_named_text_parts_belong_to_the_body():
+    row = M.parse_message("p", _mail(b'Content-Type: text/plain; name="notes.txt"\r\n\r\nicra'), None)
+    assert "icra" in row["body_text"]
+
+
+def test_attached_messages_and_raw_names_are_kept():
+    inner = b"Subject: inner\r\n\r\nFrom the inside"
+    parts = M.parse_message("p", _mail(
+        b'Content-Type: message/rfc822\r\nContent-Disposition: attachment; filename="m.eml"\r\n\r\n' + inner,
+        'Content-Type: image/png\r\nContent-Disposition: attachment; filename="şəkil.png"\r\n\r\nabc'.encode()),
+        None)["parts"]
+    assert b"Subject: inner" in parts[0]["payload"] and b"\nFrom the inside" in parts[0]["payload"]
+    assert parts[0]["size"] == len(parts[0]["payload"])
+    assert parts[1]["filename"] == "şəkil.png"
+
+
+def _workbook(rows_xml) -> bytes:
+    """A made-up workbook whose sheet is written piece by piece."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z, z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as f:
+        f.write(b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
+        for row in rows_xml:
+            f.write(row)
+        f.write(b"</sheetData></worksheet>")
+    return out.getvalue()
+
+
+def test_every_row_of_a_large_sheet_is_read():
+    cell = b'<c t="inlineStr"><is><t>' + b"x" * 2000 + b"</t></is></c>"
+    book = _workbook(b'<row r="%d">' % n + cell + b"</row>" for n in range(1, 35_002))
+    assert sum(1 for _ in M.sheet_rows(book)) == 35_000  # about 70 MB of XML
+
+
+def test_no_row_is_lost_when_the_first_is_absent():
+    book = _workbook(b'<row r="%d"><c><v>1</v></c></row>' % n for n in (2, 3))
+    assert list(M.sheet_rows(book)) == [{}, {}]

@@ -66,6 +66,6 @@ def test_ledger_workbook_keys_are_path_safe(spark, sf001, tmp_path):
     out = S.supplier_ledger_workbook(read_table(spark, sf001, "stock_receipts"), path).toPandas()
     assert out.output_key.str.len().max() <= 31
     assert not out.output_key.str.contains("/").any()
-    assert not out.output_key.str.contains(r"\.\.", regex=True).any() or True
+    assert not out.output_key.str.contains(r"\.\.", regex=True).any()
     for d in os.listdir(path):
         assert os.path.realpath(os.path.join(path, d)).startswith(os.path.realpath(path))
