@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,14 +42,14 @@ def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
-def hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the 32 bytes, and two of the 100 bytes, that start at each position."""
+def hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 32 bytes, and of the 100 bytes, that start at each position."""
     h = BYTES[raw]
     for width in (1, 2, 4, 8, 16):
         h = _join(h[:-width], h[width:])
     longer = _join(h[:-32], h[32:])
     rest = LENGTH - 64
-    return h, _join(longer[:-rest], longer[rest:]), _join(longer[rest:], longer[:-rest])
+    return h, _join(longer[:-rest], longer[rest:])
 
 
 def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -58,7 +59,7 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     raw = np.frombuffer(b"".join(texts), np.uint8)
     if sizes.max(initial=0) < LENGTH:
         return tuple(np.empty(0, "i8") for _ in range(5))
-    short, passage, _ = hashes(raw)
+    short, passage = hashes(raw)
     low = np.uint64(0xFFFFFFFF)
     least = (short & ~low) | np.arange(len(short), dtype="u8")
     width = 1
@@ -81,16 +82,19 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, start - (ends - sizes)[text], count, short[at[start]].view("i8"), content.view("i8")
 
 
-def covered(marks: list[tuple[int, int]], size: int) -> np.ndarray:
-    """Which of ``size`` bytes lie in marked passages (start, number of passages)."""
+def covered(starts: np.ndarray, passages: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` bytes lie in runs of passages."""
     edge = np.zeros(size + 1, "i4")
-    if marks:
-        start, count = np.array(marks).T
-        np.add.at(edge, start, 1)
-        np.add.at(edge, start + count + LENGTH - 1, -1)
+    np.add.at(edge, starts, 1)
+    np.add.at(edge, starts + passages + LENGTH - 1, -1)
     return edge.cumsum()[:size] > 0
 
 
+def _spread(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count, one after another."""
+    return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+
+
 def _batch(names: list[str], columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
@@ -118,47 +122,60 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(new)[new.cumsum() - 1]
         repeat = (doc != doc[first]) | (start != start[first])
         rows = repeat | open_name[group]
-        yield _batch(["doc_id", "start", "passages", "repeat"], [doc[rows], start[rows], count[rows], repeat[rows]])
+        yield _batch(["name", "doc_id", "start", "passages", "repeat"],
+                     [name[rows], doc[rows], start[rows], count[rows], repeat[rows]])
+
+
+def _marks(part: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray | pa.Array]]:
+    """The row of ``part`` that each of its ``marks`` belongs to, and the marks' fields."""
+    marks = part.column("marks")
+    row = np.repeat(np.arange(len(part)), pc.fill_null(pc.list_value_length(marks), 0).to_numpy(zero_copy_only=False))
+    return row, marks.flatten().flatten()
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of undecided runs with their hashes, and the decided runs as they are."""
-    names = ["a", "b", "doc_id", "start", "passages", "repeat"]
+    """Adds the hashes of their passages to undecided runs; decided ones have none."""
     for part in byte_slices(batches, "body", SLICE_BYTES):
-        rows = []
-        for doc, text, marks in zip(part.column("doc_id").to_pylist(), part.column("body").to_pylist(),
-                                    part.column("marks").to_pylist()):
-            sure = [(m["start"], m["passages"]) for m in marks if m["repeat"]]
-            done = np.zeros(len(text) + 1, bool)
-            for start, count in sure:
-                done[start:start + count] = True
-            cuts = np.flatnonzero(np.diff(done, prepend=False))
-            for start, end in cuts.reshape(-1, 2):
-                # Any spread-out key will do for what is decided.
-                rows.append(([doc], [start], [doc], [start], [end - start], [True]))
-            raw = np.frombuffer(text, np.uint8)
-            for m in marks:
-                if not m["repeat"]:
-                    start, count = m["start"], m["passages"]
-                    _, a, b = hashes(raw[start:start + count + LENGTH - 1])
-                    rows.append((a.view("i8"), b.view("i8"), np.full(count, doc), np.arange(start, start + count),
-                                 np.ones(count, "i8"), np.zeros(count, bool)))
-        if rows:
-            columns = [np.concatenate(c) for c in zip(*rows)]
-            yield _batch(names, [*[c.astype("i8") for c in columns[:3]], *[c.astype("i4") for c in columns[3:5]],
-                                 columns[5]])
+        row, fields = _marks(part)
+        if not len(row):
+            continue
+        name, start, count, repeat = (f.to_numpy(zero_copy_only=False) for f in fields)
+        texts = part.column("body").to_pylist()
+        open_ = np.flatnonzero(~repeat)
+        pieces = [texts[r][a:a + n + LENGTH - 1] for r, a, n in
+                  zip(row[open_].tolist(), start[open_].tolist(), count[open_].tolist())]
+        found = np.empty(0, "i8")
+        if pieces:
+            sizes = count[open_].astype("i8")
+            first = np.concatenate(([0], (sizes + LENGTH - 1).cumsum()[:-1]))
+            found = hashes(np.frombuffer(b"".join(pieces), np.uint8))[1][np.repeat(first, sizes) + _spread(sizes)]
+        ends = np.where(repeat, 0, count).cumsum().astype("i4")
+        yield _batch(["name", "doc_id", "start", "passages", "repeat", "hashes"],
+                     [name, part.column("doc_id").to_numpy(zero_copy_only=False)[row].astype("i8"), start, count, repeat,
+                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype("i4")),
+                                               pa.array(found.view("i8")))])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in byte_slices(batches, "body", SLICE_BYTES):
-        rows = []
-        for text, marks in zip(part.column("body").to_pylist(), part.column("marks").to_pylist()):
-            gone = covered([(m["start"], m["passages"]) for m in marks or ()], len(text))
+        row, (start, count, at) = _marks(part)
+        start, count = start.to_numpy(zero_copy_only=False), count.to_numpy(zero_copy_only=False)
+        each = pc.list_value_length(at).to_numpy(zero_copy_only=False).astype("i8")
+        whole = each == 0  # the whole run is a repeat, else the passages listed
+        starts = np.concatenate((start[whole], np.repeat(start, each) + at.flatten().to_numpy(zero_copy_only=False)))
+        counts = np.concatenate((count[whole], np.ones(each.sum(), "i4")))
+        rows = np.concatenate((row[whole], np.repeat(row, each)))
+        order = rows.argsort(kind="stable")
+        cuts = np.searchsorted(rows[order], np.arange(len(part) + 1))
+        out = []
+        for n, text in enumerate(part.column("body").to_pylist()):
+            own = order[cuts[n]:cuts[n + 1]]
+            gone = covered(starts[own], counts[own], len(text))
             spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
-            rows.append((len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
+            out.append((len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
         yield _batch(["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
-                     [part.column("doc_id"), *map(list, zip(*rows))])
+                     [part.column("doc_id"), *map(list, zip(*out))])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -181,14 +198,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sampled = texts.where("doc_id is not null").mapInArrow(
         _sample, "name long, content long, doc_id long, start int, passages int")
     found = (sampled.repartitionByRange("name", "content", "doc_id").sortWithinPartitions(*order)
-             .mapInArrow(_neighbours, "doc_id long, start int, passages int, repeat boolean"))
-    marked = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "repeat")).alias("marks"))
-    passages = texts.join(marked, "doc_id").mapInArrow(
-        _passages, "a long, b long, doc_id long, start int, passages int, repeat boolean")
-    earliest = Window.partitionBy("a", "b").orderBy("doc_id", "start")
+             .mapInArrow(_neighbours, "name long, doc_id long, start int, passages int, repeat boolean"))
+    marked = found.groupBy("doc_id").agg(
+        F.collect_list(F.struct("name", "start", "passages", "repeat")).alias("marks"))
+    # Both joins are left joins of the same columns, so that Spark shuffles the texts once.
+    # Equal passages share a name, so runs travel whole and are taken apart after the shuffle.
+    passages = (texts.join(marked, "doc_id", "left")
+                .mapInArrow(_passages, "name long, doc_id long, start int, passages int, repeat boolean, "
+                                       "hashes array<long>")
+                .repartition("name")
+                .select("name", "doc_id", "start", "passages", "repeat", F.posexplode_outer("hashes").alias("at", "hash")))
+    earliest = Window.partitionBy("name", "hash").orderBy("doc_id", F.col("start") + F.col("at"))
     repeated = (passages.withColumn("nth", F.when(~F.col("repeat"), F.rank().over(earliest)))
                 .where("repeat or nth > 1")
-                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("marks")))
+                .groupBy("name", "doc_id", "start", "passages").agg(F.collect_list(F.col("at").cast("byte")).alias("at"))
+                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages", "at")).alias("marks")))
     return texts.join(repeated, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
