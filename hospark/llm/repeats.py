@@ -140,20 +140,30 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(row):
             continue
         name, start, count, repeat = (f.to_numpy(zero_copy_only=False) for f in fields)
-        texts = part.column("body").to_pylist()
+        texts, ids = part.column("body").to_pylist(), part.column("doc_id").to_numpy(zero_copy_only=False)
+        # Decided runs that follow each other become one. Any key that spreads them will do.
+        done = np.flatnonzero(repeat)
+        done = done[np.lexsort((start[done], row[done]))]
+        at, end = start[done], start[done] + count[done]
+        first = np.flatnonzero(np.concatenate(([True], (row[done][1:] != row[done][:-1]) | (at[1:] != end[:-1])))[:len(done)])
+        last = np.append(first[1:], len(done))[:len(first)] - 1
+        done, passages = done[first], end[last] - at[first]
+
         open_ = np.flatnonzero(~repeat)
-        pieces = [texts[r][a:a + n + LENGTH - 1] for r, a, n in
-                  zip(row[open_].tolist(), start[open_].tolist(), count[open_].tolist())]
+        sizes = count[open_].astype("i8")
         found = np.empty(0, "i8")
-        if pieces:
-            sizes = count[open_].astype("i8")
-            first = np.concatenate(([0], (sizes + LENGTH - 1).cumsum()[:-1]))
-            found = hashes(np.frombuffer(b"".join(pieces), np.uint8))[1][np.repeat(first, sizes) + _spread(sizes)]
-        ends = np.where(repeat, 0, count).cumsum().astype("i4")
+        if len(open_):
+            pieces = [texts[r][a:a + n + LENGTH - 1] for r, a, n in
+                      zip(row[open_].tolist(), start[open_].tolist(), sizes.tolist())]
+            from_ = np.concatenate(([0], (sizes + LENGTH - 1).cumsum()[:-1]))
+            found = hashes(np.frombuffer(b"".join(pieces), np.uint8))[1][np.repeat(from_, sizes) + _spread(sizes)]
+        rows = np.concatenate((open_, done))
+        doc = ids[row[rows]].astype("i8")
+        ends = np.concatenate(([0], sizes, np.zeros(len(done), "i8"))).cumsum().astype("i4")
         yield _batch(["name", "doc_id", "start", "passages", "repeat", "hashes"],
-                     [name, part.column("doc_id").to_numpy(zero_copy_only=False)[row].astype("i8"), start, count, repeat,
-                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype("i4")),
-                                               pa.array(found.view("i8")))])
+                     [np.where(repeat[rows], doc, name[rows]), doc, start[rows],
+                      np.concatenate((count[open_], passages)).astype("i4"), repeat[rows],
+                      pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view("i8")))])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
