@@ -112,6 +112,22 @@ def audit_backlog(audit_log: DataFrame, cursors=None, floor=config.AUDIT_FLOOR)
                  F.max("log_ts").alias("newest_pending")))
 
 
+def audit_changes_by_user(audit_log: DataFrame, users: DataFrame) -> DataFrame:
+    """Logged changes per day, source table, user and kind of change, with the machines they came from.
+
+    Rows delivered twice count once. A payload that cannot be read, or lacks a
+    field, gives null there and still counts.
+    """
+    field = lambda name: F.get_json_object("payload", f"$.{name}")
+    user = F.when(field("LOG_USERID").rlike(r"^-?\d+$"), field("LOG_USERID").try_cast("bigint"))
+    changes = (audit_log.distinct()
+               .groupBy(F.to_date("log_ts").alias("day"), "source_table", user.alias("user_id"),
+                        field("LOG_TYPE").alias("change_type"))
+               .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct(field("LOG_MACHINE")).alias("machines")))
+    return (changes.join(users.select("user_id", "user_name"), "user_id", "left")
+            .select("day", "source_table", "user_id", "change_type", "user_name", "changes", "machines"))
+
+
 # ---------------------------------------------------------------- state and sweeps
 
 def _state_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
@@ -248,6 +264,10 @@ def read_logs(spark: SparkSession, paths: Mapping[str, str], time_column: str =
 # ---------------------------------------------------------------- whole-table runs
 # A first sweep: no saved cursors, so every table starts at the floor.
 
+def run_audit_changes_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit_changes_by_user(read_table(spark, source_dir, "audit_log"), read_table(spark, source_dir, "app_users"))
+
+
 def run_audit_new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_new_rows(read_table(spark, source_dir, "audit_log"))
 
@@ -342,3 +362,13 @@ def run_audit_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_audit_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_late_arrivals(read_table(spark, source_dir, "audit_log"))
+
+AUDIT_CHANGES_BY_USER_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM audit_log), fields AS (
+  SELECT CAST(log_ts AS DATE) AS day, source_table, TRY_CAST(payload ->> '$.LOG_USERID' AS BIGINT) AS user_id,
+         payload ->> '$.LOG_TYPE' AS change_type, payload ->> '$.LOG_MACHINE' AS machine
+  FROM rows)
+SELECT day, source_table, f.user_id, change_type, ANY_VALUE(user_name) AS user_name, COUNT(*) AS changes,
+       COUNT(DISTINCT machine) AS machines
+FROM fields f LEFT JOIN app_users u ON u.user_id = f.user_id GROUP BY 1, 2, 3, 4
+"""

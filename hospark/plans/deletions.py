@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospark.functions import in_closed_range
+from hospark.functions import as_timestamp, in_closed_range
 from hospark.session import materialize, shared_dir
 from hospark.sinks import append_outbox
 from hospark.sources.tables import read_table
@@ -46,6 +46,20 @@ def deleted_services_by_user(deleted: DataFrame, visits: DataFrame, users: DataF
                  F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
 
 
+def deleted_services_by_log_day(deleted: DataFrame, visits: DataFrame, users: DataFrame, catalog: DataFrame,
+                                as_of: dt.date) -> DataFrame:
+    """What was deleted on the day before ``as_of``, per user, by the time of deletion.
+
+    The day runs from 00:00 up to, not including, the next 00:00, so each
+    deletion is in one day's report. Otherwise like ``deleted_services_by_user``.
+    """
+    start = as_of - dt.timedelta(days=1)
+    day = deleted.where((F.col("log_ts") >= as_timestamp(start)) & (F.col("log_ts") < as_timestamp(as_of)))
+    rows = day.join(visits.select("visit_id"), "visit_id", "inner")
+    return (priced_deletions(rows, users, catalog).groupBy("user_name")
+            .agg(F.count(F.lit(1)).alias("deletions"), F.sum("price").cast("decimal(38,2)").alias("amount")))
+
+
 def _escape_html(c):
     out = F.coalesce(c, F.lit(""))
     for a, b in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
@@ -89,7 +103,7 @@ def deletion_alert_outbox(deleted: DataFrame, visits: DataFrame, users: DataFram
 
 
 # ---------------------------------------------------------------- whole-table runs
-# The report day is the day after the last logged deletion.
+# Reports are made as of the day of the last logged deletion, so they cover the day before it.
 
 def last_deletion_day(deleted: DataFrame) -> dt.date:
     return deleted.agg(F.max("log_ts")).first()[0].date()
@@ -101,6 +115,12 @@ def run_deleted_services_by_user(spark: SparkSession, source_dir: str) -> DataFr
     return deleted_services_by_user(deleted, visits, users, catalog, last_deletion_day(deleted))
 
 
+def run_deleted_services_by_log_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    deleted, visits, users, catalog = [read_table(spark, source_dir, n) for n in
+                                       ("deleted_services", "visits", "app_users", "service_catalog")]
+    return deleted_services_by_log_day(deleted, visits, users, catalog, last_deletion_day(deleted))
+
+
 def run_deletion_alert_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     deleted, visits, users, catalog = [read_table(spark, source_dir, n) for n in
                                        ("deleted_services", "visits", "app_users", "service_catalog")]
@@ -122,3 +142,11 @@ LEFT JOIN service_catalog c ON c.service_id = d.service_id
 WHERE d.service_ts >= CAST({_LAST_DAY} - 1 AS TIMESTAMP) AND d.service_ts <= CAST({_LAST_DAY} AS TIMESTAMP)
 GROUP BY u.user_name
 """
+
+DELETED_SERVICES_BY_LOG_DAY_SQL = f"""
+SELECT u.user_name, COUNT(*) AS deletions, CAST(SUM(COALESCE(c.list_price, 0)) AS DECIMAL(38,2)) AS amount
+FROM deleted_services d JOIN visits v ON v.visit_id = d.visit_id
+LEFT JOIN app_users u ON u.user_id = d.user_id LEFT JOIN service_catalog c ON c.service_id = d.service_id
+WHERE CAST(d.log_ts AS DATE) = {_LAST_DAY} - 1
+GROUP BY u.user_name
+"""
