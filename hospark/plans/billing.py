@@ -16,7 +16,7 @@ def _money(column) -> F.Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast(MONEY)
 
 
-def visit_bills(lines: DataFrame, issues: DataFrame, visits: DataFrame) -> DataFrame:
+def visit_bills(service_lines: DataFrame, stock_issues: DataFrame, visits: DataFrame) -> DataFrame:
     """One bill per registration with services or drug sales: both shares, drugs, and what is unpaid.
 
     Charges of both kinds are summed per registration in one aggregation, then
@@ -25,9 +25,9 @@ def visit_bills(lines: DataFrame, issues: DataFrame, visits: DataFrame) -> DataF
     """
     none = F.lit(0).cast("decimal(18,2)")
     open_ = ~F.col("payment_status").eqNullSafe(config.PAID_STATUS)
-    services = lines.select("visit_id", "patient_amount", "payer_amount", none.alias("drug_amount"),
+    services = service_lines.select("visit_id", "patient_amount", "payer_amount", none.alias("drug_amount"),
                             F.when(open_, F.col("patient_amount")).alias("unpaid"))
-    drugs = issues.where("form_type = 2").select(
+    drugs = stock_issues.where("form_type = 2").select(
         "visit_id", none.alias("patient_amount"), none.alias("payer_amount"), F.col("sale_amount").alias("drug_amount"),
         F.when(open_, F.col("sale_amount")).alias("unpaid"))
     amounts = ["patient_amount", "payer_amount", "drug_amount", "unpaid"]
@@ -37,7 +37,7 @@ def visit_bills(lines: DataFrame, issues: DataFrame, visits: DataFrame) -> DataF
             .select("visit_id", "patient_code", "registered_ts", "payer_id", *amounts))
 
 
-def referral_flows(lines: DataFrame, staff: DataFrame, start=None, end=None) -> DataFrame:
+def referral_flows(service_lines: DataFrame, staff: DataFrame, start=None, end=None) -> DataFrame:
     """Patients, registrations and money per month, referring and performing doctor.
 
     Counts lines from ``start`` up to, not including, ``end`` (all by default)
@@ -46,7 +46,7 @@ def referral_flows(lines: DataFrame, staff: DataFrame, start=None, end=None) ->
     name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
     people = lambda role: staff.select(F.col("staff_id").alias(f"{role}_id"), name.alias(f"{role}_name"))
     charged = F.coalesce("patient_amount", F.lit(0)) + F.coalesce("payer_amount", F.lit(0))
-    flows = (lines.where(in_period("service_ts", start, end)).where("referrer_id is not null and performer_id is not null")
+    flows = (service_lines.where(in_period("service_ts", start, end)).where("referrer_id is not null and performer_id is not null")
              .groupBy(month_start("service_ts").alias("month"), "referrer_id", "performer_id")
              .agg(F.count_distinct("patient_code").alias("patients"), F.count_distinct("visit_id").alias("visits"),
                   F.sum(charged).cast(MONEY).alias("amount")))
