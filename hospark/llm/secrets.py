@@ -15,8 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hospark.session import materialize
-
 MIN_LENGTH = 16
 DICTIONARY_WORDS = 5000
 TREES = 40
@@ -26,12 +24,12 @@ FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "he
             "secret_word", "harmless_word"]
 
 
-def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> DataFrame:
-    """One row with ``words``: the most frequent words of four letters or more in all texts."""
+def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
+    """The most frequent words of four letters or more in all texts, at most ``words``."""
     word = F.explode(F.split(F.lower(F.col("text")), r"[^\p{L}]+")).alias("word")
     top = (docs.select(word).where(F.length("word").between(4, 15)).groupBy("word").count()
            .orderBy(F.desc("count"), "word").limit(words))
-    return top.agg(F.collect_list("word").alias("words"))
+    return [r.word for r in top.collect()]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -56,15 +54,16 @@ def candidates(docs: DataFrame) -> DataFrame:
                     F.array_join(earlier, " ").alias("before")))
 
 
-def with_features(found: DataFrame, known: DataFrame) -> DataFrame:
+def with_features(found: DataFrame, known: list[str]) -> DataFrame:
     """Adds what the forest looks at to findings (word, before)."""
     value = F.regexp_extract("word", r"([A-Za-z0-9+/_\-.:@]+=*)[^A-Za-z0-9]*$", 1)
     size = F.greatest(F.length("value"), F.lit(1))
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
     parts = F.split(F.lower("value"), "[^a-z]+")
-    covered = F.aggregate(F.array_intersect(parts, "words"), F.lit(0), lambda n, w: n + F.length(w))
+    ordinary = F.split(F.lit(" ".join(known)), " ")
+    covered = F.aggregate(F.array_intersect(parts, ordinary), F.lit(0), lambda n, w: n + F.length(w))
     context = F.lower(F.concat_ws(" ", "before", F.expr("left(word, length(word) - length(value))")))
-    return (found.withColumn("value", value).crossJoin(F.broadcast(known))  # one row
+    return (found.withColumn("value", value)
             .withColumns({
                 "length": F.length("value").cast("double"),
                 "digits": share("[0-9]"),
@@ -78,10 +77,10 @@ def with_features(found: DataFrame, known: DataFrame) -> DataFrame:
                 "assigned": context.rlike("[=:][\"' ]*$").cast("double"),
                 "secret_word": context.rlike("pass|pwd|token|secret|key|auth|cred").cast("double"),
                 "harmless_word": context.rlike("commit|sha|md5|sum|uuid|hash|version|order|path|file").cast("double"),
-            }).drop("words"))
+            }))
 
 
-def train(findings: DataFrame, known: DataFrame) -> RandomForestClassificationModel:
+def train(findings: DataFrame, known: list[str]) -> RandomForestClassificationModel:
     """A forest trained on labelled findings (word, before, is_secret)."""
     rows = with_features(findings.where("is_secret is not null and word is not null"), known)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
@@ -100,7 +99,7 @@ def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) ->
     doc_id are scanned like others, other columns are ignored, and an empty
     table gives an empty result.
     """
-    known = materialize(dictionary(docs))
+    known = dictionary(docs)
     model = train(findings, known)
     found = with_features(candidates(docs), known)
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))

@@ -129,3 +129,14 @@ def test_secret_candidates(spark):
     text = 'the key is token = "0123456789abcdef0123" and more'
     got = secrets.candidates(docs(spark, [(1, text), (2, None), (3, ""), (4, "plain words only")])).collect()
     assert [(r.doc_id, r.position, r.before) for r in got] == [(1, 6, "token =")]
+
+
+def test_secrets_are_told_from_harmless_words(spark):
+    # All findings here are made up for the test.
+    digits = [f"{n * 7919:08x}{n * 104729:012x}" for n in range(1, 60)]
+    findings = spark.createDataFrame([(f'"{d}"', "token =", True) for d in digits]
+                                     + [(d, "in commit", False) for d in digits],
+                                     "word string, before string, is_secret boolean")
+    texts = [(1, f'set token = "{digits[3]}" now'), (2, f"see commit {digits[4]} there"), (3, None)]
+    got = {r.doc_id: r.is_secret for r in secrets.scan(docs(spark, texts), findings).collect()}
+    assert got == {1: True, 2: False}
