@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hospark.session import materialize
+
 
 def with_totals(detail: DataFrame, by: Sequence[str], measures: Sequence[str],
                 flag: str = "is_total") -> DataFrame:
@@ -85,28 +87,22 @@ def rank_top_k(groups: DataFrame, order: Sequence[Column], k: int, rank: str = "
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
-                name: str = "row_no") -> DataFrame:
-    """1-based row numbers within each partition."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-
-
 def fill_grid(values: DataFrame, series: Sequence[str], axis: str, keys: Sequence[str],
               value: str, fill=None) -> DataFrame:
     """Completes a small long-form result to the full axis x key grid per series.
 
     For every ``series`` group, each ``axis`` value present in that series is
     combined with each ``keys`` value present in that series; missing cells
-    get ``fill`` (None keeps the gap visible as null). ``values`` is read once:
-    the series' axis values reach every row through a window over the series,
-    each key's cells become a map, and the grid is an explode of the axis list.
+    get ``fill`` (None keeps the gap visible as null). Each key's cells become a
+    map, materialised once; the series' axis values are aggregated from the maps
+    and joined back, and the grid is an explode of that list. Series values are not null.
     """
     series, keys = list(series), list(keys)
-    axes = F.array_sort(F.collect_set(axis).over(Window.partitionBy(*series)))
-    per_key = values.withColumn("_axes", axes).groupBy(*series, *keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(axis), F.col(value)))).alias("_cells"),
-        F.first("_axes").alias("_axes"))
-    grid = (per_key
+    per_key = materialize(values.groupBy(*series, *keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(axis), F.col(value)))).alias("_cells")))
+    axes = (per_key.select(*series, F.explode(F.map_keys("_cells")).alias("_axis")).groupBy(*series)
+            .agg(F.array_sort(F.collect_set("_axis")).alias("_axes")))
+    grid = (per_key.join(axes, series)
             .select(*series, *keys, "_cells", F.explode("_axes").alias(axis))
             .withColumn(value, F.try_element_at("_cells", F.col(axis))))
     if fill is not None:
@@ -138,18 +134,13 @@ def trend_layout(trend: DataFrame, entity: str, month: str = "month", flag: str
     months) is materialised before its months are read, so the facts behind it
     are not computed twice; pass ``materialized=True`` when it already is.
     """
-    from hospark.session import materialize
-
     trend = trend.withColumn("_m", F.date_format(month, "yyyy-MM"))
     if not materialized:
         trend = materialize(trend)
     months = sorted(r[0] for r in trend.select("_m").distinct().collect())
-    index = [entity, flag, "total"]
-    values = pivot_wide(trend, index, "_m", "value", values=months, fill=None)
-    deltas = pivot_wide(trend.withColumn("_m", F.concat(F.lit("delta "), "_m")), index, "_m", "delta",
-                        values=[f"delta {m}" for m in months[1:]], fill=None)
-    wide = values.join(deltas, [values[c].eqNullSafe(deltas[c]) for c in index], "left").select(
-        values["*"], *[deltas[f"`delta {m}`"] for m in months[1:]])
+    wide = (trend.groupBy(entity, flag, "total").pivot("_m", months)
+            .agg(F.sum("value").alias("value"), F.sum("delta").alias("delta"))
+            .withColumnsRenamed({f"{m}_value": m for m in months} | {f"{m}_delta": f"delta {m}" for m in months}))
     ordered = [entity, flag]
     for i, m in enumerate(months):
         ordered.append(f"`{m}`")

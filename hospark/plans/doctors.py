@@ -330,8 +330,8 @@ def top_doctor_trend(service_lines: DataFrame, staff: DataFrame, category: str,
     """
     role, lab, marker = CATEGORIES[category]
     board = leaderboard(service_lines, staff, category, specialty_id, start, end)
-    winners = staff.join(board.select("staff_code"), "staff_code", "left_semi").select(
-        "staff_id", "staff_code", full_name().alias("doctor_name"))
+    winners = materialize(staff.join(board.select("staff_code"), "staff_code", "left_semi").select(
+        "staff_id", "staff_code", full_name().alias("doctor_name")))
     cond = in_closed_range("service_ts", start, end)
     if lab:
         cond = cond & is_lab_group("service_group")
@@ -386,50 +386,53 @@ def number_doctors(activity: DataFrame) -> DataFrame:
     """Adds ``row_no``: doctors numbered per setting by code, specialty and name
     (nulls last); rows without a code get no number.
 
-    A dense rank over the aggregated activity rows numbers each doctor once,
-    without joining the result back to itself.
+    Only the distinct doctors, at most as many as staff rows, are numbered; their numbers
+    are joined to the activity rows, which are read twice and should be materialised.
     """
-    order = [F.asc_nulls_last(c) for c in ("staff_code", "specialty_name", "doctor_name")]
-    rank = F.dense_rank().over(Window.partitionBy("setting", F.col("staff_code").isNull()).orderBy(*order))
-    return activity.withColumn("row_no", F.when(F.col("staff_code").isNotNull(), rank).cast("int"))
+    doctor = ["staff_code", "specialty_name", "doctor_name"]
+    order = Window.partitionBy("setting").orderBy(*[F.asc_nulls_last(c) for c in doctor])
+    numbers = (activity.where("staff_code is not null").select("setting", *doctor).distinct()
+               .withColumn("row_no", F.row_number().over(order)).alias("n"))
+    rows = activity.alias("a")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"n.{c}")) for c in ("setting", *doctor)]
+    return rows.join(numbers, same, "left").select("a.*", "n.row_no")
+
+
+MATRIX_METRICS = ("patients", "examined", "lab_referred")
 
 
 def doctor_activity_matrix(service_lines: DataFrame, staff: DataFrame, specialties: DataFrame,
                            start=None, end=None) -> DataFrame:
-    """Activity by class pivoted per setting: one row per numbered doctor and month,
-    one column per metric x class label (unlisted classes merge under the shared
-    label), missing cells 0.
+    """Activity by class as a matrix: one row per setting, numbered doctor and month.
 
-    The columns are fixed by the class labels (33 of them), so the pivot needs
+    The 33 cells are named ``<metric>_<class id>``, with ``other`` for unlisted and
+    missing classes; a cell without rows is 0. The columns are fixed, so the matrix needs
     no pass over the data to find them and does not widen with the period.
     """
-    activity = number_doctors(doctor_activity_by_class(service_lines, staff, specialties, start, end))
-    return _matrix(activity.filter(F.col("row_no").isNotNull()))
-
-
-MATRIX_METRICS = ("patients", "examined", "lab_referred")
-
-
-def matrix_columns() -> list[str]:
-    labels = [*config.CLASS_LABELS.values(), config.OTHER_CLASS_LABEL]
-    return [f"{m}|{label}" for m in MATRIX_METRICS for label in labels]
+    return _matrix(number_doctors(materialize(
+        doctor_activity_by_class(service_lines, staff, specialties, start, end))))
 
 
 def _matrix(activity: DataFrame) -> DataFrame:
-    index = ["setting", "row_no", "staff_code", "specialty_name", "doctor_name", "month"]
-    long = activity.select(*index, F.explode(F.array(*[
-        F.struct(F.concat_ws("|", F.lit(m), "class_label").alias("cell"), F.col(m).alias("n"))
-        for m in MATRIX_METRICS])).alias("_c")).select(*index, "_c.cell", "_c.n")
-    wide = pivot_wide(long, index, "cell", "n", values=matrix_columns(), fill=0)
-    return wide.orderBy("setting", "row_no", "month")
+    listed = F.coalesce(F.col("class_id").isin(list(config.CLASS_LABELS)), F.lit(False))
+    classes = {str(c): F.col("class_id") == c for c in config.CLASS_LABELS} | {"other": ~listed}
+    cells = [F.coalesce(F.sum(F.when(is_class, F.col(metric))), F.lit(0)).cast("long").alias(f"{metric}_{name}")
+             for metric in MATRIX_METRICS for name, is_class in classes.items()]
+    return (activity.where("row_no is not null")
+            .groupBy("setting", "row_no", "month", "staff_code", "specialty_name", "doctor_name").agg(*cells)
+            .orderBy("setting", "row_no", "month"))
 
 
 def doctor_activity_workbook(service_lines: DataFrame, staff: DataFrame, specialties: DataFrame, path: str,
                              start=None, end=None, overwrite: bool = False) -> DataFrame:
-    """The monthly activity job: numbered activity rows, and one matrix per care setting written under ``path``."""
-    activity = number_doctors(doctor_activity_by_class(service_lines, staff, specialties, start, end))
-    activity = materialize(activity)
-    matrix = _matrix(activity.filter(F.col("row_no").isNotNull()))
+    """The monthly activity job: numbered activity rows, and one matrix per care setting written under ``path``.
+
+    The written cells are named for readers: ``<metric>|<class label>``.
+    """
+    activity = number_doctors(materialize(doctor_activity_by_class(service_lines, staff, specialties, start, end)))
+    labels = {str(c): label for c, label in config.CLASS_LABELS.items()} | {"other": config.OTHER_CLASS_LABEL}
+    matrix = _matrix(activity).withColumnsRenamed(
+        {f"{m}_{name}": f"{m}|{label}" for m in MATRIX_METRICS for name, label in labels.items()})
     write_split(matrix, ["setting"], path, overwrite=overwrite, order=["row_no"], spread=8)
     return activity.select("setting", "row_no", "month", "class_id", "class_label", "staff_code",
                            "specialty_name", "doctor_name", "patients", "examined", "lab_referred")
@@ -460,7 +463,10 @@ def _crosstab(cells: DataFrame) -> DataFrame:
 def doctor_month_crosstab(service_lines: DataFrame, staff: DataFrame, codes=None, start=None,
                           end=None) -> DataFrame:
     """Positive export counts pivoted doctor x month per role and setting, with margins."""
-    export = doctor_activity_export(service_lines, staff, codes, start, end)
+    return _inclusive_crosstab(doctor_activity_export(service_lines, staff, codes, start, end))
+
+
+def _inclusive_crosstab(export: DataFrame) -> DataFrame:
     cells = export.select("role", "doctor_name", "month", F.explode(F.array(
         F.struct(F.lit("outpatient").alias("setting"), F.col("outpatients").alias("n")),
         F.struct(F.lit("inpatient").alias("setting"), F.col("inpatients").alias("n")))).alias("_s")
@@ -487,12 +493,8 @@ def doctor_leaderboard_export(service_lines: DataFrame, staff: DataFrame, catego
                               path: str, start=None, end=None, overwrite: bool = False) -> DataFrame:
     """The bot's export: winners, their monthly role counts and the crosstabs, as named results."""
     board = materialize(leaderboard(service_lines, staff, category, specialty_id, start, end))
-    codes = board.select("staff_code")
-    results = {
-        "leaderboard": board,
-        "monthly_counts": doctor_activity_export(service_lines, staff, codes, start, end),
-        "crosstab": doctor_month_crosstab(service_lines, staff, codes, start, end),
-    }
+    counts = materialize(doctor_activity_export(service_lines, staff, board.select("staff_code"), start, end))
+    results = {"leaderboard": board, "monthly_counts": counts, "crosstab": _inclusive_crosstab(counts)}
     written = write_report(results, path, overwrite=overwrite)
     return board.sparkSession.createDataFrame(sorted(written.items()), "result string, path string")
 
@@ -860,6 +862,19 @@ FROM a LEFT JOIN n ON n.setting = a.setting AND n.staff_code = a.staff_code
   AND n.specialty_name IS NOT DISTINCT FROM a.specialty_name AND n.doctor_name IS NOT DISTINCT FROM a.doctor_name
 """
 
+_MATRIX_CELLS_SQL = ",\n       ".join(
+    f"CAST(COALESCE(SUM({metric}) FILTER ({condition}), 0) AS BIGINT) AS {metric}_{name}"
+    for metric in MATRIX_METRICS
+    for name, condition in [*((c, f"class_id = {c}") for c in config.CLASS_LABELS),
+                            ("other", f"class_id IS NULL OR class_id NOT IN {tuple(config.CLASS_LABELS)}")])
+
+DOCTOR_ACTIVITY_MATRIX_SQL = f"""
+SELECT setting, row_no, month, staff_code, specialty_name, doctor_name,
+       {_MATRIX_CELLS_SQL}
+FROM ({DOCTOR_ACTIVITY_WORKBOOK_SQL}) WHERE staff_code IS NOT NULL
+GROUP BY setting, row_no, month, staff_code, specialty_name, doctor_name
+"""
+
 SEARCH_STAFF_SQL = f"""
 SELECT d.staff_id, d.staff_code, {_NAME} AS doctor_name FROM staff d
 WHERE contains(lower({_NAME}), lower('{STAFF_SEARCH_TEXT}')) OR lower(d.staff_code) = lower('{STAFF_SEARCH_TEXT}')

@@ -21,6 +21,7 @@ CASES = [
     ("leaderboards_all_specialties", D.run_leaderboards_all_specialties, D.LEADERBOARDS_ALL_SPECIALTIES_SQL),
     ("top_doctor_trend", D.run_top_doctor_trend, D.TOP_DOCTOR_TREND_SQL),
     ("doctor_activity_by_class", D.run_doctor_activity_by_class, D.DOCTOR_ACTIVITY_BY_CLASS_SQL),
+    ("doctor_activity_matrix", D.run_doctor_activity_matrix, D.DOCTOR_ACTIVITY_MATRIX_SQL),
     ("doctor_activity_workbook", D.run_doctor_activity_workbook, D.DOCTOR_ACTIVITY_WORKBOOK_SQL),
     ("search_staff", D.run_search_staff, D.SEARCH_STAFF_SQL),
     ("list_specialties", D.run_list_specialties, D.LIST_SPECIALTIES_SQL),
@@ -32,6 +33,6 @@ def test_matches_sql(spark, sf001, duck001, name, run, sql):
     assert_same(run(spark, sf001), duck001, sql)
 
 
-@pytest.mark.parametrize("name,run,sql", CASES[:8] + CASES[16:17], ids=[c[0] for c in CASES[:8] + CASES[16:17]])
+@pytest.mark.parametrize("name,run,sql", CASES[:8] + CASES[16:19], ids=[c[0] for c in CASES[:8] + CASES[16:19]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, run, sql):
     assert_same(run(spark, odd_dir), duck_odd, sql)
