@@ -20,6 +20,9 @@ PAID_STATUS = "*Ödenmis"
 # Stock-issue form type of a sale to a patient.
 ISSUE_FORM_TYPES = (2,)
 
+# Stock-issue form types that take items out of stock.
+MOVEMENT_FORM_TYPES = (2, 3, 10)
+
 # Stock-receipt ledger defaults: form types and main-store warehouse id.
 RECEIPT_FORM_TYPES = (1, 6)
 RECEIPT_WAREHOUSE = 2

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,18 +88,18 @@ def audit_change_digest(audit_log: DataFrame, cursors=None, floor=config.AUDIT_F
     return digest(audit_next_page(audit_log, cursors, floor, n))
 
 
-def digest(page: DataFrame) -> DataFrame:
-    """Count and payloads (by ``log_ts`` then ``row_id``) per source table of delivered rows."""
+def digest(page: DataFrame, *also: str) -> DataFrame:
+    """Count and payloads (by ``log_ts`` then ``row_id``) per source table, and columns ``also``, of delivered rows."""
     ordered = F.array_sort(F.collect_list(F.struct("log_ts", "row_id", "payload")))
-    return (page.groupBy("source_table")
+    return (page.groupBy(*also, "source_table")
             .agg(F.count(F.lit(1)).alias("rows"), ordered.alias("_p"))
-            .select("source_table", "rows", F.transform("_p", lambda p: p["payload"]).alias("payloads")))
+            .select(*also, "source_table", "rows", F.transform("_p", lambda p: p["payload"]).alias("payloads")))
 
 
-def digest_messages(digests: DataFrame) -> DataFrame:
+def digest_messages(digests: DataFrame, *also: str) -> DataFrame:
     """Outbox messages (subject, body) for digests; the body keeps every payload as stored."""
     return digests.select(
-        "source_table",
+        *also, "source_table",
         F.format_string("%d new change-log rows in %s", F.col("rows"), F.col("source_table")).alias("subject"),
         F.array_join("payloads", "\n").alias("body"))
 
@@ -157,9 +158,11 @@ def read_cursor_state(spark: SparkSession, state_path: str) -> DataFrame:
     return versions.join(newest, "v").select("source_table", F.col("cursor_ts").cast("timestamp_ntz"))
 
 
-def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFrame) -> None:
+def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFrame, sweeps: int = 1) -> None:
     """Writes a new state version: advanced tables replace their rows, others stay.
 
+    The version number counts the ``sweeps`` made so far.
+
     Each version is a new folder, so a crash mid-write leaves the previous
     version as the current one.
     """
@@ -167,7 +170,7 @@ def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFram
     old = read_cursor_state(spark, state_path)
     new = advanced.select("source_table", "cursor_ts")
     merged = old.join(new.select("source_table"), "source_table", "left_anti").unionByName(new)
-    merged.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/v={last + 1}")
+    merged.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/v={last + sweeps}")
 
 
 def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.AUDIT_FLOOR,
@@ -210,6 +213,52 @@ def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.
     return digests
 
 
+def _number_sweeps(n: int):
+    """Numbers sorted change times (source_table, log_ts, rows): a sweep takes a table's times until it has ``n`` rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, sweep, filled = None, 0, 0
+        for batch in batches:
+            sweeps = []
+            for name, rows in zip(batch.column("source_table").to_pylist(), batch.column("rows").to_pylist()):
+                if name != table:
+                    table, sweep, filled = name, 1, 0
+                elif filled >= n:
+                    sweep, filled = sweep + 1, 0
+                filled += rows
+                sweeps.append(sweep)
+            yield pa.RecordBatch.from_arrays([batch.column("source_table"), batch.column("log_ts"),
+                                              pa.array(sweeps, pa.int32())], ["source_table", "log_ts", "sweep"])
+    return run
+
+
+def audit_sweeps_until_empty(audit_log: DataFrame, state_path: str, outbox_path: str, floor=config.AUDIT_FLOOR,
+                             n: int = config.AUDIT_PAGE_SIZE) -> DataFrame:
+    """Catches up with a backlog: what repeated sweeps deliver until nothing is left, in one pass.
+
+    Returns every new row with the number of its ``sweep``, from 1. Cursors and
+    outbox end as if ``audit_poll_sweep`` had run once for each sweep. Where a page
+    ends depends on the page before, so one task numbers all pages of a source
+    table; it streams over the table's distinct change times and their row
+    counts only, while the rows themselves stay spread.
+    """
+    spark = audit_log.sparkSession
+    version = _last_version(spark, state_path)
+    state = materialize(read_cursor_state(spark, state_path))
+    new = audit_new_rows(audit_log, state, floor)
+    sweeps = (new.groupBy("source_table", "log_ts").agg(F.count(F.lit(1)).alias("rows"))
+              .repartition("source_table").sortWithinPartitions("source_table", "log_ts")
+              .mapInArrow(_number_sweeps(n), "source_table string, log_ts timestamp_ntz, sweep int"))
+    delivered = materialize(new.join(sweeps, ["source_table", "log_ts"]).select("sweep", *ENVELOPE))
+    messages = digest_messages(digest(delivered, "sweep"), "sweep").withColumn(
+        "sweep_id", F.concat(F.lit("sweep-"), F.col("sweep") + version)).drop("sweep")
+    append_outbox(messages.repartition("sweep_id"), outbox_path, ["sweep_id", "source_table"])
+    last = delivered.agg(F.max("sweep")).first()[0] or 0
+    # The sweep that finds nothing counts too.
+    upsert_cursor_state(spark, state_path, _advanced(audit_log.select("source_table").distinct(), delivered, state, floor),
+                        sweeps=last + 1)
+    return delivered
+
+
 def advance_cursor_state(audit_log: DataFrame, state_path: str, floor=config.AUDIT_FLOOR,
                          n: int = config.AUDIT_PAGE_SIZE) -> DataFrame:
     """Delivers one page after the saved cursors and upserts the cursor table.
@@ -291,6 +340,11 @@ def run_audit_poll_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_poll_sweep(read_table(spark, source_dir, "audit_log"), f"{base}/cursors", f"{base}/outbox")
 
 
+def run_audit_sweeps_until_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = run_dir(spark, "audit_sweeps_until_empty")
+    return audit_sweeps_until_empty(read_table(spark, source_dir, "audit_log"), f"{base}/cursors", f"{base}/outbox")
+
+
 # ---------------------------------------------------------------- expected-result SQL
 
 _FLOOR = f"TIMESTAMP '{config.AUDIT_FLOOR:%Y-%m-%d %H:%M:%S}'"
@@ -345,8 +399,9 @@ def audit_late_arrivals(audit_log: DataFrame, bucket: str = "hour") -> DataFrame
     per_bucket = rows.groupBy("source_table", "_b").agg(F.max("log_ts").alias("_bmax"))
     before = Window.partitionBy("source_table").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("source_table", "_b", F.max("_bmax").over(before).alias("_prior"))
-    inside = (Window.partitionBy("source_table", "_b").orderBy("landed_ts", "row_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    # Rows that landed at the same microsecond are not behind each other.
+    inside = (Window.partitionBy("source_table", "_b").orderBy(F.unix_micros(F.col("landed_ts").cast("timestamp")))
+              .rangeBetween(Window.unboundedPreceding, -1))
     seen = rows.withColumn("_in", F.max("log_ts").over(inside)).join(carried, ["source_table", "_b"])
     newest = F.greatest("_prior", "_in")
     lag = F.when(F.col("log_ts") < newest,

@@ -8,6 +8,8 @@ per-month outputs are partitions of one write.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,9 +78,11 @@ LEDGER_KEYS = ["voucher_code", "item_name", "lot_no", "unit_name", "receipt_ts",
 
 def supplier_receipt_ledger(stock_receipts: DataFrame, start=None, end=None,
                             warehouse: int = config.RECEIPT_WAREHOUSE,
-                            form_types=config.RECEIPT_FORM_TYPES) -> DataFrame:
+                            form_types=config.RECEIPT_FORM_TYPES, monthly: bool = False) -> DataFrame:
     """Receipt lines summed per supplier and voucher line, numbered, with a subtotal per supplier.
 
+    ``monthly`` gives one such ledger for each month of the period, with a ``month`` column.
+
     A missing supplier name forms one named "unknown" group. Sums of only
     nulls stay null. ``remaining`` sums ``quantity * unit_factor - issued`` over
     lines where all three are known.
@@ -87,19 +91,20 @@ def supplier_receipt_ledger(stock_receipts: DataFrame, start=None, end=None,
                                      & (F.col("warehouse_id") == warehouse)
                                      & F.col("form_type").isin(list(form_types)))
     receipts = receipts.withColumn("supplier_name", F.coalesce("supplier_name", F.lit(config.UNKNOWN_SUPPLIER)))
+    group = ["month", "supplier_name"] if monthly else ["supplier_name"]
     left = F.col("quantity") * F.col("unit_factor") - F.col("issued_quantity")
-    detail = (receipts.groupBy("supplier_name", *LEDGER_KEYS)
+    detail = (receipts.withColumn("month", month_start("receipt_ts")).groupBy(*group, *LEDGER_KEYS)
               .agg(F.sum("quantity").cast("decimal(38,3)").alias("quantity"),
                    F.sum("issued_quantity").cast("decimal(38,3)").alias("issued"),
                    F.sum("amount").cast("decimal(38,2)").alias("amount"),
                    F.sum(left).cast("decimal(38,6)").alias("remaining")))
-    numbered = number_ledger_lines(materialize(detail))
-    return with_totals(numbered, ["supplier_name"], ["quantity", "issued", "amount", "remaining"]).select(
-        *LEDGER_COLUMNS)
+    numbered = number_ledger_lines(materialize(detail), group)
+    return with_totals(numbered, group, ["quantity", "issued", "amount", "remaining"]).select(
+        *group[:-1], *LEDGER_COLUMNS)
 
 
-def number_ledger_lines(detail: DataFrame) -> DataFrame:
-    """``line_no`` from 1 per supplier by receipt time, voucher, item, lot, unit and price.
+def number_ledger_lines(detail: DataFrame, group: Sequence[str] = ("supplier_name",)) -> DataFrame:
+    """``line_no`` from 1 per ``group`` (the supplier, by default) by receipt time, voucher, item, lot, unit and price.
 
     Lines are numbered within (supplier, receipt day) buckets and shifted by
     the number of the supplier's lines on earlier days, so a supplier holding
@@ -110,18 +115,45 @@ def number_ledger_lines(detail: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(c) for c in ["receipt_ts", "voucher_code", "item_name", "lot_no", "unit_name",
                                            "unit_price"]]
     day = F.to_date("receipt_ts")
-    per_day = detail.groupBy("supplier_name", day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("supplier_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("supplier_name", "_day",
+    per_day = detail.groupBy(*group, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*group, "_day",
                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("supplier_name", "_day").orderBy(*order))
+    within = F.row_number().over(Window.partitionBy(*group, "_day").orderBy(*order))
     bucketed = detail.withColumn("_day", day).withColumn("_within", within)
     # Supplier names are filled and receipt times are always present, so both keys are non-null.
-    return (bucketed.join(offsets, ["supplier_name", "_day"])
+    return (bucketed.join(offsets, [*group, "_day"])
             .withColumn("line_no", (F.col("_offset") + F.col("_within")).cast("int"))
             .drop("_day", "_within", "_offset"))
 
 
+def stock_item_movements(stock_receipts: DataFrame, stock_issues: DataFrame, warehouse: int = config.RECEIPT_WAREHOUSE,
+                         receipt_forms=config.RECEIPT_FORM_TYPES, issue_forms=config.MOVEMENT_FORM_TYPES) -> DataFrame:
+    """Monthly statement per item: opening balance, units received, units issued, closing balance.
+
+    Receipts of one warehouse count in units (quantity times unit factor, where
+    that is known), issues of all warehouses as they are. Months without a
+    receipt or issue of the item have no row. The first opening balance is 0, since
+    older stock is unknown, so a balance may be negative.
+    """
+    none = F.lit(None).cast("decimal(28,6)")
+    received = stock_receipts.where((F.col("warehouse_id") == warehouse) & F.col("form_type").isin(list(receipt_forms)))
+    issued = stock_issues.where(F.col("form_type").isin(list(issue_forms)))
+    months = (received.select("item_name", month_start("receipt_ts").alias("month"),
+                              (F.col("quantity") * F.col("unit_factor")).cast("decimal(28,6)").alias("received"),
+                              none.alias("issued"))
+              .unionByName(issued.select("item_name", month_start("issue_ts").alias("month"), none.alias("received"),
+                                         F.col("quantity").cast("decimal(28,6)").alias("issued")))
+              .groupBy("item_name", "month")
+              .agg(sum_or_zero("received", "decimal(38,6)").alias("received"),
+                   sum_or_zero("issued", "decimal(38,6)").alias("issued")))
+    change = F.col("received") - F.col("issued")
+    closing = F.sum(change).over(Window.partitionBy("item_name").orderBy("month"))
+    return months.select("item_name", "month", (closing - change).cast("decimal(38,6)").alias("opening"), "received",
+                         F.col("issued").cast("decimal(38,3)").alias("issued"),
+                         closing.cast("decimal(38,6)").alias("closing"))
+
+
 def paid_services_workbook(service_lines: DataFrame, path: str, start=None, end=None,
                            status: str = config.PAID_STATUS, overwrite: bool = False) -> DataFrame:
     """Paid services per department for every month in one pass, written one output per month."""
@@ -185,6 +217,11 @@ def run_supplier_receipt_ledger(spark: SparkSession, source_dir: str) -> DataFra
     return supplier_receipt_ledger(read_table(spark, source_dir, "stock_receipts"))
 
 
+def run_stock_item_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_item_movements(read_table(spark, source_dir, "stock_receipts"),
+                                read_table(spark, source_dir, "stock_issues"))
+
+
 def run_paid_services_workbook(spark: SparkSession, source_dir: str) -> DataFrame:
     return paid_services_workbook(read_table(spark, source_dir, "service_lines"),
                                   run_dir(spark, "paid_services_workbook"))
@@ -251,6 +288,22 @@ SELECT month, NULL, NULL, TRUE, CAST(SUM(visits) AS BIGINT), CAST(SUM(amount) AS
 FROM detail GROUP BY month
 """
 
+STOCK_ITEM_MOVEMENTS_SQL = """
+WITH moves AS (
+  SELECT item_name, CAST(date_trunc('month', receipt_ts) AS DATE) AS month,
+         COALESCE(quantity * unit_factor, 0) AS received, 0 AS issued
+  FROM stock_receipts WHERE warehouse_id = 2 AND form_type IN (1, 6)
+  UNION ALL
+  SELECT item_name, CAST(date_trunc('month', issue_ts) AS DATE), 0, quantity
+  FROM stock_issues WHERE form_type IN (2, 3, 10)),
+months AS (SELECT item_name, month, SUM(received) AS received, SUM(issued) AS issued FROM moves GROUP BY 1, 2)
+SELECT item_name, month,
+       COALESCE(SUM(received - issued) OVER (PARTITION BY item_name ORDER BY month
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS opening,
+       received, issued, SUM(received - issued) OVER (PARTITION BY item_name ORDER BY month) AS closing
+FROM months
+"""
+
 SUPPLIER_RECEIPT_LEDGER_SQL = """
 WITH lines AS (
   SELECT COALESCE(supplier_name, 'Bilinmeyen Firma') AS supplier_name, voucher_code, item_name, lot_no, unit_name,

@@ -6,6 +6,7 @@ silently replaces a delivered report.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -56,6 +57,19 @@ def write_split(df: DataFrame, by: Sequence[str], path: str, overwrite: bool = F
     return path
 
 
+def replace_months(df: DataFrame, months: Sequence[dt.date], path: str) -> None:
+    """Replaces the stored rows of ``months`` under ``path`` by those of ``df``; other months stay.
+
+    ``df`` has a ``month`` column with no other months. A month without rows is
+    replaced by an empty output, so that no older rows of it are left.
+    """
+    (df.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+    filled = {r.month for r in df.select("month").distinct().collect()}
+    for month in sorted(set(months) - filled):
+        df.drop("month").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/month={month}")
+
+
 def append_outbox(messages: DataFrame, path: str, key: Sequence[str]) -> None:
     """Appends (subject, body) messages idempotently.
 

@@ -12,6 +12,7 @@ CASES = [
     ("warehouse_paid_issues", S.run_warehouse_paid_issues, S.WAREHOUSE_PAID_ISSUES_SQL),
     ("doctor_earnings", S.run_doctor_earnings, S.DOCTOR_EARNINGS_SQL),
     ("supplier_receipt_ledger", S.run_supplier_receipt_ledger, S.SUPPLIER_RECEIPT_LEDGER_SQL),
+    ("stock_item_movements", S.run_stock_item_movements, S.STOCK_ITEM_MOVEMENTS_SQL),
     ("paid_services_workbook", S.run_paid_services_workbook, S.PAID_SERVICES_WORKBOOK_SQL),
     ("stock_issue_workbook", S.run_stock_issue_workbook, S.STOCK_ISSUE_WORKBOOK_SQL),
     ("earnings_workbook", S.run_earnings_workbook, S.EARNINGS_WORKBOOK_SQL),
@@ -24,7 +25,7 @@ def test_matches_sql(spark, sf001, duck001, name, run, sql):
     assert_same(run(spark, sf001), duck001, sql)
 
 
-@pytest.mark.parametrize("name,run,sql", CASES[:4], ids=[c[0] for c in CASES[:4]])
+@pytest.mark.parametrize("name,run,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, run, sql):
     assert_same(run(spark, odd_dir), duck_odd, sql)
 
