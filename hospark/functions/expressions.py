@@ -16,7 +16,7 @@ from hospark import config
 __all__ = [
     "full_name", "month_start", "in_period", "in_closed_range", "care_setting",
     "class_label", "is_exam", "is_valid_code", "contains_ci", "is_lab_group",
-    "month_label_az", "net_of_vat", "sum_or_zero", "sum_if", "safe_key",
+    "month_label", "series_label", "net_of_vat", "sum_or_zero", "sum_if", "safe_key",
     "sender_label", "as_timestamp", "as_date",
 ]
 
@@ -113,8 +113,17 @@ def is_lab_group(group="service_group") -> Column:
     return contains_ci(group, "lab")
 
 
-def month_label_az(month) -> Column:
-    """Azerbaijani month name, one blank, four-digit year."""
+def series_label(role="role", setting="setting") -> Column:
+    """The heading of a chart or sheet for one role and care setting, such as 'lab referrer - OUTPATIENT'."""
+    return F.concat(F.replace(_col(role), F.lit("_"), F.lit(" ")), F.lit(" - "), F.upper(_col(setting)))
+
+
+def month_label(month, language: str = "az") -> Column:
+    """Month name in Azerbaijani (``az``) or English (``en``), one blank, four-digit year."""
+    if language == "en":
+        return F.date_format(_col(month), "MMMM yyyy")
+    if language != "az":
+        raise ValueError(f"no month names in {language!r}")
     names = F.array(*[F.lit(m) for m in config.AZ_MONTHS])
     m = _col(month)
     return F.concat(F.element_at(names, F.month(m)), F.lit(" "), F.date_format(m, "yyyy"))

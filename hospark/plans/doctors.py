@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hospark import config
 from hospark.functions import (
     care_setting, class_label, full_name, in_closed_range, in_period, is_exam, is_lab_group, is_valid_code,
-    month_label_az, month_start,
+    month_label, month_start, series_label,
 )
 from hospark.operators import fill_grid, pivot_wide, rank_top_k
 from hospark.session import materialize, run_dir
@@ -179,7 +179,7 @@ def specialty_activity(service_lines: DataFrame, staff: DataFrame, specialties:
     counts = distinct_counts(rows, ["month", "doctor_name", "patient_type", "service_group", "specialty_name"],
                              "visit_id", {"performed": F.col("role") == "performer",
                                           "referred": F.col("role") == "referrer"})
-    return counts.select("month", month_label_az("month").alias("month_label"), "doctor_name", "patient_type",
+    return counts.select("month", month_label("month").alias("month_label"), "doctor_name", "patient_type",
                          "service_group", "specialty_name", "performed", "referred")
 
 
@@ -443,6 +443,7 @@ def doctor_activity_workbook(service_lines: DataFrame, staff: DataFrame, special
 def _crosstab(cells: DataFrame) -> DataFrame:
     """Doctor x month crosstab per role and setting with a total column and a total row.
 
+    ``series`` is the heading of each role and setting.
     ``cells`` holds role, setting, doctor_name, month and a positive count.
     Column names are the months as 'yyyy-MM'; missing cells are 0. The cells
     (doctors x months) are materialised first, so reading the month names does
@@ -456,7 +457,7 @@ def _crosstab(cells: DataFrame) -> DataFrame:
     sums = wide.groupBy("role", "setting").agg(*[F.sum(f"`{m}`").alias(m) for m in months],
                                                F.sum("total").cast("long").alias("total"))
     sums = sums.withColumn("doctor_name", F.lit(None).cast("string")).withColumn("is_total", F.lit(True))
-    cols = ["role", "setting", "doctor_name", "is_total", *[f"`{m}`" for m in months], "total"]
+    cols = ["role", "setting", series_label().alias("series"), "doctor_name", "is_total", *[f"`{m}`" for m in months], "total"]
     return wide.select(*cols).unionByName(sums.select(*cols))
 
 
@@ -494,7 +495,8 @@ def doctor_leaderboard_export(service_lines: DataFrame, staff: DataFrame, catego
     """The bot's export: winners, their monthly role counts and the crosstabs, as named results."""
     board = materialize(leaderboard(service_lines, staff, category, specialty_id, start, end))
     counts = materialize(doctor_activity_export(service_lines, staff, board.select("staff_code"), start, end))
-    results = {"leaderboard": board, "monthly_counts": counts, "crosstab": _inclusive_crosstab(counts)}
+    results = {"leaderboard": board, "monthly_counts": counts.withColumn("month_label", month_label("month", "en")),
+               "crosstab": _inclusive_crosstab(counts)}
     written = write_report(results, path, overwrite=overwrite)
     return board.sparkSession.createDataFrame(sorted(written.items()), "result string, path string")
 

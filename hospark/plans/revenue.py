@@ -16,7 +16,7 @@ from hospark import config
 from hospark.functions import in_period, month_start, net_of_vat, sum_if, sum_or_zero
 from hospark.operators import month_trend, trend_layout, with_totals
 from hospark.session import materialize, run_dir
-from hospark.sinks import write_report
+from hospark.sinks import write_report, write_split
 from hospark.sources.tables import read_table
 
 DEPARTMENT_REVENUE_COLUMNS = [
@@ -247,22 +247,41 @@ def _warehouse_trend(drug_detail: DataFrame) -> DataFrame:
     return month_trend(values, "warehouse_name")
 
 
+def revenue_notes(summary: DataFrame) -> DataFrame:
+    """What a reader of the revenue sheets needs to know: ``position``, ``topic`` and ``note``."""
+    notes = [
+        ("purpose", "Revenue per month of departments (services) and warehouses (drugs), with changes between months."),
+        ("VAT", f"Self-pay, insured and drug net amounts are without VAT (divided by {config.VAT_DIVISOR}). "
+                "Mandatory insurance is shown as charged."),
+        ("insured", "Mandatory insurance has its own column and is not part of the insured amounts."),
+        ("payment", "Paid and unpaid services count alike."),
+        ("warehouse trend", "Mandatory drug sales are part of net sales and are added once more in the warehouse trend."),
+    ]
+    fixed = summary.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(notes, 2)], "position int, topic string, note string")
+    day = lambda d: F.coalesce(F.date_format(d, "dd.MM.yyyy"), F.lit("-"))
+    period = summary.agg(F.lit(1).alias("position"), F.lit("period").alias("topic"),
+                         F.concat(day(F.min("month")), F.lit(" to "), day(F.last_day(F.max("month")))).alias("note"))
+    return period.unionByName(fixed)
+
+
 def revenue_workbook(stock_issues: DataFrame, visits: DataFrame, service_lines: DataFrame, path: str,
                      start=None, end=None, overwrite: bool = False) -> DataFrame:
     """The monthly revenue job: every sheet as a named result under ``path``.
 
     The two monthly aggregates are computed once (one scan of each fact
-    table) and every sheet is derived from them. Returns one row per written
-    result with its path.
+    table) and every sheet is derived from them. The two detailed sheets are
+    split by month. Returns one row per written result with its path.
     """
     drug = materialize(warehouse_drug_revenue_detail(stock_issues, visits, start, end))
     service = materialize(department_revenue_detail(service_lines, start, end))
     department_trend_rows = materialize(_department_trend(service))
     warehouse_trend_rows = materialize(_warehouse_trend(drug))
+    summary = materialize(_summary(drug, service, start, end))
+    by_month = {"drug_by_month": (_warehouse_drug_revenue(drug), "warehouse_name"),
+                "department_by_month": (_department_revenue(service), "department_id")}
     results = {
-        "drug_by_month": _warehouse_drug_revenue(drug),
-        "department_by_month": _department_revenue(service),
-        "summary": _summary(drug, service, start, end),
+        "summary": summary,
+        "notes": revenue_notes(summary),
         "department_summary": _department_month_summary(service),
         "warehouse_summary": _warehouse_month_summary(drug),
         "department_trend": department_trend_rows,
@@ -271,6 +290,9 @@ def revenue_workbook(stock_issues: DataFrame, visits: DataFrame, service_lines:
         "warehouse_trend_sheet": trend_layout(warehouse_trend_rows, "warehouse_name", materialized=True),
     }
     written = write_report(results, path, overwrite=overwrite)
+    for name, (sheet, order) in by_month.items():
+        written[name] = write_split(sheet, ["month"], f"{path.rstrip('/')}/{name}", overwrite=overwrite,
+                                    order=["is_total", order])
     spark = stock_issues.sparkSession
     return spark.createDataFrame(sorted(written.items()), "result string, path string")
 

@@ -1,5 +1,6 @@
 """Jobs that write outputs: what they write and that their parts reconcile."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -65,6 +66,27 @@ def test_crosstab_margins_add_up(spark, sf001, build):
         assert (detail[months + ["total"]].sum() == total[months + ["total"]].iloc[0]).all()
 
 
+def test_crosstab_cells(spark):
+    day = dt.datetime(2024, 1, 5)
+    # Doctor 7 sees two outpatients and one inpatient in January, and one inpatient and an outpatient later.
+    seen = [(day, "p1", "Ayaktan"), (day, "p1", "Ayaktan"), (day, "p2", "Ayaktan"), (day, "p3", "Yatan"),
+            (day.replace(month=2), "p3", "Yatan"), (day.replace(month=3), "p4", "Ayaktan")]
+    lines = (spark.createDataFrame(seen, "service_ts timestamp_ntz, patient_code string, patient_type string")
+             .selectExpr("*", "'x' AS service_group", "7L AS performer_id", "CAST(NULL AS LONG) AS referrer_id"))
+    staff = spark.createDataFrame([(7, "C7", 1, "Ada", "Li")],
+                                  "staff_id long, staff_code string, specialty_id int, first_name string, last_name string")
+
+    def cells(build):
+        rows = build(lines, staff).collect()
+        assert len(rows) == 4 and {r.doctor_name for r in rows if r.is_total} == {None}
+        return {r.series: (r["2024-01"], r["2024-02"], r["2024-03"], r.total) for r in rows}
+
+    assert cells(D.doctor_month_crosstab) == {"performer - OUTPATIENT": (2, 0, 1, 3), "performer - INPATIENT": (1, 1, 0, 2)}
+    # A month with outpatients does not count its inpatients.
+    assert cells(D.doctor_month_crosstab_exclusive) == {
+        "performer - OUTPATIENT": (2, 0, 1, 3), "performer - INPATIENT": (0, 1, 0, 1)}
+
+
 def test_one_category_series_is_a_slice_of_all(spark, sf001):
     t = [read_table(spark, sf001, n) for n in ("service_lines", "staff", "specialties")]
     spec = D.busiest_specialty(t[1])

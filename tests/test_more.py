@@ -207,7 +207,7 @@ def test_every_table_report_plans_without_python(spark, sf001, run):
 
 
 def test_azerbaijani_month_labels(spark):
-    from hospark.functions import month_label_az
+    from hospark.functions import month_label
     df = spark.createDataFrame([(dt.date(2024, m, 1),) for m in (1, 6, 7, 12)], "m date")
-    assert [r[0] for r in df.select(month_label_az("m")).collect()] == [
+    assert [r[0] for r in df.select(month_label("m")).collect()] == [
         "Yanvar 2024", "İyun 2024", "İyul 2024", "Dekabr 2024"]

@@ -48,10 +48,15 @@ def test_summary_reconciles_with_its_sources(spark, sf001):
 def test_workbook_writes_every_sheet(spark, sf001, tmp_path):
     from hospark.sources.tables import read_table
     t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
-    index = R.revenue_workbook(*t, str(tmp_path / "wb")).collect()
-    assert len(index) == 9
-    for row in index:
-        assert spark.read.parquet(row.path).count() > 0
+    index = {r.result: r.path for r in R.revenue_workbook(*t, str(tmp_path / "wb"), "2024-01-01", "2024-03-01").collect()}
+    assert len(index) == 10
+    for path in index.values():
+        assert spark.read.parquet(path).count() > 0
+    notes = {r.topic: r.note for r in spark.read.parquet(index["notes"]).collect()}
+    assert notes["period"] == "01.01.2024 to 29.02.2024" and "1.18" in notes["VAT"]
+    february = spark.read.parquet(f"{index['department_by_month']}/month=2024-02-01")
+    want = R.department_revenue(t[2], "2024-02-01", "2024-03-01").select(february.columns)
+    assert february.count() == want.count() and february.where("is_total").first().visits == want.where("is_total").first().visits
 
 
 def test_trend_sheet_deltas_add_up(spark, sf001):
