@@ -32,6 +32,7 @@ SAMPLE = 3000
 TRIGRAMS = 200_000
 REMEMBERED = 1_000_000
 SLICE_BYTES = 4 << 20
+SLICE_WORDS = 50_000
 
 
 def trigrams(word: str) -> list[str]:
@@ -49,9 +50,14 @@ def letters(word: bytes) -> str:
     return text[at[0]:at[-1] + 1] if at else ""
 
 
-def script(letter: str) -> int:
-    """The letter range that a letter is in."""
-    return int(np.searchsorted(SCRIPTS, ord(letter), "right"))
+def codes(text: str) -> np.ndarray:
+    """The code points of a text."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype("i8")
+
+
+def keys(points: np.ndarray) -> np.ndarray:
+    """One number for each three code points in a row."""
+    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
 
 
 @dataclass
@@ -59,9 +65,9 @@ class LanguageModel:
     """Trigram log-probabilities per language, and a memory of word scores."""
 
     languages: list[str]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray
-    scripts: dict[int, np.ndarray]
+    grams: np.ndarray    # keys of the known trigrams, sorted
+    table: np.ndarray    # their log-probabilities per language, then those of an unknown one, then zeros
+    scripts: np.ndarray  # what a letter range takes from each language; NaN where none is written in it
     rows: dict[bytes, int] = field(default_factory=dict)
     scores: list[np.ndarray] = field(default_factory=list)
 
@@ -70,37 +76,57 @@ class LanguageModel:
         """A model from (language, trigram, count)."""
         languages = sorted({lang for lang, _, _ in counts})
         at = {lang: n for n, lang in enumerate(languages)}
-        table: dict[str, np.ndarray] = {}
-        written: dict[int, np.ndarray] = {}
-        for lang, gram, n in counts:
-            table.setdefault(gram, np.zeros(len(languages)))[at[lang]] += n
-            if gram[1].isalpha():
-                written.setdefault(script(gram[1]), np.zeros(len(languages)))[at[lang]] += n
-        total = sum(table.values(), np.zeros(len(languages)))
-        norm = np.log(total + 0.5 * (len(table) + 1))
-        return cls(languages, {g: np.log(n + 0.5) - norm for g, n in table.items()}, np.log(0.5) - norm,
-                   {s: np.where(n < 0.01 * total, OTHER_SCRIPT, 0.0) for s, n in written.items()})
-
-    def word_score(self, word: bytes) -> np.ndarray:
-        """The log-probability of a word per language, less the best; zeros if no language stands out."""
-        text = letters(word)
-        if not text:
-            return np.full(len(self.languages), np.nan)
-        narrowed = self.scripts.get(script(text[0]))
-        if narrowed is None:
-            return np.zeros(len(self.languages))
-        total = narrowed + sum(self.grams.get(g, self.unseen) for g in trigrams(text))
-        return total - total.max()
+        points = codes("".join(gram for _, gram, _ in counts)).reshape(-1, 3)
+        grams, rows = np.unique(points[:, 0] << 42 | points[:, 1] << 21 | points[:, 2], return_inverse=True)
+        columns = np.array([at[lang] for lang, _, _ in counts], "i8")
+        sizes = np.array([n for _, _, n in counts], float)
+        table = np.zeros((len(grams) + 1, len(languages)))
+        np.add.at(table, (rows, columns), sizes)
+        total = table.sum(axis=0)
+        log = np.log(table + 0.5) - np.log(total + 0.5 * (len(grams) + 1))
+
+        written = np.zeros((len(SCRIPTS) + 1, len(languages)))
+        letter = np.array([gram[1].isalpha() for _, gram, _ in counts], bool)
+        np.add.at(written, (np.searchsorted(SCRIPTS, points[letter, 1], "right"), columns[letter]), sizes[letter])
+        scripts = np.where(written < 0.01 * total, OTHER_SCRIPT, 0.0)
+        scripts[~written.any(axis=1)] = np.nan
+        return cls(languages, grams, np.concatenate((log, np.zeros((1, len(languages))))), scripts)
+
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
+        """The log-probability of each word per language, less the best.
+
+        All are zero for letters that no known language is written in, and NaN for a word without letters.
+        """
+        scores = np.full((len(words), len(self.languages)), np.nan)
+        texts = list(map(letters, words))
+        at = [n for n, text in enumerate(texts) if text]
+        if not at:
+            return scores
+        sizes = np.array([len(texts[n]) + 2 for n in at])
+        ends = sizes.cumsum()
+        points = codes("".join([f" {texts[n]} " for n in at]))
+        wanted = keys(points)
+        rows = np.searchsorted(self.grams[:-1], wanted)
+        rows = np.append(np.where(self.grams[rows] == wanted, rows, len(self.grams)), [0, 0])
+        # Three characters from two words are no trigram.
+        rows[ends - 1] = rows[ends - 2] = len(self.grams) + 1
+        total = np.add.reduceat(self.table[rows], ends - sizes)
+        total += self.scripts[np.searchsorted(SCRIPTS, points[ends - sizes + 1], "right")]
+        scores[at] = np.nan_to_num(total - total.max(axis=1, keepdims=True))
+        return scores
 
     def of_texts(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """For each text, the scores of its words that have letters."""
+        if not self.languages:
+            yield from (np.empty((0, 0)) for _ in texts)
+            return
         if len(self.rows) > REMEMBERED:
             self.rows, self.scores = {}, []
         words = [t.split() for t in texts]
-        new = set().union(*words).difference(self.rows)
+        new = list(set().union(*words).difference(self.rows))
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         if new:
-            self.scores.append(np.array([self.word_score(w) for w in new], "f4"))
+            self.scores += [self.word_scores(new[n:n + SLICE_WORDS]).astype("f4") for n in range(0, len(new), SLICE_WORDS)]
             self.scores = [np.concatenate(self.scores)]
         for text in words:
             rows = np.fromiter(map(self.rows.__getitem__, text), "i8", len(text))

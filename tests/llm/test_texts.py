@@ -93,6 +93,20 @@ def test_languages_and_spans(spark):
     assert [(s.lang, s.words) for s in got[2].spans] == [("one", 30), ("two", 60)]
 
 
+def test_no_known_language(spark):
+    unlabelled = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    model = language.train_on(unlabelled)
+    assert [r.lang_pred for r in language.language_spans(docs(spark, [(1, "some text"), (2, "")]), model).collect()] == ["und"] * 2
+
+
+def test_word_scores():
+    model = language.LanguageModel.fit([("a", " xy", 3), ("a", "xy ", 1), ("b", " xy", 1), ("b", "yz ", 4)])
+    xy, none, greek = model.word_scores([b'"Xy!', b"12", "\u03b1".encode()])
+    # Each language has 4 or 5 trigrams in all, of 3 kinds and an unknown one.
+    a, b = np.log(3.5 * 1.5 / 6 ** 2), np.log(1.5 * 0.5 / 7 ** 2)
+    assert xy == pytest.approx([0, b - a]) and np.isnan(none).all() and (greek == 0).all()
+
+
 def test_viterbi_shortcut_changes_nothing():
     r = np.random.default_rng(0)
     for _ in range(50):
