@@ -5,8 +5,8 @@ current byte at every step and moves on or waits by a random function of the
 step and the byte. Walks over similar texts fall into step again after an
 edit, so a small edit distance becomes a small Hamming distance, for which
 sampling a few steps is a locality-sensitive hash. Windows start at every word
-of a document and at several words of each benchmark item. The walk is
-repeated with other random functions until edited copies of the items are
+of a document and of each benchmark item. The walk is repeated with other
+random functions until copies of the items with as many edits as allowed are
 found with the wanted recall. A window leaves the walk as soon as its sampled
 bytes match no item, which saves work and changes nothing.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,18 @@ from pyspark.sql import functions as F
 
 from hospark.llm.common import byte_slices, read
 
-STEPS = 64
-SAMPLED = 10
-EARLY = 4
-ITEM_STARTS = 5
+STEPS = 52
+SAMPLED = 13
+# Windows that match no item are dropped after so many sampled bytes.
+EARLY = (4, 6, 8, 13)
 # Items below this many bytes are looked up as they are.
 SHORT = 40
 MAX_EDITS = 0.2
 RECALL = 0.95
-TYPICAL_EDITS = 0.08
-MOST_REPEATS = 10
+# Edited copies of items on which the recall is measured.
+COPIES = 1000
+# One comparison covers windows that place an item up to this many bytes apart.
+NEARBY = 16
 ITEMS_PER_BLOCK = 20_000
 # Bytes of documents walked over at a time.
 CHUNK = 1 << 20
@@ -58,13 +61,15 @@ class Walk:
     moves: np.ndarray
     sampled: list[int]
     keys: np.ndarray = field(default_factory=lambda: np.empty(0, "u8"))
-    owners: np.ndarray = field(default_factory=lambda: np.empty((0, 2), "i8"))
+    owners: np.ndarray = field(default_factory=lambda: np.empty((0, 2), "i4"))
     early: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, bool))
 
     @classmethod
     def random(cls, seed: int) -> Walk:
         r = np.random.default_rng(seed)
-        return cls(r.integers(0, 2, (STEPS, 256)), sorted(r.choice(STEPS, SAMPLED, replace=False).tolist()))
+        # One step of each stretch: steps close together would often sample the same byte.
+        stretch = STEPS // SAMPLED
+        return cls(r.integers(0, 2, (STEPS, 256)), (np.arange(SAMPLED) * stretch + r.integers(0, stretch, SAMPLED)).tolist())
 
     def hashes(self, text: np.ndarray, starts: np.ndarray, filtered: bool) -> tuple[np.ndarray, np.ndarray]:
         """The windows' starts and hashes; with ``filtered``, of those that may match an item."""
@@ -75,10 +80,10 @@ class Walk:
                 key = (key ^ byte) * np.uint64(0x9E3779B97F4A7C15)
                 key ^= key >> np.uint64(29)
                 seen += 1
-                if seen == EARLY and filtered:
+                if seen in EARLY and filtered:
                     alive = np.flatnonzero(self.early[(key & np.uint64(0xFFFFF)).astype("i8")])
                     at, key, byte, starts = at[alive], key[alive], byte[alive], starts[alive]
-                elif seen == EARLY:
+                elif seen in EARLY:
                     self.early[(key & np.uint64(0xFFFFF)).astype("i8")] = True
             at += self.moves[step].take(byte)
         return starts, key
@@ -89,11 +94,11 @@ class Walk:
         for n, item in enumerate(items):
             text = np.frombuffer(item + bytes(STEPS), np.uint8)
             starts = word_starts(text[:len(item)])
-            starts = starts[starts <= max(0, len(item) - STEPS)]
-            starts = starts[np.unique(np.linspace(0, len(starts) - 1, ITEM_STARTS).round().astype(int))]
+            # A walk moves at every other step on average.
+            starts = starts[starts <= max(0, len(item) - STEPS // 2)]
             found = self.hashes(text, starts, False)[1]
             keys.append(found)
-            owners.append(np.column_stack((np.full(len(starts), n), starts)))
+            owners.append(np.column_stack((np.full(len(starts), n), starts)).astype("i4"))
         if keys:
             keys, owners = np.concatenate(keys), np.concatenate(owners)
             order = keys.argsort(kind="stable")
@@ -109,11 +114,18 @@ class Walk:
         return np.column_stack((owner[:, 0], np.repeat(starts, n) - owner[:, 1]))
 
 
-def edit_distance_within(item: bytes, text: bytes) -> int:
-    """The least edit distance between ``item`` and any part of ``text`` (Myers, 1999)."""
+@lru_cache(1000)
+def _places(item: bytes) -> dict[int, int]:
+    """For each byte of ``item``, a number with a bit for each of its places."""
     masks: dict[int, int] = {}
     for n, byte in enumerate(item):
         masks[byte] = masks.get(byte, 0) | 1 << n
+    return masks
+
+
+def edit_distance_within(item: bytes, text: bytes) -> int:
+    """The least edit distance between ``item`` and any part of ``text`` (Myers, 1999)."""
+    masks = _places(item)
     every, last = (1 << len(item)) - 1, 1 << max(0, len(item) - 1)
     plus, minus, score, best = every, 0, len(item), len(item)
     for byte in text:
@@ -128,24 +140,41 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-def _edited(item: bytes, rate: float, r: np.random.Generator) -> bytes:
-    """A copy of an item in which about ``rate`` of the bytes are replaced, dropped or doubled."""
-    kind = np.where(r.random(len(item)) < rate, r.integers(1, 4, len(item)), 0)
-    return b"".join({0: item[n:n + 1], 1: b"e", 2: b"", 3: item[n:n + 1] * 2}[k] for n, k in enumerate(kind.tolist()))
+def _edited(item: bytes, edits: int, r: np.random.Generator) -> bytes:
+    """A copy of an item in which ``edits`` bytes are replaced, dropped or preceded by another."""
+    kind = np.zeros(len(item), int)
+    kind[r.choice(len(item), edits, replace=False)] = r.integers(1, 4, edits)
+    other = r.choice(np.frombuffer(item, np.uint8), len(item)).tobytes()
+    return b"".join((item[n:n + 1], other[n:n + 1], b"", other[n:n + 1] + item[n:n + 1])[k]
+                    for n, k in enumerate(kind.tolist()))
 
 
-def build_walks(items: list[bytes], recall: float = RECALL, edits: float = TYPICAL_EDITS) -> list[Walk]:
-    """Walks over the items, as many as it takes to find the share ``recall`` of edited copies."""
-    r = np.random.default_rng(1)
-    step = max(1, len(items) // 500)
-    copies = [(n, np.frombuffer(_edited(items[n], edits, r) + bytes(STEPS), np.uint8))
-              for n in range(0, len(items), step)]
-    walks, missed = [], copies
-    while len(walks) < MOST_REPEATS and (not walks or len(missed) > (1 - recall) * len(copies)):
+def edited_copies(items: list[bytes], max_edits: float, seed: int = 1) -> list[tuple[int, np.ndarray]]:
+    """Copies of items with the most edits allowed, each followed by other text: (item, text)."""
+    r = np.random.default_rng(seed)
+    chosen = np.linspace(0, len(items), COPIES, endpoint=False).astype(int).tolist()
+    return [(n, np.frombuffer(_edited(items[n], int(max_edits * len(items[n])), r) + b" " + items[n - 1] + bytes(STEPS),
+                              np.uint8)) for n in chosen]
+
+
+def missed_copies(walk: Walk, items: list[bytes], copies: list[tuple[int, np.ndarray]],
+                  max_edits: float) -> list[tuple[int, np.ndarray]]:
+    """The copies that no window of ``walk`` places where they are."""
+    def finds(n: int, text: np.ndarray) -> bool:
+        found = walk.matches(text, word_starts(text[:-STEPS]))
+        return bool((np.abs(found[found[:, 0] == n, 1]) <= max_edits * len(items[n])).any())
+    return [(n, text) for n, text in copies if not finds(n, text)]
+
+
+def build_walks(items: list[bytes], max_edits: float = MAX_EDITS, recall: float = RECALL) -> list[Walk]:
+    """Walks over the items, as many as it takes to find the share ``recall`` of copies with ``max_edits``."""
+    missed = edited_copies(items, max_edits)
+    allowed, walks = (1 - recall) * len(missed), []
+    while not walks or len(missed) > allowed:
         walk = Walk.random(len(walks))
         walk.add(items)
         walks.append(walk)
-        missed = [(n, t) for n, t in missed if n not in walk.matches(t, word_starts(t[:-STEPS]))[:, 0]]
+        missed = missed_copies(walk, items, missed, max_edits)
     return walks
 
 
@@ -158,7 +187,7 @@ class Finder:
         self.ids = [i for i, t in texts if len(t) >= SHORT]
         self.items = [t for _, t in texts if len(t) >= SHORT]
         self.max_edits = max_edits
-        self.walks = build_walks(self.items) if self.items else []
+        self.walks = build_walks(self.items, max_edits) if self.items else []
 
     def find(self, docs: list[bytes]) -> list[tuple[int, int, int, int]]:
         """(document, item id, start in the normalised text, edits) for each item found in each document."""
@@ -168,6 +197,7 @@ class Finder:
         found: dict[tuple[int, int], tuple[int, int]] = {}
         starts = word_starts(whole[:-STEPS])
         hits = [walk.matches(whole, starts) for walk in self.walks]
+        compared = (-1, -1, 0)
         for n, at in np.unique(np.concatenate(hits), axis=0).tolist() if hits else []:
             item = self.items[n]
             # The window's own document: the one that holds the middle of the item.
@@ -178,8 +208,11 @@ class Finder:
             slack = int(self.max_edits * len(item))
             if text[max(0, at):at + len(item)] == item:
                 edits = 0
+            elif compared[:2] == (doc, n) and at <= compared[2] + NEARBY:
+                continue
             else:
-                edits = edit_distance_within(item, text[max(0, at - slack):at + len(item) + slack])
+                edits = edit_distance_within(item, text[max(0, at - slack):max(0, at + len(item) + slack + NEARBY)])
+                compared = (doc, n, at)
             if edits <= slack:
                 found[doc, n] = min(found.get((doc, n), (edits, at)), (edits, at))
         rows = [(doc, self.ids[n], max(0, at), edits) for (doc, n), (edits, at) in found.items()]

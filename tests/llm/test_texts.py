@@ -65,6 +65,20 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_passages(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_copies_with_the_most_edits_allowed_are_found():
+    items = [words(n, 40).encode() for n in range(50)]
+    finder = decontamination.Finder(list(enumerate(items)))
+    r = random.Random(3)
+    copies = []
+    for item in items * 4:
+        copy = bytearray(item)
+        for at in r.sample(range(len(item)), len(item) // 5):
+            copy[at] = r.choice(b"abcdefgh ")
+        copies.append(words(len(copies), 20).encode() + b" " + copy)
+    found = {(doc, item) for doc, item, _, _ in finder.find(copies)}
+    assert sum((n, n % 50) in found for n in range(200)) >= 180
+
+
 def test_edit_distance():
     assert decontamination.edit_distance_within(b"kitten", b"a sitting cat") == 2
     assert decontamination.edit_distance_within(b"abc", b"") == 3
