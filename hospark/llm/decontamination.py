@@ -5,7 +5,8 @@ current byte at every step and moves on or waits by a random function of the
 step and the byte. Walks over similar texts fall into step again after an
 edit, so a small edit distance becomes a small Hamming distance, for which
 sampling a few steps is a locality-sensitive hash. Windows start at every word
-of a document and of each benchmark item. The walk is repeated with other
+of a document and of each benchmark item, and at every character of scripts
+that put no blanks between words. The walk is repeated with other
 random functions until copies of the items with as many edits as allowed are
 found with the wanted recall. A window leaves the walk as soon as its sampled
 bytes match no item, which saves work and changes nothing.
@@ -40,6 +41,9 @@ COPIES = 1000
 # One comparison covers windows that place an item up to this many bytes apart.
 NEARBY = 16
 ITEMS_PER_BLOCK = 20_000
+# Thai to Tibetan, Burmese, Khmer, Chinese and Japanese with their punctuation and wide forms.
+UNSPACED = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x312F), (0x31A0, 0xA4CF), (0xF900, 0xFAFF),
+            (0xFF00, 0xFFEF), (0x20000, 0x3FFFF)]
 # Bytes of documents walked over at a time.
 CHUNK = 1 << 20
 
@@ -49,9 +53,41 @@ def normalize(text: bytes) -> bytes:
     return b" ".join(text.lower().split())
 
 
+def _unspaced_pairs() -> np.ndarray:
+    """For each pair of bytes, whether a character of ``UNSPACED`` starts with it in UTF-8."""
+    pairs = np.zeros(1 << 16, bool)
+    for low, high in UNSPACED:
+        pairs[[int.from_bytes(chr(c).encode()[:2]) for c in range(low, high + 1, 32)]] = True
+    return pairs
+
+
+UNSPACED_PAIRS = _unspaced_pairs()
+
+
 def word_starts(text: np.ndarray) -> np.ndarray:
-    """Positions after a blank, and the first."""
-    return np.concatenate(([0], np.flatnonzero(text[:-1] == 32) + 1))
+    """The first position, those after a blank, and those of characters in scripts without blanks."""
+    start = np.concatenate(([True], text[:-1] == 32))
+    lead = np.flatnonzero(text[:-1] >= 0xE0)
+    start[lead[UNSPACED_PAIRS[text[lead].astype("i8") << 8 | text[lead + 1]]]] = True
+    return np.flatnonzero(start)
+
+
+def find_words(item: bytes, text: bytes) -> int:
+    """Where ``item`` first occurs in ``text`` as whole words, or -1.
+
+    Next to a character of a script without blanks, a word may start or end anywhere.
+    """
+    def parted(left: bytes, right: bytes) -> bool:
+        sides = left.decode(errors="ignore")[-1:], right.decode(errors="ignore")[:1]
+        return any(c in ("", " ") or any(low <= ord(c) <= high for low, high in UNSPACED) for c in sides)
+
+    at = text.find(item)
+    while at >= 0:
+        end = at + len(item)
+        if parted(text[max(0, at - 4):at], item[:4]) and parted(item[-4:], text[end:end + 4]):
+            return at
+        at = text.find(item, at + 1)
+    return -1
 
 
 @dataclass
@@ -218,7 +254,7 @@ class Finder:
         rows = [(doc, self.ids[n], max(0, at), edits) for (doc, n), (edits, at) in found.items()]
         for i, item in self.short:
             for doc, text in enumerate(texts):
-                if (at := (b" " + text + b" ").find(b" " + item + b" ")) >= 0:
+                if (at := find_words(item, text)) >= 0:
                     rows.append((doc, i, at, 0))
         return rows
 
@@ -232,7 +268,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float =
     bytes. Clean documents have no row.
 
     Null and empty documents and items match nothing. Items under 40 bytes must
-    occur unchanged and as whole words. Rows without a doc_id are searched like
+    occur unchanged and as whole words; in scripts without blanks between words
+    they may start and end at any character. Rows without a doc_id are searched like
     others, repeated rows are reported as often as they occur, and equal items
     are all reported. Other columns are ignored; if either table is empty, so is
     the result. A large benchmark is used in blocks of a bounded number of items.

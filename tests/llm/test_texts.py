@@ -79,6 +79,16 @@ def test_copies_with_the_most_edits_allowed_are_found():
     assert sum((n, n % 50) in found for n in range(200)) >= 180
 
 
+def test_passages_in_text_without_blanks():
+    r = random.Random(4)
+    script = lambda first, n: "".join(chr(first + r.randrange(40)) for _ in range(n))
+    for first in (0x4E00, 0x3042, 0x0E01):
+        long, short = script(first, 60), script(first, 9)
+        finder = decontamination.Finder([(1, long.encode()), (2, short.encode()), (3, b"art")])
+        docs = [script(first, 80) + long + script(first, 80), script(first, 30) + short + script(first, 30), "a party art"]
+        assert [row[:2] for row in sorted(finder.find([d.encode() for d in docs]))] == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_edit_distance():
     assert decontamination.edit_distance_within(b"kitten", b"a sitting cat") == 2
     assert decontamination.edit_distance_within(b"abc", b"") == 3
