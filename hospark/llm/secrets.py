@@ -1,10 +1,11 @@
 """Finds passwords, tokens and keys in texts.
 
-Long words that may be secrets are picked by their form. Most such words in
-ordinary text are something else: checksums, identifiers, paths. A random
+Values that may be secrets are picked by their form or by what stands before
+them; a word such as a line of JSON or an address may hold several. Most such
+values in ordinary text are something else: checksums, identifiers, paths. A random
 forest trained on labelled findings tells them apart by their length, the
 changes between kinds of characters, how much of them ordinary words cover,
-and the words before them.
+and the text before them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,16 @@ DICTIONARY_WORDS = 5000
 TREES = 40
 DEPTH = 8
 THRESHOLD = 0.5
-FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "hex", "path", "dotted", "assigned",
-            "secret_word", "harmless_word"]
+FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "hex", "path", "dotted", "punctuation",
+            "assigned", "secret_word", "harmless_word"]
+CREDENTIAL = "(?i)pass|pwd|token|secret|key|auth|cred"
+ASSIGNED = r"[=:][\"'\\ ]*$"
+HAS_FORM = "[0-9]|[A-Z]{16}"
+# What stands before a value, and the value: it ends at quotes, separators and assignments.
+_CHARACTERS = r"""[^"'`,;&=:]+(?::(?=//)[^"'`,;&=:]+)*"""
+VALUE = rf"""(.*?)((?![(){{}}\[\]<>]){_CHARACTERS}(?<![.)}}\]>\\])(?:=+(?![^"'`,;&]))?)"""
+# A value in quotes that holds separators itself.
+QUOTED = r"""((?:(?<![^"',;&{])[^"',;&{]*["']?[=:])?["'])([^"',;&=:]++[,;&=:][^"']*+)(?=["'])"""
 
 
 def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
@@ -32,38 +41,59 @@ def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
     return [r.word for r in top.collect()]
 
 
+def values(word: Column, before: Column) -> Column:
+    """The values in a word, each with its context: its own key, or else the words before it."""
+    gaps, found = (F.regexp_extract_all(word, F.lit(VALUE), F.lit(n)) for n in (1, 2))
+    keys, quoted = (F.regexp_extract_all(word, F.lit(QUOTED), F.lit(n)) for n in (1, 2))
+
+    def in_context(inside: Column, value: Column) -> Column:
+        own_key = inside.rlike(r"[\p{L}\p{N}]") & inside.rlike(ASSIGNED)
+        context = F.when(own_key, F.regexp_extract(inside, "[^/?#]*$", 0)).otherwise(F.concat_ws(" ", before, inside))
+        return F.struct(value.alias("value"), context.alias("context"))
+
+    plain = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("value"), F.concat(F.array(F.lit("")), found).alias("last")),
+                        lambda v: in_context(F.concat(v["last"], v["gap"]), v["value"]))
+    whole = F.transform(F.arrays_zip(keys.alias("key"), quoted.alias("value")), lambda v: in_context(v["key"], v["value"]))
+    return F.filter(F.array_distinct(F.concat(plain, whole)), lambda v: v["value"].isNotNull())
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """Words of ``docs`` (doc_id, text) that have the form of a secret.
+    """Values in ``docs`` (doc_id, text) that may be secrets.
 
-    Returns ``doc_id``, ``position`` (of the word, from 1), ``word`` and ``before``,
-    the two words before it. Such a word has at least 16 characters and a
-    digit, or a run of 16 capitals.
+    Returns ``doc_id``, ``position`` (of the word, from 1), ``word``, ``before`` (the
+    two words before it), ``value`` and ``context`` (the text that tells what the
+    value is). Values with a digit or a run of 16 capitals are taken from words of at
+    least 16 characters.
     """
     words = F.split(F.coalesce(F.col("text"), F.lit("")), r"\s+")
+    n = F.col("position")
 
-    def may_be_secret(n: Column) -> Column:
+    def may_hold_secret(n: Column) -> Column:
         word = F.element_at("words", n)
-        return (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]|[A-Z]{16}")
+        return (F.length(word) >= MIN_LENGTH) & word.rlike(HAS_FORM)
 
-    n = F.col("position")
     earlier = F.slice("words", F.greatest(n - 2, F.lit(1)), F.least(n - 1, F.lit(2)))
+    value, context = F.col("found.value"), F.col("found.context")
+    has_form = (F.length("word") >= MIN_LENGTH) & value.rlike(HAS_FORM)
     return (docs.select("doc_id", words.alias("words"))
             .select("doc_id", "words",
-                    F.explode(F.filter(F.sequence(F.lit(1), F.size("words")), may_be_secret)).alias("position"))
+                    F.explode(F.filter(F.sequence(F.lit(1), F.size("words")), may_hold_secret)).alias("position"))
             .select("doc_id", "position", F.element_at("words", n).alias("word"),
-                    F.array_join(earlier, " ").alias("before")))
+                    F.array_join(earlier, " ").alias("before"))
+            .select("*", F.explode(values(F.col("word"), F.col("before"))).alias("found"))
+            .where(has_form)
+            .select("doc_id", "position", "word", "before", value.alias("value"), context.alias("context")))
 
 
 def with_features(found: DataFrame, known: list[str]) -> DataFrame:
-    """Adds what the forest looks at to findings (word, before)."""
-    value = F.regexp_extract("word", r"([A-Za-z0-9+/_\-.:@]+=*)[^A-Za-z0-9]*$", 1)
+    """Adds what the forest looks at to findings (value, context)."""
     size = F.greatest(F.length("value"), F.lit(1))
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
     parts = F.split(F.lower("value"), "[^a-z]+")
     ordinary = F.split(F.lit(" ".join(known)), " ")
     covered = F.aggregate(F.array_intersect(parts, ordinary), F.lit(0), lambda n, w: n + F.length(w))
-    context = F.lower(F.concat_ws(" ", "before", F.expr("left(word, length(word) - length(value))")))
-    return (found.withColumn("value", value)
+    context = F.lower("context")
+    return (found
             .withColumns({
                 "length": F.length("value").cast("double"),
                 "digits": share("[0-9]"),
@@ -72,17 +102,22 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
                 "variety": F.size(F.array_distinct(F.split("value", ""))) / size,
                 "covered": covered / size,
                 "hex": F.col("value").rlike("^[0-9a-f]+$").cast("double"),
-                "path": F.col("word").rlike(r"://|^[~.]?/|\\").cast("double"),
+                "path": F.col("value").rlike(r"://|^[~.]?/|\\").cast("double"),
                 "dotted": share("[.:@]"),
-                "assigned": context.rlike("[=:][\"' ]*$").cast("double"),
-                "secret_word": context.rlike("pass|pwd|token|secret|key|auth|cred").cast("double"),
+                "punctuation": share(r"[^\p{L}\p{M}0-9+/_.:@=-]"),
+                "assigned": context.rlike(ASSIGNED).cast("double"),
+                "secret_word": context.rlike(CREDENTIAL).cast("double"),
                 "harmless_word": context.rlike("commit|sha|md5|sum|uuid|hash|version|order|path|file").cast("double"),
             }))
 
 
 def train(findings: DataFrame, known: list[str]) -> RandomForestClassificationModel:
-    """A forest trained on labelled findings (word, before, is_secret)."""
-    rows = with_features(findings.where("is_secret is not null and word is not null"), known)
+    """A forest trained on labelled findings (word, before, is_secret); a word's longest value is what its label is about."""
+    longest = F.reduce(values(F.col("word"), F.col("before")), F.lit(None).cast("struct<value:string,context:string>"),
+                       lambda a, b: F.when(F.length(a["value"]) >= F.length(b["value"]), a).otherwise(b))
+    labelled = (findings.where("is_secret is not null and word is not null")
+                .select("is_secret", longest.alias("found")).where("found is not null").select("is_secret", "found.*"))
+    rows = with_features(labelled, known)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     forest = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1)
     return forest.fit(vectors.select("features", F.col("is_secret").cast("double").alias("label")))
@@ -91,8 +126,8 @@ def train(findings: DataFrame, known: list[str]) -> RandomForestClassificationMo
 def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Secrets in ``docs`` (doc_id, text), judged by a forest trained on ``findings``.
 
-    Returns one row for each word that has the form of a secret: ``doc_id``,
-    ``position``, ``word``, ``score`` (0 to 1) and ``is_secret``, true from
+    Returns one row for each value that may be a secret: ``doc_id``, ``position``
+    and ``word`` that it stands in, ``value``, ``score`` (0 to 1) and ``is_secret``, true from
     ``threshold`` on. ``findings`` needs labelled rows of both kinds.
 
     Null and empty texts have no findings. Repeated rows and rows without a
@@ -104,4 +139,4 @@ def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) ->
     found = with_features(candidates(docs), known)
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
     score = vector_to_array("probability")[1]
-    return scored.select("doc_id", "position", "word", score.alias("score"), (score >= threshold).alias("is_secret"))
+    return scored.select("doc_id", "position", "word", "value", score.alias("score"), (score >= threshold).alias("is_secret"))

@@ -169,6 +169,15 @@ def test_secret_candidates(spark):
     assert [(r.doc_id, r.position, r.before) for r in got] == [(1, 6, "token =")]
 
 
+def test_every_value_of_a_word_is_a_candidate(spark):
+    # These credentials are made up for the test.
+    texts = ['{"token":"0123456789abcdef0123456789","user":"bob"}', "https://a.example/x?token=0123456789abcdef0123&state=ok",
+             "password=Xk9!vR2$mQ7#pL4w", '{"password":"Xk9,vR2;mQ7&pL4w"}']
+    got = {(r.doc_id, r.value, r.context.strip("\"'{ ")) for r in secrets.candidates(docs(spark, list(enumerate(texts)))).collect()}
+    assert {(0, "0123456789abcdef0123456789", 'token":'), (1, "0123456789abcdef0123", "token="),
+            (2, "Xk9!vR2$mQ7#pL4w", "password="), (3, "Xk9,vR2;mQ7&pL4w", 'password":')} <= got
+
+
 def test_secrets_are_told_from_harmless_words(spark):
     # All findings here are made up for the test.
     digits = [f"{n * 7919:08x}{n * 104729:012x}" for n in range(1, 60)]
