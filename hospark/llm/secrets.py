@@ -26,6 +26,8 @@ FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "he
 CREDENTIAL = "(?i)pass|pwd|token|secret|key|auth|cred"
 ASSIGNED = r"[=:][\"'\\ ]*$"
 HAS_FORM = "[0-9]|[A-Z]{16}"
+# What an ordinary word lacks.
+UNUSUAL = r"[0-9]|[a-z][A-Z]|[^\p{L}\p{M}'’.-]\p{L}"
 # What stands before a value, and the value: it ends at quotes, separators and assignments.
 _CHARACTERS = r"""[^"'`,;&=:]+(?::(?=//)[^"'`,;&=:]+)*"""
 VALUE = rf"""(.*?)((?![(){{}}\[\]<>]){_CHARACTERS}(?<![.)}}\]>\\])(?:=+(?![^"'`,;&]))?)"""
@@ -63,25 +65,28 @@ def candidates(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``position`` (of the word, from 1), ``word``, ``before`` (the
     two words before it), ``value`` and ``context`` (the text that tells what the
     value is). Values with a digit or a run of 16 capitals are taken from words of at
-    least 16 characters.
+    least 16 characters. Where the context names a credential, every value
+    assigned to it is taken, and otherwise each that is no ordinary word.
     """
     words = F.split(F.coalesce(F.col("text"), F.lit("")), r"\s+")
     n = F.col("position")
 
     def may_hold_secret(n: Column) -> Column:
         word = F.element_at("words", n)
-        return (F.length(word) >= MIN_LENGTH) & word.rlike(HAS_FORM)
+        near = F.slice("named", F.greatest(n - 2, F.lit(1)), F.least(n, F.lit(3)))
+        return ((F.length(word) >= MIN_LENGTH) & word.rlike(HAS_FORM)) | F.array_contains(near, True)
 
     earlier = F.slice("words", F.greatest(n - 2, F.lit(1)), F.least(n - 1, F.lit(2)))
     value, context = F.col("found.value"), F.col("found.context")
     has_form = (F.length("word") >= MIN_LENGTH) & value.rlike(HAS_FORM)
     return (docs.select("doc_id", words.alias("words"))
+            .select("doc_id", "words", F.transform("words", lambda w: w.rlike(CREDENTIAL)).alias("named"))
             .select("doc_id", "words",
                     F.explode(F.filter(F.sequence(F.lit(1), F.size("words")), may_hold_secret)).alias("position"))
             .select("doc_id", "position", F.element_at("words", n).alias("word"),
                     F.array_join(earlier, " ").alias("before"))
             .select("*", F.explode(values(F.col("word"), F.col("before"))).alias("found"))
-            .where(has_form)
+            .where(has_form | (context.rlike(CREDENTIAL) & (context.rlike(ASSIGNED) | value.rlike(UNUSUAL))))
             .select("doc_id", "position", "word", "before", value.alias("value"), context.alias("context")))
 
 

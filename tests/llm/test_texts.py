@@ -178,6 +178,13 @@ def test_every_value_of_a_word_is_a_candidate(spark):
             (2, "Xk9!vR2$mQ7#pL4w", "password="), (3, "Xk9,vR2;mQ7&pL4w", 'password":')} <= got
 
 
+def test_short_and_digit_free_credentials_are_candidates(spark):
+    # These credentials are made up for the test.
+    texts = ["password: S3cret!x", "api_key = QwErTyUiOpAsDfGhJkLz", "pwd=hunter", "the password is Ab!cd", "a plain hunter"]
+    got = {(r.doc_id, r.value) for r in secrets.candidates(docs(spark, list(enumerate(texts)))).collect()}
+    assert got == {(0, "S3cret!x"), (1, "QwErTyUiOpAsDfGhJkLz"), (2, "hunter"), (3, "Ab!cd")}
+
+
 def test_secrets_are_told_from_harmless_words(spark):
     # All findings here are made up for the test.
     digits = [f"{n * 7919:08x}{n * 104729:012x}" for n in range(1, 60)]
