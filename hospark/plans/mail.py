@@ -19,11 +19,13 @@ from hospark import config
 from hospark.functions import as_timestamp, month_start, safe_key, sender_label
 from hospark.session import materialize, run_dir
 from hospark.sinks import write_report, write_split
+from hospark.sources import mail_store
 from hospark.sources.mail import (
-    attachment_parts, ingest_mail_archive, mail_attachments, parse_mail, read_sheets, write_attachments,
+    attachment_parts, mail_attachments, parse_mail, read_sheets, write_attachments,
 )
 from hospark.sources.tables import read_table
 
+
 def _messages(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("error").isNull())
 
@@ -264,11 +266,19 @@ def _archive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_ingest_mail_archive(spark, source_dir):
-    return ingest_mail_archive(_archive(spark, source_dir))
+    return mail_store.add_messages(_archive(spark, source_dir), run_dir(spark, "mail_store"))
 
 
 def run_extract_mail_attachments(spark, source_dir):
-    return mail_attachments(parse_mail(_archive(spark, source_dir), with_parts=True))
+    store = run_dir(spark, "mail_store")
+    mail_store.add_attachments(_archive(spark, source_dir), store)
+    return mail_store.stored_attachments(spark, store)
+
+
+def run_attachment_store(spark, source_dir):
+    store = run_dir(spark, "mail_store")
+    mail_store.add_attachments(_archive(spark, source_dir), store)
+    return mail_store.distinct_attachments(spark, store)
 
 
 def run_read_task_sheets(spark, source_dir):

@@ -328,6 +328,8 @@ def ingest_mail_archive(mail_archive: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- attachments
 
 _UNSAFE = r"[/\\\x00-\x1f\x7f]|\.\."
+_EXTENSION = r"\.[^._]*$"
+_NUMBERED = r"(?s)^(.*)_([1-9]\d{0,17})(\.[^._]*)?$"
 
 
 def attachment_parts(parsed: DataFrame) -> DataFrame:
@@ -350,24 +352,33 @@ def mail_attachments(parsed: DataFrame) -> DataFrame:
     return parts.drop("sender_address", "sent_local").join(saved_names(parts), ["path", "part_no"])
 
 
-def saved_names(parts: DataFrame) -> DataFrame:
-    """(path, part_no, saved_name) for attachment parts; see ``mail_attachments``."""
+def saved_names(parts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """(path, part_no, saved_name) for attachment parts, unique among them and those ``stored`` before.
+
+    The first part of a name keeps it; each further one gets the next number
+    whose name is not that of another part.
+    """
     stamp = F.coalesce(F.date_format("sent_local", "yyyyMMdd"), F.lit("nodate"))
     base = F.regexp_replace(F.concat_ws("_", F.coalesce("sender_address", F.lit("unknown")), stamp, "filename"),
                             _UNSAFE, "_")
     named = parts.select("path", "part_no", base.alias("_base")).withColumn(
         "_n", F.row_number().over(Window.partitionBy("_base").orderBy("path", "part_no")) - 1)
-    ext = F.regexp_extract("_base", r"(\.[^._]*)$", 1)
-    stem = F.expr("substring(_base, 1, length(_base) - length(regexp_extract(_base, '(\\\\.[^._]*)$', 1)))")
-    saved = F.when(F.col("_n") == 0, F.col("_base")).otherwise(F.concat(stem, F.lit("_"), F.col("_n"), ext))
-    # A suffixed name can still equal another file's own name (a stored
-    # 'report_1.xlsx'); such rare second clashes get a tag derived from the
-    # message path and part number, which is unique per attachment.
-    named = named.withColumn("_saved", saved).withColumn(
-        "_clash", F.count(F.lit(1)).over(Window.partitionBy("_saved")))
-    tag = F.substring(F.sha2(F.concat_ws("#", "path", F.col("part_no").cast("string")), 256), 1, 12)
-    final = F.when(F.col("_clash") > 1, F.concat(F.col("_saved"), F.lit("_"), tag)).otherwise(F.col("_saved"))
-    return named.select("path", "part_no", final.alias("saved_name"))
+    used = named.where("_n = 0").select(F.col("_base").alias("_name"))
+    if stored is not None:
+        used = used.unionByName(stored.select(F.col("saved_name").alias("_name")))
+        old = stored.select(F.col("saved_name").alias("_base"), F.lit(1).alias("_old"))
+        named = named.join(old, "_base", "left").withColumn("_n", F.col("_n") + F.coalesce("_old", F.lit(0)))
+    # Names that already look like a numbered one, by the name that they would be a number of.
+    numbered = [F.regexp_extract("_name", _NUMBERED, n) for n in (1, 2, 3)]
+    taken = (used.where(F.col("_name").rlike(_NUMBERED))
+             .select(F.concat(numbered[0], numbered[2]).alias("_base"), numbered[1].cast("long").alias("_number"))
+             .groupBy("_base").agg(F.array_sort(F.collect_set("_number")).alias("_taken")))
+    number = F.aggregate(F.coalesce("_taken", F.array().cast("array<bigint>")), F.col("_n").cast("long"),
+                         lambda free, used: F.when(used <= free, free + 1).otherwise(free))
+    ext = F.regexp_extract("_base", _EXTENSION, 0)
+    stem = F.substring("_base", F.lit(1), F.length("_base") - F.length(ext))
+    return named.join(taken, "_base", "left").select("path", "part_no", F.when(F.col("_n") == 0, F.col("_base")).otherwise(
+        F.concat(stem, F.lit("_"), number, ext)).alias("saved_name"))
 
 
 def write_attachments(attachments: DataFrame, path: str, overwrite: bool = False) -> None:
