@@ -20,7 +20,6 @@ from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from hospark.functions import as_timestamp
 from hospark.session import materialize, run_dir
 from hospark.sinks import append_outbox
 from hospark.sources.tables import read_table
+from hospark.state import StateLog
 
 log = logging.getLogger(__name__)
 
@@ -131,46 +131,21 @@ def audit_changes_by_user(audit_log: DataFrame, users: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- state and sweeps
 
-def _state_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """All committed versions of the cursor table (column ``v``), or None before the first."""
-    try:
-        return spark.read.parquet(state_path)
-    except AnalysisException:
-        return None
-
-
-def _last_version(spark: SparkSession, state_path: str) -> int:
-    """The number of the newest committed version, 0 before the first."""
-    versions = _state_versions(spark, state_path)
-    return versions.agg(F.max("v")).first()[0] if versions is not None else 0
+def cursor_state(spark: SparkSession, state_path: str) -> StateLog:
+    """The saved cursors: the newest version of each source table's cursor."""
+    return StateLog(spark, state_path, CURSOR_SCHEMA,
+                    lambda rows: rows.groupBy("source_table").agg(F.max_by("cursor_ts", "v").alias("cursor_ts")))
 
 
 def read_cursor_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The newest saved version of the cursor table, or an empty one on the first run.
-
-    Versions are folders ``v=<n>``; a write that did not commit leaves no
-    visible files, so the newest visible version is always a whole one.
-    """
-    versions = _state_versions(spark, state_path)
-    if versions is None:
-        return spark.createDataFrame([], CURSOR_SCHEMA)
-    newest = versions.agg(F.max("v").alias("v"))
-    return versions.join(newest, "v").select("source_table", F.col("cursor_ts").cast("timestamp_ntz"))
+    """The saved cursor of each source table, or no rows on the first run."""
+    return cursor_state(spark, state_path).read()
 
 
 def upsert_cursor_state(spark: SparkSession, state_path: str, advanced: DataFrame, sweeps: int = 1) -> None:
-    """Writes a new state version: advanced tables replace their rows, others stay.
-
-    The version number counts the ``sweeps`` made so far.
-
-    Each version is a new folder, so a crash mid-write leaves the previous
-    version as the current one.
-    """
-    last = _last_version(spark, state_path)
-    old = read_cursor_state(spark, state_path)
-    new = advanced.select("source_table", "cursor_ts")
-    merged = old.join(new.select("source_table"), "source_table", "left_anti").unionByName(new)
-    merged.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/v={last + sweeps}")
+    """Saves the cursors of the ``advanced`` tables; others stay. Versions count the ``sweeps`` made so far."""
+    state = cursor_state(spark, state_path)
+    state.add(advanced, state.version() + sweeps)
 
 
 def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.AUDIT_FLOOR,
@@ -189,7 +164,7 @@ def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.
     else:
         spark = audit_log.sparkSession
         sources = {"change log": lambda: audit_log}
-    version = _last_version(spark, state_path)
+    version = cursor_state(spark, state_path).version()
     state = materialize(read_cursor_state(spark, state_path))
     pages, advanced = [], []
     for name, read in sources.items():
@@ -208,7 +183,7 @@ def audit_poll_sweep(audit_log, state_path: str, outbox_path: str, floor=config.
     digests = materialize(digest(reduce(DataFrame.unionByName, pages)))
     # A sweep repeated after a crash reads the same state and replaces its own messages.
     append_outbox(digest_messages(digests).withColumn("sweep_id", F.lit(f"sweep-{version + 1}")), outbox_path,
-                  ["sweep_id", "source_table"])
+                  f"sweep-{version + 1}")
     upsert_cursor_state(spark, state_path, reduce(DataFrame.unionByName, advanced))
     return digests
 
@@ -242,7 +217,7 @@ def audit_sweeps_until_empty(audit_log: DataFrame, state_path: str, outbox_path:
     counts only, while the rows themselves stay spread.
     """
     spark = audit_log.sparkSession
-    version = _last_version(spark, state_path)
+    version = cursor_state(spark, state_path).version()
     state = materialize(read_cursor_state(spark, state_path))
     new = audit_new_rows(audit_log, state, floor)
     sweeps = (new.groupBy("source_table", "log_ts").agg(F.count(F.lit(1)).alias("rows"))
@@ -251,7 +226,7 @@ def audit_sweeps_until_empty(audit_log: DataFrame, state_path: str, outbox_path:
     delivered = materialize(new.join(sweeps, ["source_table", "log_ts"]).select("sweep", *ENVELOPE))
     messages = digest_messages(digest(delivered, "sweep"), "sweep").withColumn(
         "sweep_id", F.concat(F.lit("sweep-"), F.col("sweep") + version)).drop("sweep")
-    append_outbox(messages.repartition("sweep_id"), outbox_path, ["sweep_id", "source_table"])
+    append_outbox(messages, outbox_path, f"sweep-{version + 1}")
     last = delivered.agg(F.max("sweep")).first()[0] or 0
     # The sweep that finds nothing counts too.
     upsert_cursor_state(spark, state_path, _advanced(audit_log.select("source_table").distinct(), delivered, state, floor),
@@ -282,8 +257,8 @@ def emit_change_digest(audit_log: DataFrame, outbox_path: str, cursors=None, flo
     so writing the same run again replaces its messages instead of adding more.
     """
     digests = materialize(audit_change_digest(audit_log, cursors, floor, n))
-    messages = digest_messages(digests).withColumn("sweep_id", F.lit(key or uuid.uuid4().hex))
-    append_outbox(messages, outbox_path, ["sweep_id", "source_table"])
+    key = key or uuid.uuid4().hex
+    append_outbox(digest_messages(digests).withColumn("sweep_id", F.lit(key)), outbox_path, key)
     return digests
 
 

@@ -91,14 +91,14 @@ def deletion_alert_outbox(deleted: DataFrame, visits: DataFrame, users: DataFram
                           outbox_path: str) -> DataFrame:
     """The daily job: appends the previous day's deletion alert to the outbox, once per day.
 
-    The outbox is partitioned by day and a rerun replaces that day's message,
+    Each day's message is a write of its own and a rerun replaces it,
     so the same day is never mailed twice.
     """
     day = (as_of.date() if isinstance(as_of, dt.datetime) else as_of) - dt.timedelta(days=1)
     message = deletion_alert(deleted_services_by_user(deleted, visits, users, catalog, as_of), day)
     message = materialize(message)
     if not message.isEmpty():
-        append_outbox(message, outbox_path, ["day"])
+        append_outbox(message, outbox_path, str(day))
     return message.select(*OUTBOX_COLUMNS)
 
 

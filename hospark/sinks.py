@@ -70,13 +70,12 @@ def replace_months(df: DataFrame, months: Sequence[dt.date], path: str) -> None:
         df.drop("month").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/month={month}")
 
 
-def append_outbox(messages: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Appends (subject, body) messages idempotently.
+def append_outbox(messages: DataFrame, path: str, write_id: str) -> None:
+    """Appends messages (subject, body and the columns that tell them apart) to an outbox.
 
-    ``key`` columns (such as the day, or the micro-batch id and table) become
-    partition folders and only those partitions are replaced, so writing the
-    same messages again leaves exactly one copy.
+    All messages of one write lie together under its ``write_id`` (such as the day or
+    the micro-batch), so a backlog of many messages makes few files. The same
+    write made again replaces its messages.
     """
-    (messages.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*key).parquet(path))
+    (messages.withColumn("write_id", F.lit(write_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("write_id").parquet(path))

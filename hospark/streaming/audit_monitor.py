@@ -9,8 +9,6 @@ exactly once; a replayed batch overwrites its own output.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,8 +20,6 @@ from hospark.sinks import append_outbox
 from hospark.sources.tables import stream_table
 from hospark.streaming.common import read_batches, trigger_options, write_batch
 
-log = logging.getLogger(__name__)
-
 DELIVERED_COLUMNS = ["source_table", "log_ts", "row_id", "landed_ts", "payload"]
 DELIVERED_SCHEMA = ("source_table string, log_ts timestamp_ntz, row_id bigint, landed_ts timestamp_ntz, "
                     "payload string")
@@ -37,14 +33,22 @@ def start_audit_monitor(spark: SparkSession, source_dir: str, sink_path: str, ou
     rows = (stream_table(spark, source_dir, "audit_log", max_files_per_trigger)
             .filter(F.col("log_ts") > as_timestamp(floor)).select(*DELIVERED_COLUMNS))
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, sink_path)
-        append_outbox(batch_messages(batch, batch_id, sink_path), outbox_path, ["batch_id", "source_table"])
-
-    return (rows.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint_path)
+    return (rows.writeStream
+            .foreachBatch(lambda batch, batch_id: deliver(batch, batch_id, sink_path, outbox_path, f"batch-{batch_id}"))
+            .option("checkpointLocation", checkpoint_path)
             .trigger(**trigger_options(every_seconds, available_now)).start())
 
 
+def deliver(batch: DataFrame, batch_id: int, sink_path: str, outbox_path: str, write_id: str) -> None:
+    """Stores the rows of a micro-batch and one message per source table; a repeated batch replaces both."""
+    batch = batch.persist()
+    try:
+        write_batch(batch, batch_id, sink_path)
+        append_outbox(batch_messages(batch, batch_id, sink_path), outbox_path, write_id)
+    finally:
+        batch.unpersist()
+
+
 def batch_messages(batch: DataFrame, batch_id: int, sink_path: str) -> DataFrame:
     """One outbox message per source table in a micro-batch.
 
@@ -81,42 +85,3 @@ AUDIT_CHANGE_MONITOR_SQL = f"""
 SELECT source_table, log_ts, row_id, landed_ts, payload FROM audit_log
 WHERE log_ts > TIMESTAMP '{config.AUDIT_FLOOR:%Y-%m-%d %H:%M:%S}'
 """
-
-
-def start_raw_log_monitors(spark: SparkSession, sources: dict[str, str], sink_path: str, outbox_path: str,
-                           checkpoint_root: str, floor=config.AUDIT_FLOOR, time_column: str = "LOG_DATE",
-                           every_seconds: int = config.AUDIT_POLL_SECONDS,
-                           available_now: bool = False) -> dict[str, StreamingQuery]:
-    """One stream per raw change-log folder, each with its own checkpoint.
-
-    A source's columns are known only when it is read, so each stream takes
-    the schema of the files already there and puts its rows into the envelope
-    (the whole row as a JSON payload, nulls kept). A source that cannot be read
-    is skipped and a failing stream stops only itself; all write into the same
-    delivered-rows table and outbox, keyed by source table and batch.
-    """
-    queries: dict[str, StreamingQuery] = {}
-    for name, path in sources.items():
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception as exc:  # an unreadable source must not stop the others
-            log.warning("skipping audit source %s: %s", name, exc)
-            continue
-        raw = spark.readStream.schema(schema).parquet(path)
-        rows = raw.select(
-            F.lit(name).alias("source_table"), F.col(time_column).cast("timestamp_ntz").alias("log_ts"),
-            F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns]),
-                                 {"ignoreNullFields": "false"})).alias("row_id"),
-            F.localtimestamp().alias("landed_ts"),
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns]), {"ignoreNullFields": "false"})
-            .alias("payload")).filter(F.col("log_ts") > as_timestamp(floor))
-
-        def deliver(batch: DataFrame, batch_id: int, name=name) -> None:
-            part = f"{sink_path}/source_table={name}"
-            write_batch(batch.drop("source_table"), batch_id, part)
-            append_outbox(batch_messages(batch, batch_id, part), outbox_path, ["batch_id", "source_table"])
-
-        queries[name] = (rows.writeStream.foreachBatch(deliver)
-                         .option("checkpointLocation", f"{checkpoint_root}/{name}")
-                         .trigger(**trigger_options(every_seconds, available_now)).start())
-    return queries

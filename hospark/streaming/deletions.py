@@ -1,9 +1,9 @@
 """Streaming count and catalogue value of deleted services per day and user.
 
 Each micro-batch is priced with stream-static joins to the user directory and
-the service catalogue, reduced to one partial row per (day, user) and written
-under its batch id. The running result is the sum of the partials, so the job
-keeps no unbounded state and a replayed batch simply replaces its partials.
+the service catalogue, reduced to one partial row per (day, user) and added to
+a compacted log under its batch number. The running result is the sum of the
+partials; a replayed batch finds its partials there and adds nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hospark.plans.deletions import priced_deletions
 from hospark.session import run_dir
 from hospark.sources.tables import read_table, stream_table
-from hospark.streaming.common import read_batches, trigger_options, write_batch
+from hospark.state import StateLog
+from hospark.streaming.common import trigger_options
 
 PARTIALS_SCHEMA = "day date, user_name string, deletions bigint, amount decimal(28,2)"
 
@@ -29,17 +30,22 @@ def start_daily_deletions(spark: SparkSession, source_dir: str, partials_path: s
     def fold(batch: DataFrame, batch_id: int) -> None:
         part = (batch.groupBy(F.to_date("log_ts").alias("day"), "user_name")
                 .agg(F.count(F.lit(1)).alias("deletions"), F.sum("price").alias("amount")))
-        write_batch(part, batch_id, partials_path)
+        _totals(spark, partials_path).add(part, batch_id + 1)
 
     return (priced.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_path)
             .trigger(**trigger_options(every_seconds, available_now)).start())
 
 
+def _totals(spark: SparkSession, partials_path: str) -> StateLog:
+    return StateLog(spark, partials_path, PARTIALS_SCHEMA,
+                    lambda rows: rows.groupBy("day", "user_name").agg(
+                        F.sum("deletions").alias("deletions"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
+
+
 def daily_deletions(spark: SparkSession, partials_path: str) -> DataFrame:
     """The current result: partial counts and amounts summed per day and user."""
-    return (read_batches(spark, partials_path, PARTIALS_SCHEMA).groupBy("day", "user_name")
-            .agg(F.sum("deletions").cast("long").alias("deletions"),
-                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
+    return _totals(spark, partials_path).read().withColumn(
+        "amount", F.coalesce("amount", F.lit(0)).cast("decimal(38,2)"))
 
 
 def run_daily_deletions_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from hospark.plans import deletions as X
 from hospark.sources.tables import read_table
 from hospark.streaming import audit_monitor as M
 from hospark.streaming import deletions as XS
+from hospark.streaming.raw_logs import catch_up_raw_logs
 from tests.compare import assert_same
 
 CASES = [
@@ -162,18 +163,16 @@ def test_empty_ledger_selection_writes_nothing(spark, sf001, tmp_path):
     assert rows.count() == 0 and not out.exists()
 
 
-def test_raw_log_monitors_run_one_stream_per_source(spark, tmp_path):
+def test_raw_logs_are_read_one_by_one(spark, tmp_path):
     # Made-up change-log folders; the third source does not exist.
     a = spark.createDataFrame([("2025-11-04 10:00:00", 7, "ins"), ("2025-11-02 10:00:00", 7, "old")],
                               "LOG_DATE string, LOG_USERID int, NOTE string")
     b = spark.createDataFrame([("2025-11-05 09:00:00", "Şəki", None)], "LOG_DATE string, CITY string, V double")
     a.write.parquet(str(tmp_path / "a")), b.write.parquet(str(tmp_path / "b"))
     base = str(tmp_path)
-    queries = M.start_raw_log_monitors(spark, {"t.a": f"{base}/a", "t.b": f"{base}/b", "t.c": f"{base}/c"},
-                                       f"{base}/out", f"{base}/box", f"{base}/ck", available_now=True)
-    assert set(queries) == {"t.a", "t.b"}
-    for q in queries.values():
-        q.awaitTermination()
+    failed = catch_up_raw_logs(spark, {"t.a": f"{base}/a", "t.b": f"{base}/b", "t.c": f"{base}/c"},
+                               f"{base}/out", f"{base}/box", f"{base}/ck", time_column="LOG_DATE")
+    assert set(failed) == {"t.c"}
     out = {r.source_table: r for r in spark.read.parquet(f"{base}/out").collect()}
     assert set(out) == {"t.a", "t.b"} and '"V":null' in out["t.b"].payload
     assert spark.read.parquet(f"{base}/box").count() == 2

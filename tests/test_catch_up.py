@@ -26,7 +26,7 @@ def test_catching_up_equals_single_sweeps(spark, tmp_path):
     assert len(got) == len(rows) - 2
 
     def saved(name):
-        return sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}").collect()))
+        return sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}").drop("write_id").collect()))
 
     assert saved("outbox") == saved("outbox1")
     states = [audit.read_cursor_state(spark, f"{tmp_path}/{s}") for s in ("state", "state1")]
