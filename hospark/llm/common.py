@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hospark.session import materialize
+
 # Rows of one Arrow batch that Python holds as objects at a time.
 SLICE_ROWS = 256
 
@@ -39,7 +41,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The batches in pieces whose ``column`` holds about ``size`` bytes; a longer value is a piece of its own."""
     for batch in batches:
-        total = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False).astype("i8"))
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        total = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype("i8"))
         start = 0
         while start < batch.num_rows:
             before = int(total[start - 1]) if start else 0
@@ -48,6 +51,18 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> It
             start = end
 
 
+def stored_row() -> Column:
+    """What tells apart the rows of a table that is read from its stored files: the file and the place in it."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+
+
+def with_row(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``docs`` with a column ``_row`` that differs between all rows, also equal ones: ``row``, or a saved number."""
+    if row is None:
+        return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return docs.withColumn("_row", row)
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

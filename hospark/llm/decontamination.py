@@ -259,6 +259,16 @@ class Finder:
         return rows
 
 
+def _finders(benchmark: DataFrame, max_edits: float) -> Iterator[Finder]:
+    """A finder for each block of items."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("body")).where(
+        "body is not null")
+    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == block).collect()
+        yield Finder(sorted(((i, bytes(b)) for i, b in rows), key=lambda r: (r[0] is None, r)), max_edits)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """Items of ``benchmark`` (item_id, text) that occur in ``docs`` (doc_id, text).
 
@@ -275,9 +285,6 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float =
     the result. A large benchmark is used in blocks of a bounded number of items.
     """
     schema = "doc_id long, item_id long, start long, edits long"
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("body")).where(
-        "body is not null")
-    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), body.alias("body"))
 
@@ -291,17 +298,25 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float =
         return texts.mapInArrow(compute, schema)
 
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == block).collect()
-        part = search(Finder(sorted((i, bytes(b)) for i, b in rows), max_edits))
+    for finder in _finders(benchmark, max_edits):
+        part = search(finder)
         found = part if found is None else found.unionByName(part)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of ``benchmark``; rows without a doc_id stay."""
-    found = benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a passage of ``benchmark``, whatever their doc_id."""
+    def without(finder: Finder) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in byte_slices(batches, "text", CHUNK):
+                texts = part.column("text").cast(pa.binary()).to_pylist()
+                hit = {doc for doc, *_ in finder.find([t or b"" for t in texts])}
+                yield part.filter(pa.array([n not in hit for n in range(part.num_rows)], pa.bool_()))
+        return docs.mapInArrow(keep, docs.schema)
+
+    for finder in _finders(benchmark, MAX_EDITS):
+        docs = without(finder)
+    return docs
 
 
 def run_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,22 +11,22 @@ are then put together by the text's SHA-256.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hospark.llm.common import lower_ascii, partitions, read
+from hospark.llm.common import lower_ascii, partitions, read, with_row
 from hospark.session import materialize
 
 HEAD_CHARS = 48
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
+def exact_groups(docs: DataFrame, *also: str) -> DataFrame:
     """The group of equal texts that each row of ``docs`` (doc_id, text) belongs to.
 
     Texts are equal when they are identical after lower-casing A-Z. Returns one
     row per input row: ``doc_id``, ``keep_id`` (the largest doc_id of the group),
     ``group_size``, ``kept`` (true for one row of each group) and
-    ``text_sha256`` (of the normalised text in UTF-8).
+    ``text_sha256`` (of the normalised text in UTF-8), and the columns ``also``.
 
     A null text counts as empty, and empty texts form a group. If the row that
     stays occurs several times, one occurrence is kept. Rows without a doc_id
@@ -35,8 +35,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """
     slices = partitions(docs.sparkSession)
     body = F.coalesce(F.col("text"), F.lit(""))
-    ranged = (docs.select("doc_id", body.alias("body"))
-              .select("doc_id", "body",
+    ranged = (docs.select(*also, "doc_id", body.alias("body"))
+              .select(*also, "doc_id", "body",
                       lower_ascii(F.substring("body", 1, HEAD_CHARS)).alias("head"),
                       F.octet_length("body").alias("size"),
                       F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"))
@@ -44,12 +44,12 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("head", "size", "slice", "content")
     newest_first = same.orderBy(F.col("doc_id").desc_nulls_last())
     local = materialize(
-        ranged.select("doc_id", "head", "size", "slice", lower_ascii(F.col("body")).alias("content"))
-        .select("doc_id", "slice", "content",
+        ranged.select(*also, "doc_id", "head", "size", "slice", lower_ascii(F.col("body")).alias("content"))
+        .select(*also, "doc_id", "slice", "content",
                 F.row_number().over(newest_first).alias("nth"),
                 F.max("doc_id").over(same).alias("slice_keep"),
                 F.count(F.lit(1)).over(same).alias("slice_size"))
-        .select("doc_id", "slice", "nth", "slice_keep", "slice_size",
+        .select(*also, "doc_id", "slice", "nth", "slice_keep", "slice_size",
                 F.sha2("content", 256).alias("text_sha256")))
 
     whole = Window.partitionBy("text_sha256")
@@ -61,17 +61,19 @@ def exact_groups(docs: DataFrame) -> DataFrame:
                       (F.row_number().over(best_slice) == 1).alias("has_kept")))
     return (local.join(groups, ["text_sha256", "slice"])
             .select("doc_id", "keep_id", "group_size",
-                    (F.col("has_kept") & (F.col("nth") == 1)).alias("kept"), "text_sha256"))
+                    (F.col("has_kept") & (F.col("nth") == 1)).alias("kept"), "text_sha256", *also))
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts: the one with the largest doc_id.
 
-    All columns are returned as they are. Rows without a doc_id cannot be told
-    apart and are all kept.
+    All columns are returned as they are. Of repeated rows one stays, and a row
+    without a doc_id stays if its whole group has none, once. ``row`` tells rows apart
+    (see ``with_row``).
     """
-    dropped = exact_groups(docs).where(~F.col("kept") & (F.col("doc_id") != F.col("keep_id"))).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row(docs, row)
+    dropped = exact_groups(rows, "_row").where(~F.col("kept")).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def run_exact_groups(spark: SparkSession, source_dir: str) -> DataFrame:

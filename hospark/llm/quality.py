@@ -214,13 +214,20 @@ def quality_scores(docs: DataFrame, network: Network, threshold: float = THRESHO
 
 def keep_good(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None,
               threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the texts that score below ``threshold``; rows without a doc_id stay.
+    """``docs`` without the texts that score below ``threshold``.
 
-    The network learns from the labelled rows of ``labelled_docs``, by default of ``docs``.
+    Each row is judged by its own text, whatever its doc_id. The network learns from
+    the labelled rows of ``labelled_docs``, by default of ``docs``.
     """
     network = train_on(docs if labelled_docs is None else labelled_docs, labels)
-    rejected = quality_scores(docs, network, threshold).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(network)
+        for part in slices(batches):
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            yield part.filter(pa.array([scorer.score(t or b"") >= threshold for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def run_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hospark.llm.common import read, slices
+from hospark.llm.common import read, slices, with_row
 from hospark.llm.components import connected_components
 from hospark.session import materialize
 
@@ -52,17 +53,17 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of each row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *also: str) -> DataFrame:
+    """``doc_id``, ``bits`` (the fingerprint as a signed long) and the columns ``also`` of each row of ``docs``."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             prints = np.array([simhash(t, shingle_words) for t in part.column("body").to_pylist()], "<u8")
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view("<i8"))],
-                                             ["doc_id", "bits"])
+            kept = ["doc_id", *also]
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(prints.view("<i8"))], [*kept, "bits"])
 
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return (docs.select(F.col("doc_id").cast("long"), body.alias("body"))
-            .mapInArrow(compute, "doc_id long, bits long"))
+    rows = docs.select(F.col("doc_id").cast("long"), *also, body.alias("body"))
+    return rows.mapInArrow(compute, T.StructType([*rows.drop("body").schema, T.StructField("bits", T.LongType())]))
 
 
 def _spread(count: int, max_bits: int) -> int:
@@ -158,30 +159,44 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, tile: int = T
     return tiled.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
-def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, *also: str) -> DataFrame:
     """The group of near-duplicates that each row of ``docs`` (doc_id, text) belongs to.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, the
     smallest doc_id reachable over fingerprints that differ in at most
-    ``max_bits`` bits. Null and empty texts have fingerprint zero and are linked
-    like any other. Repeated rows are returned as often as they occur. A row
-    without a doc_id takes part under its fingerprint and gets that group's id.
-    Other columns are ignored; an empty table gives an empty result.
+    ``max_bits`` bits, and the columns ``also``. Null and empty texts have fingerprint
+    zero and are linked like any other. Repeated rows are returned as often as they
+    occur. A row without a doc_id takes part in links; ``component_id`` is null only if
+    its whole group has none. Other columns are ignored; an empty table gives an
+    empty result.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(link_fingerprints(nodes.where("node is not null"), max_bits))
-    named = (nodes.join(roots, "node", "left")
-             .select("bits", F.coalesce("root", "node").alias("component_id")))
-    return (prints.join(named, "bits")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
-
-
-def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the row with the smallest doc_id stays."""
-    dropped = (near_groups(docs, shingle_words, max_bits)
-               .where("doc_id <> component_id").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _grouped(docs, shingle_words, max_bits, *also).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", *also)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *also: str) -> DataFrame:
+    """The rows of ``near_groups`` with ``bits`` and the ``root`` fingerprint of their group."""
+    prints = materialize(fingerprints(docs, shingle_words, *also))
+    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(link_fingerprints(nodes.select(F.col("bits").alias("node"), "bits"), max_bits))
+    named = (nodes.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+             .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
+    smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(named.join(smallest, "root").select("bits", "root", "component_id"), "bits")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                       row: Column | None = None) -> DataFrame:
+    """``docs`` without near-duplicates: of each group, one row with the smallest doc_id stays.
+
+    A row without a doc_id stays only if its whole group has none. ``row`` tells rows
+    apart (see ``with_row``).
+    """
+    rows = with_row(docs, row)
+    groups = materialize(_grouped(rows, shingle_words, max_bits, "_row").select("root", "doc_id", "_row"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    dropped = groups.join(first.select("first._row"), "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def run_near_groups(spark: SparkSession, source_dir: str) -> DataFrame:

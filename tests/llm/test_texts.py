@@ -194,3 +194,27 @@ def test_secrets_are_told_from_harmless_words(spark):
     texts = [(1, f'set token = "{digits[3]}" now'), (2, f"see commit {digits[4]} there"), (3, None)]
     got = {r.doc_id: r.is_secret for r in secrets.scan(docs(spark, texts), findings).collect()}
     assert got == {1: True, 2: False}
+
+
+def test_pipeline_stages_judge_rows_not_ids(spark, tmp_path):
+    """Rows delivered twice, without a doc_id, and two texts under one doc_id. All texts are made up for the test."""
+    import corpus_pipeline
+
+    word = lambda n: "".join("abcdefghij"[int(d)] for d in str(7919 * (n + 1)))
+    text = lambda n, size=60: " ".join(word(1000 * n + i) for i in range(size))
+    passage = text(50, 30)
+    rows = [(1, text(1)), (1, text(1)), (2, text(1)), (3, text(2)), (3, text(3)), (None, text(4)), (None, text(4)),
+            (None, text(5)), (None, text(1)), (4, text(6) + " " + passage), (4, text(7)), (None, passage), (9, None)]
+    spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage), (None, text(90, 30))], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    table = lambda: spark.read.parquet(f"{tmp_path}/documents.parquet")
+    found = lambda docs: sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+
+    exact = [(2, text(1)), (3, text(2)), (3, text(3)), (None, text(4)), (None, text(5)), *rows[9:]]
+    assert found(corpus_pipeline.drop_exact_copies(spark, table(), str(tmp_path))) == sorted(exact, key=str)
+    near = [(1, text(1)), *exact[1:]]
+    assert found(corpus_pipeline.drop_near_copies(spark, table(), str(tmp_path))) == sorted(near, key=str)
+    clean = [r for r in rows if passage not in (r[1] or "")]
+    assert found(corpus_pipeline.drop_benchmark_leaks(spark, table(), str(tmp_path))) == sorted(clean, key=str)
