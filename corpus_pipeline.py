@@ -4,6 +4,10 @@ The stages run in order over all that the one before kept: poor texts go, then
 exact copies, near copies and documents with benchmark passages; what is left
 is tokenized and packed. ``run`` saves each stage's result to the shared
 folder before the next one reads it, so a lost executor costs one stage at most.
+
+Rows are judged by their texts and told apart by their place in the stored files,
+not by doc_id: of rows delivered twice one stays, two texts under one doc_id are
+two documents, and rows without a doc_id are judged like others.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hospark.llm import decontamination, exact_dedup, packing, quality, simhash
-from hospark.llm.common import read
+from hospark.llm.common import read, stored_row
 from hospark.llm.tokens import tokenizer_file
 from hospark.session import run_dir
 
@@ -23,12 +27,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.drop_exact_copies(docs)
+    return exact_dedup.drop_exact_copies(docs, stored_row())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of close SimHash fingerprints."""
-    return simhash.keep_one_per_group(docs)
+    return simhash.keep_one_per_group(docs, row=stored_row())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,10 +46,14 @@ def referral_flows(service_lines: DataFrame, staff: DataFrame, start=None, end=N
     name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
     people = lambda role: staff.select(F.col("staff_id").alias(f"{role}_id"), name.alias(f"{role}_name"))
     charged = F.coalesce("patient_amount", F.lit(0)) + F.coalesce("payer_amount", F.lit(0))
-    flows = (service_lines.where(in_period("service_ts", start, end)).where("referrer_id is not null and performer_id is not null")
-             .groupBy(month_start("service_ts").alias("month"), "referrer_id", "performer_id")
-             .agg(F.count_distinct("patient_code").alias("patients"), F.count_distinct("visit_id").alias("visits"),
-                  F.sum(charged).cast(MONEY).alias("amount")))
+    doctors = ["month", "referrer_id", "performer_id"]
+    # One row per registration first, so that counting two kinds of ids does not multiply the lines.
+    visits = (service_lines.where(in_period("service_ts", start, end)).where("referrer_id is not null and performer_id is not null")
+              .withColumn("month", month_start("service_ts"))
+              .groupBy(*doctors, "patient_code", "visit_id").agg(F.sum(charged).alias("amount")))
+    flows = visits.groupBy(*doctors).agg(
+        F.count_distinct("patient_code").alias("patients"), F.count_distinct("visit_id").alias("visits"),
+        F.sum("amount").cast(MONEY).alias("amount"))
     return (flows.join(people("referrer"), "referrer_id").join(people("performer"), "performer_id")
             .select("month", "referrer_id", "performer_id", "referrer_name", "performer_name", "patients", "visits",
                     "amount"))

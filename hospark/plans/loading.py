@@ -27,7 +27,7 @@ def load_source_tables(spark: SparkSession, source_dir: str, out_path: str,
                        tables: Sequence[str] = HOSPITAL_TABLES, overwrite: bool = False,
                        parallel: int = 4) -> DataFrame:
     """Casts, normalises and writes each table under ``out_path/<table>``; returns the counts."""
-    known = read_table(spark, source_dir, "visits").select("visit_id", F.lit(True).alias("_known")).distinct()
+    known = read_table(spark, source_dir, "visits").select("visit_id")
 
     def load(name: str):
         schema = SCHEMAS[name]
@@ -35,20 +35,19 @@ def load_source_tables(spark: SparkSession, source_dir: str, out_path: str,
         texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
         empties = sum((F.when(F.col(c) == "", 1).otherwise(0) for c in texts), F.lit(0))
         typed = typed.withColumn("_empty", empties)
+        orphans = 0
         if "visit_id" in typed.columns and name != "visits":
-            typed = typed.join(known, "visit_id", "left").withColumn(
-                "_orphan", (F.col("visit_id").isNotNull() & F.col("_known").isNull()).cast("int"))
-        else:
-            typed = typed.withColumn("_orphan", F.lit(0))
+            # Only the registrations' ids are compared; the rows themselves are written without a shuffle.
+            used = typed.where("visit_id is not null").groupBy("visit_id").count()
+            orphans = used.join(known, "visit_id", "left_anti").agg(F.sum("count")).first()[0] or 0
         obs = Observation(f"load_{name}")
-        observed = typed.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum("_empty").alias("empty"),
-                                 F.sum("_orphan").alias("orphans"))
+        observed = typed.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum("_empty").alias("empty"))
         normal = observed.select(*[
             (F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)) if f.name in texts else F.col(f.name))
             .alias(f.name) for f in schema.fields])
         normal.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{out_path}/{name}.parquet")
         m = obs.get
-        return name, int(m["rows"]), int(m["empty"] or 0), int(m["orphans"] or 0)
+        return name, int(m["rows"]), int(m["empty"] or 0), int(orphans)
 
     # The tables are independent: load a few at once as concurrent jobs.
     with ThreadPoolExecutor(max_workers=parallel) as pool:
