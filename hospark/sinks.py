@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _mode(overwrite: bool) -> str:
@@ -37,21 +36,15 @@ def write_report(tables: Mapping[str, DataFrame], path: str, overwrite: bool = F
 
 
 def write_split(df: DataFrame, by: Sequence[str], path: str, overwrite: bool = False,
-                order: Sequence[str] = (), spread: int = 1) -> str:
+                order: Sequence[str] = ()) -> str:
     """One output folder per value of ``by`` (month, supplier key, sender key ...).
 
     Rows are clustered by the split keys so each task writes few files, and
-    sorted within the partition when ``order`` is given. With ``spread`` > 1 a
-    key's rows go to up to that many tasks, chosen by a hash of the row (so a
-    retried task gets the same rows): a supplier or sender holding a large
-    share of the rows is written in parallel, as several files in its folder.
+    sorted within the partition when ``order`` is given. Adaptive execution splits
+    the partitions by their measured size: a month or supplier holding a large
+    share of the rows is written by many tasks, as several files in its folder.
     """
-    keys = [F.col(c) for c in by]
-    if spread > 1:
-        scalars = [F.col(f.name) for f in df.schema.fields
-                   if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
-        keys.append(F.pmod(F.xxhash64(*scalars), F.lit(spread)))
-    out = df.repartition(*keys)
+    out = df.hint("rebalance", *by)
     out = out.sortWithinPartitions(*by, *order) if order else out
     out.write.mode(_mode(overwrite)).partitionBy(*by).parquet(path)
     return path
@@ -63,7 +56,7 @@ def replace_months(df: DataFrame, months: Sequence[dt.date], path: str) -> None:
     ``df`` has a ``month`` column with no other months. A month without rows is
     replaced by an empty output, so that no older rows of it are left.
     """
-    (df.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
     filled = {r.month for r in df.select("month").distinct().collect()}
     for month in sorted(set(months) - filled):

@@ -1,8 +1,8 @@
-"""The compacted state log, and outboxes of many messages."""
+"""The compacted state log, outboxes of many messages and split outputs with a hot key."""
 
 from pyspark.sql import functions as F
 
-from hospark.sinks import append_outbox
+from hospark.sinks import append_outbox, write_split
 from hospark.state import StateLog
 
 
@@ -54,3 +54,18 @@ def test_a_backlog_of_messages_makes_few_files(spark, tmp_path):
         append_outbox(messages.repartition(4), str(tmp_path / "box"), "sweep-1")
     box = spark.read.parquet(str(tmp_path / "box"))
     assert box.count() == 100_000 and len(box.inputFiles()) <= 4
+
+
+def test_a_hot_key_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(400_000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 3).otherwise(F.lit(9)).alias("key"),
+                                       F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2m")
+    try:
+        write_split(rows.repartition(8), ["key"], str(tmp_path / "split"), order=["value"])
+    finally:
+        spark.conf.set(size, before)
+    files = [len(list((tmp_path / f"split/key={k}").glob("*.parquet"))) for k in (0, 9)]
+    assert files[0] <= 2 < files[1]
+    assert spark.read.parquet(str(tmp_path / "split")).count() == 400_000
