@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hospark.session import materialize
+
 MIN_LENGTH = 16
 DICTIONARY_WORDS = 5000
 TREES = 40
@@ -94,9 +96,9 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
     """Adds what the forest looks at to findings (value, context)."""
     size = F.greatest(F.length("value"), F.lit(1))
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / size
-    parts = F.split(F.lower("value"), "[^a-z]+")
-    ordinary = F.split(F.lit(" ".join(known)), " ")
-    covered = F.aggregate(F.array_intersect(parts, ordinary), F.lit(0), lambda n, w: n + F.length(w))
+    parts = F.array_distinct(F.split(F.lower("value"), "[^a-z]+"))
+    # A list of constants is looked up in one hash set; an array would be hashed again for every row.
+    covered = F.aggregate(F.filter(parts, lambda w: w.isin(known)), F.lit(0), lambda n, w: n + F.length(w))
     context = F.lower("context")
     return (found
             .withColumns({
@@ -116,16 +118,21 @@ def with_features(found: DataFrame, known: list[str]) -> DataFrame:
             }))
 
 
-def train(findings: DataFrame, known: list[str]) -> RandomForestClassificationModel:
-    """A forest trained on labelled findings (word, before, is_secret); a word's longest value is what its label is about."""
+def train(findings: DataFrame, known: list[str]) -> RandomForestClassificationModel | None:
+    """A forest trained on labelled findings (word, before, is_secret), or none if they are not of both kinds.
+
+    A word's longest value is what its label is about.
+    """
     longest = F.reduce(values(F.col("word"), F.col("before")), F.lit(None).cast("struct<value:string,context:string>"),
                        lambda a, b: F.when(F.length(a["value"]) >= F.length(b["value"]), a).otherwise(b))
     labelled = (findings.where("is_secret is not null and word is not null")
                 .select("is_secret", longest.alias("found")).where("found is not null").select("is_secret", "found.*"))
-    rows = with_features(labelled, known)
+    # Training passes over its rows several times.
+    rows = materialize(with_features(labelled, known).select(F.col("is_secret").cast("double").alias("label"), *FEATURES))
+    if rows.select("label").distinct().count() < 2:
+        return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    forest = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1)
-    return forest.fit(vectors.select("features", F.col("is_secret").cast("double").alias("label")))
+    return RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1).fit(vectors)
 
 
 def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -133,7 +140,8 @@ def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) ->
 
     Returns one row for each value that may be a secret: ``doc_id``, ``position``
     and ``word`` that it stands in, ``value``, ``score`` (0 to 1) and ``is_secret``, true from
-    ``threshold`` on. ``findings`` needs labelled rows of both kinds.
+    ``threshold`` on. Unless ``findings`` has labelled rows of both kinds, there is nothing to
+    judge by, and both are null.
 
     Null and empty texts have no findings. Repeated rows and rows without a
     doc_id are scanned like others, other columns are ignored, and an empty
@@ -141,6 +149,9 @@ def scan(docs: DataFrame, findings: DataFrame, threshold: float = THRESHOLD) ->
     """
     known = dictionary(docs)
     model = train(findings, known)
+    if model is None:
+        return candidates(docs).select("doc_id", "position", "word", "value", F.lit(None).cast("double").alias("score"),
+                                       F.lit(None).cast("boolean").alias("is_secret"))
     found = with_features(candidates(docs), known)
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
     score = vector_to_array("probability")[1]

@@ -194,6 +194,17 @@ def test_secrets_are_told_from_harmless_words(spark):
     texts = [(1, f'set token = "{digits[3]}" now'), (2, f"see commit {digits[4]} there"), (3, None)]
     got = {r.doc_id: r.is_secret for r in secrets.scan(docs(spark, texts), findings).collect()}
     assert got == {1: True, 2: False}
+    assert secrets.scan(docs(spark, []), findings).count() == 0
+    # With findings of one kind there is nothing to judge by.
+    unjudged = secrets.scan(docs(spark, texts), findings.where("is_secret")).collect()
+    assert {(r.doc_id, r.score, r.is_secret) for r in unjudged} == {(1, None, None), (2, None, None)}
+
+
+def test_ordinary_words_cover_a_value(spark):
+    found = spark.createDataFrame([("river-bridge-x9", ""), ("Kq7x", ""), ("", "")], "value string, context string")
+    got = [r.covered for r in secrets.with_features(found, ["river", "bridge"]).collect()]
+    assert got == [11 / 15, 0, 0]
+    assert [r.covered for r in secrets.with_features(found, []).collect()] == [0, 0, 0]
 
 
 def test_pipeline_stages_judge_rows_not_ids(spark, tmp_path):
