@@ -44,6 +44,8 @@ ITEMS_PER_BLOCK = 20_000
 # Thai to Tibetan, Burmese, Khmer, Chinese and Japanese with their punctuation and wide forms.
 UNSPACED = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x312F), (0x31A0, 0xA4CF), (0xF900, 0xFAFF),
             (0xFF00, 0xFFEF), (0x20000, 0x3FFFF)]
+# Words of more bytes, such as hashes or encoded text, can hold an item, so windows start at each of their characters.
+LONG_WORD = 24
 # Bytes of documents walked over at a time.
 CHUNK = 1 << 20
 
@@ -65,8 +67,13 @@ UNSPACED_PAIRS = _unspaced_pairs()
 
 
 def word_starts(text: np.ndarray) -> np.ndarray:
-    """The first position, those after a blank, and those of characters in scripts without blanks."""
+    """The first position, those after a blank, those of characters in scripts without blanks, and those in long words."""
     start = np.concatenate(([True], text[:-1] == 32))
+    words = np.append(np.flatnonzero(start), len(text) + 1)
+    for n in np.flatnonzero(np.diff(words) > LONG_WORD + 1).tolist():
+        inside = slice(words[n], words[n + 1] - 1)
+        # Characters of several bytes have one start.
+        start[inside] = text[inside] & 0xC0 != 0x80
     lead = np.flatnonzero(text[:-1] >= 0xE0)
     start[lead[UNSPACED_PAIRS[text[lead].astype("i8") << 8 | text[lead + 1]]]] = True
     return np.flatnonzero(start)
