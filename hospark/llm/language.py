@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hospark.llm.common import byte_slices, read
@@ -27,9 +27,9 @@ SCRIPTS = np.array([0x41, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A
                     0xAC00])
 SWITCH_PENALTY = 14.0
 OTHER_SCRIPT = -12.0
-# Texts per language that the trigrams are counted on, and trigrams kept, at most.
+# Texts that the trigrams of a language are counted on, and trigrams kept of each language, at most.
 SAMPLE = 3000
-TRIGRAMS = 200_000
+TRIGRAMS = 50_000
 REMEMBERED = 1_000_000
 SLICE_BYTES = 4 << 20
 SLICE_WORDS = 50_000
@@ -162,8 +162,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def train_on(docs: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
-    """A model from at most about ``per_language`` whole texts (text, lang) of each language, chosen by doc_id."""
+def train_on(docs: DataFrame, per_language: int = SAMPLE, trigrams_kept: int = TRIGRAMS) -> LanguageModel:
+    """A model from at most about ``per_language`` whole texts (text, lang) of each language, chosen by doc_id.
+
+    Each language keeps its own ``trigrams_kept`` most frequent trigrams, so a rare language is not crowded out.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = dict(known.groupBy("lang").count().collect())
     draw = F.abs(F.xxhash64("doc_id") % 1_000_000) / 1_000_000
@@ -186,7 +189,8 @@ def train_on(docs: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     counts = (known.where(draw < share).select("lang", F.col("text").cast("binary").alias("body"))
               .mapInArrow(count, "lang string, gram string, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "lang", "gram").limit(TRIGRAMS))
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
+              .where(F.col("place") <= trigrams_kept).select("lang", "gram", "n"))
     return LanguageModel.fit([tuple(r) for r in counts.collect()])
 
 

@@ -162,6 +162,24 @@ def test_written_address_rules(spark):
     assert url_filter.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_benchmark_items_without_blanks():
+    # These items are made up for the test.
+    r = random.Random(3)
+    items = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=90)).encode() for _ in range(20)]
+    finder = decontamination.Finder(list(enumerate(items)))
+    inside = b"see " + b"x" * 50 + items[7][:40] + b"?" + items[7][41:] + b"y" * 50
+    found = finder.find([b"nothing here", inside, items[3]])
+    assert sorted((doc, item, edits) for doc, item, _, edits in found) == [(1, 7, 1), (2, 3, 0)]
+
+
+def test_rare_languages_keep_their_trigrams(spark):
+    rows = [(n, words(n, 300), "common") for n in range(40)] + [(99, words(1, 20, "uvwxyz"), "rare")]
+    model = language.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trigrams_kept=600)
+    assert model.languages == ["common", "rare"]
+    got = language.language_spans(docs(spark, [(1, words(5, 50, "uvwxyz")), (2, words(5, 50))]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "rare", 2: "common"}
+
+
 def test_secret_candidates(spark):
     # These credentials are made up for the test.
     text = 'the key is token = "0123456789abcdef0123" and more'
