@@ -2,22 +2,40 @@
 
 Rows are range-partitioned at sampled splitters and sorted by their normalised
 text, so that equal texts lie next to each other and are found by comparing
-neighbours in full. The splitters are drawn from the first characters, the
-length and a slice number rather than from whole texts, which keeps the sample
-small however long the texts are. The slice number spreads the copies of one
-very frequent text over many tasks; the slices of a text, one small row each,
-are then put together by the text's SHA-256.
+neighbours in full. The splitters are drawn from the first characters and the
+length rather than from whole texts, which keeps the sample small however long
+the texts are. Only texts whose first characters and length hold more than one
+range's share of all bytes are cut into slices, each sorted in a task of its
+own; one text of each run of copies in a slice is then compared with those of
+the other slices, again in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hospark.llm.common import lower_ascii, partitions, read, with_row
 from hospark.session import materialize
 
 HEAD_CHARS = 48
+# What a row weighs besides its text.
+ROW_BYTES = 64
+
+
+def hot_ranges(keyed: DataFrame, ranges: int) -> DataFrame:
+    """Pairs of ``head`` and ``size`` with more than one of ``ranges`` equal shares of all bytes.
+
+    There are fewer of them than ranges, so the result is always small. ``slices`` is
+    the number of shares that a pair fills, rounded up.
+    """
+    seen = Observation()
+    weight = F.col("size") + ROW_BYTES
+    heaviest = materialize(keyed.observe(seen, F.sum(weight).alias("total")).groupBy("head", "size")
+                           .agg(F.sum(weight).alias("weight")).orderBy(F.desc("weight")).limit(ranges))
+    share = 1.0 if heaviest.isEmpty() else seen.get["total"] / ranges
+    return (heaviest.where(F.col("weight") > share)
+            .select("head", "size", F.ceil(F.col("weight") / share).alias("slices")))
 
 
 def exact_groups(docs: DataFrame, *also: str) -> DataFrame:
@@ -33,35 +51,40 @@ def exact_groups(docs: DataFrame, *also: str) -> DataFrame:
     stay only if their whole group has none. Other columns are ignored. An empty
     table gives an empty result.
     """
-    slices = partitions(docs.sparkSession)
     body = F.coalesce(F.col("text"), F.lit(""))
-    ranged = (docs.select(*also, "doc_id", body.alias("body"))
-              .select(*also, "doc_id", "body",
-                      lower_ascii(F.substring("body", 1, HEAD_CHARS)).alias("head"),
-                      F.octet_length("body").alias("size"),
-                      F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"))
+    keyed = (docs.select(*also, "doc_id", body.alias("body"))
+             .select(*also, "doc_id", "body", lower_ascii(F.substring("body", 1, HEAD_CHARS)).alias("head"),
+                     F.octet_length("body").alias("size")))
+    hot = hot_ranges(keyed.select("head", "size"), partitions(docs.sparkSession))
+    slice_no = F.when(F.col("slices").isNotNull(), F.pmod(F.xxhash64("doc_id", *also), F.col("slices"))).otherwise(-1)
+    ranged = (keyed.join(F.broadcast(hot), ["head", "size"], "left").withColumn("slice", slice_no).drop("slices")
               .repartitionByRange("head", "size", "slice"))
-    same = Window.partitionBy("head", "size", "slice", "content")
-    newest_first = same.orderBy(F.col("doc_id").desc_nulls_last())
-    local = materialize(
-        ranged.select(*also, "doc_id", "head", "size", "slice", lower_ascii(F.col("body")).alias("content"))
+
+    run = Window.partitionBy("head", "size", "slice", "content")
+    newest_first = run.orderBy(F.col("doc_id").desc_nulls_last())
+    is_sliced = F.col("slice") >= 0
+    runs = materialize(
+        ranged.select(*also, "doc_id", "head", "size", "slice", lower_ascii(F.col("body")).alias("content"),
+                      F.monotonically_increasing_id().alias("place"))
         .select(*also, "doc_id", "slice", "content",
                 F.row_number().over(newest_first).alias("nth"),
-                F.max("doc_id").over(same).alias("slice_keep"),
-                F.count(F.lit(1)).over(same).alias("slice_size"))
-        .select(*also, "doc_id", "slice", "nth", "slice_keep", "slice_size",
-                F.sha2("content", 256).alias("text_sha256")))
-
-    whole = Window.partitionBy("text_sha256")
-    best_slice = whole.orderBy(F.col("slice_keep").desc_nulls_last(), "slice")
-    groups = (local.where("nth = 1")
-              .select("text_sha256", "slice",
-                      F.max("slice_keep").over(whole).alias("keep_id"),
-                      F.sum("slice_size").over(whole).alias("group_size"),
-                      (F.row_number().over(best_slice) == 1).alias("has_kept")))
-    return (local.join(groups, ["text_sha256", "slice"])
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("has_kept") & (F.col("nth") == 1)).alias("kept"), "text_sha256", *also))
+                F.max("doc_id").over(run).alias("keep_id"),
+                F.count(F.lit(1)).over(run).alias("group_size"),
+                F.min("place").over(run).alias("run"))
+        .select(*also, "doc_id", "slice", "nth", "keep_id", "group_size", "run",
+                F.sha2("content", 256).alias("text_sha256"),
+                F.when(is_sliced & (F.col("nth") == 1), F.col("content")).alias("content")))
+
+    whole = Window.partitionBy("content")
+    best_run = whole.orderBy(F.col("keep_id").desc_nulls_last(), "run")
+    merged = (runs.where(is_sliced & (F.col("nth") == 1))
+              .select("run", F.max("keep_id").over(whole).alias("keep_id"),
+                      F.sum("group_size").over(whole).alias("group_size"),
+                      (F.row_number().over(best_run) == 1).alias("has_kept")))
+    sliced = runs.where(is_sliced).drop("keep_id", "group_size").join(merged, "run")
+    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", *also]
+    return (runs.where(~is_sliced).withColumn("kept", F.col("nth") == 1).select(columns)
+            .unionByName(sliced.withColumn("kept", F.col("has_kept") & (F.col("nth") == 1)).select(columns)))
 
 
 def drop_exact_copies(docs: DataFrame, row: Column | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from hospark.llm.components import connected_components
-from hospark.llm.exact_dedup import drop_exact_copies, exact_groups
+from hospark.llm.exact_dedup import HEAD_CHARS, drop_exact_copies, exact_groups, hot_ranges
 from hospark.llm.repeats import remove_repeats
 from hospark.llm.simhash import keep_one_per_group, near_groups, simhash
 
@@ -31,6 +33,25 @@ def test_exact_groups(spark):
     assert got[1].text_sha256 == hashlib.sha256("ab É".encode()).hexdigest()
 
 
+def test_exact_groups_match_brute_force_with_a_hot_text(spark):
+    r = random.Random(3)
+    common = words(5, 30)
+    # A third are copies of one text; others share its start and length, or have a copy or two.
+    texts = [(i, common.upper() if i % 2 else common) for i in range(0, 600, 3)]
+    texts += [(i, common[:-1] + r.choice("xyz")) for i in range(1, 600, 9)]
+    texts += [(i, words(r.randrange(150), 30)) for i in range(2, 600, 3)]
+    table = docs(spark, texts)
+    groups = {}
+    for i, text in texts:
+        groups.setdefault(text.lower(), []).append(i)
+    want = {i: (max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids}
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_groups(table).collect()} == want
+
+    keyed = table.select(F.lower(F.substring("text", 1, HEAD_CHARS)).alias("head"), F.length("text").alias("size"))
+    hot = hot_ranges(keyed, 8).collect()
+    assert [(h.head, h.size) for h in hot] == [(common[:HEAD_CHARS], len(common))] and 2 < hot[0].slices <= 8
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     rows = exact_groups(docs(spark, [(1, "a"), (1, "a"), (None, "b")])).collect()
     assert sum(r.kept for r in rows if r.doc_id == 1) == 1 and len(rows) == 3
