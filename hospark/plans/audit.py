@@ -117,14 +117,13 @@ def audit_changes_by_user(audit_log: DataFrame, users: DataFrame) -> DataFrame:
     """Logged changes per day, source table, user and kind of change, with the machines they came from.
 
     Rows delivered twice count once. A payload that cannot be read, or lacks a
-    field, gives null there and still counts.
+    field, gives null there and still counts. Each payload is parsed once.
     """
-    field = lambda name: F.get_json_object("payload", f"$.{name}")
-    user = F.when(field("LOG_USERID").rlike(r"^-?\d+$"), field("LOG_USERID").try_cast("bigint"))
-    changes = (audit_log.distinct()
-               .groupBy(F.to_date("log_ts").alias("day"), "source_table", user.alias("user_id"),
-                        field("LOG_TYPE").alias("change_type"))
-               .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct(field("LOG_MACHINE")).alias("machines")))
+    fields = F.json_tuple("payload", "LOG_USERID", "LOG_TYPE", "LOG_MACHINE").alias("user", "change_type", "machine")
+    user = F.when(F.col("user").rlike(r"^-?\d+$"), F.col("user").try_cast("bigint"))
+    changes = (audit_log.distinct().select(F.to_date("log_ts").alias("day"), "source_table", fields)
+               .groupBy("day", "source_table", user.alias("user_id"), "change_type")
+               .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("machine").alias("machines")))
     return (changes.join(users.select("user_id", "user_name"), "user_id", "left")
             .select("day", "source_table", "user_id", "change_type", "user_name", "changes", "machines"))
 

@@ -23,6 +23,7 @@ from hospark.sources import mail_store
 from hospark.sources.mail import (
     attachment_parts, mail_attachments, parse_mail, read_sheets, write_attachments,
 )
+from hospark.sources.mail_index import contains_word, find_mail, index_mail
 from hospark.sources.tables import read_table
 
 
@@ -73,10 +74,7 @@ def keyword_mail(parsed: DataFrame, word: str = config.MAIL_KEYWORD, senders: Se
                  ) -> DataFrame:
     """Mail whose decoded headers or body contain ``word`` (plain lower-casing of both)
     from allowed sender addresses (case-insensitive; None allows every sender), newest first."""
-    needle = F.lower(F.lit(word))
-    hit = (F.coalesce(F.lower("headers_text").contains(needle), F.lit(False))
-           | F.coalesce(F.lower("body_text").contains(needle), F.lit(False)))
-    msgs = _messages(parsed).filter(hit)
+    msgs = _messages(parsed).filter(contains_word(word))
     if senders is not None:
         msgs = msgs.filter(F.lower("sender_address").isin([s.lower() for s in senders]))
     return msgs.select("path", F.col("sent_local").alias("sent_at"), month_start("sent_local").alias("month"),
@@ -297,6 +295,13 @@ def run_keyword_mail(spark, source_dir):
     return keyword_mail(parse_mail(_archive(spark, source_dir)))
 
 
+def run_keyword_mail_by_index(spark, source_dir):
+    """The keyword mail, found by an index of the archive instead of in all texts."""
+    index = run_dir(spark, "mail_index")
+    index_mail(_archive(spark, source_dir), index)
+    return keyword_mail(find_mail(spark, index, config.MAIL_KEYWORD))
+
+
 def run_mail_sender_counts(spark, source_dir):
     return mail_sender_counts(keyword_mail(parse_mail(_archive(spark, source_dir))))
 

@@ -45,7 +45,7 @@ def _having(rows: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(F.broadcast(keys) if size <= SMALL_KEYS else keys, key, "left_semi")
 
 
-def _new_files(mail_archive: DataFrame, store: str, table: str) -> DataFrame:
+def new_files(mail_archive: DataFrame, store: str, table: str) -> DataFrame:
     """The mail files that ``table`` has no row of."""
     known = read_stored(mail_archive.sparkSession, store, table)
     if known is None:
@@ -58,7 +58,7 @@ def add_messages(mail_archive: DataFrame, store: str) -> DataFrame:
 
     A file that is not a message is stored with its ``error``.
     """
-    ingest_mail_archive(_new_files(mail_archive, store, "messages")).write.mode("append").parquet(f"{store}/messages")
+    ingest_mail_archive(new_files(mail_archive, store, "messages")).write.mode("append").parquet(f"{store}/messages")
     return read_stored(mail_archive.sparkSession, store, "messages")
 
 
@@ -69,7 +69,7 @@ def add_attachments(mail_archive: DataFrame, store: str) -> None:
     marked as scanned last. Unparsable files have no attachments.
     """
     spark = mail_archive.sparkSession
-    files = _new_files(mail_archive, store, "scanned")
+    files = new_files(mail_archive, store, "scanned")
     parts = materialize(
         parse_mail(files, with_parts=True)
         .select("path", "sender_address", "sent_local", "received_ts",
