@@ -23,6 +23,8 @@ from hospark.llm.tokens import tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED = 1_000_000
+# Longer chunks, such as whole texts with other white space, are forgotten once they are counted.
+LONGEST_REMEMBERED = 64
 SLICE_BYTES = 4 << 20
 # Words with the blank before them, and other white space: the tokenizer never joins these.
 CHUNKS = re.compile(rb" ?[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+(?![^ \t\n\r\x0b\x0c])|[ \t\n\r\x0b\x0c]")
@@ -40,6 +42,7 @@ class SpanEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.long: list[bytes] = []
 
     def _lengths(self, chunk: bytes) -> bytes:
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk.decode("utf-8"))
@@ -49,11 +52,15 @@ class SpanEncoder:
 
     def starts(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The first byte of each token of each text."""
+        for chunk in self.long:
+            self.known.pop(chunk, None)
         if len(self.known) > REMEMBERED:
             self.known = {}
         chunks = [[t] if OTHER_SPACE.search(t) else CHUNKS.findall(t) for t in texts]
         known = self.known
-        known.update((c, self._lengths(c)) for c in set().union(*chunks).difference(known))
+        new = set().union(*chunks).difference(known)
+        self.long = [c for c in new if len(c) > LONGEST_REMEMBERED]
+        known.update((c, self._lengths(c)) for c in new)
         for text in chunks:
             lengths = np.frombuffer(b"".join(map(known.__getitem__, text)), "<u4").astype("i8")
             yield np.cumsum(lengths) - lengths

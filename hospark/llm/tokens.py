@@ -16,6 +16,8 @@ from functools import lru_cache
 
 # Words whose ids are remembered.
 REMEMBERED = 1_200_000
+# Longer words, such as paragraphs of scripts without blanks, are encoded anew each time.
+LONGEST_REMEMBERED = 64
 PUNCTUATION = string.punctuation.encode()
 # Letters that stay single characters in lower case and in composed form.
 LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017e]+")
@@ -79,8 +81,8 @@ class WordEncoder:
         full = len(self.known) >= self.remembered
         added = self._learn(words)
         ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
-        if full:
-            for word in added:
+        for word in added:
+            if full or len(word) > LONGEST_REMEMBERED:
                 self.known.pop(word, None)
         return ids
 

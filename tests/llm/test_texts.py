@@ -33,6 +33,21 @@ def test_word_encoder_equals_the_tokenizer():
         assert encoder.encode([text.encode()]) == [ids]
 
 
+def test_long_chunks_are_not_remembered():
+    """Texts full of no-break spaces, or without any space, do not fill the memories of words."""
+    texts = [(words(n, 400).replace(" ", "\u00a0") + "日" * 200 + " end").encode() for n in range(5)]
+    word_encoder = WordEncoder(tokenizer_file(packing.TOKENIZER))
+    spans = token_counts.SpanEncoder(tokenizer_file(token_counts.TOKENIZER))
+    whole = Tokenizer.from_file(tokenizer_file(token_counts.TOKENIZER))
+    for text in texts:
+        first, again = word_encoder.encode([text]), word_encoder.encode([text])
+        assert first == again
+        starts, = spans.starts([text])
+        assert len(starts) == len(whole.encode(text.decode(), add_special_tokens=False).ids)
+    list(spans.starts([b"end"]))
+    assert max(map(len, [*word_encoder.known, *spans.known])) <= 64
+
+
 def test_packing_is_a_round_trip(spark):
     path = tokenizer_file(packing.TOKENIZER)
     texts = [(i, words(i, 5 + 7 * i)) for i in range(40)] + [(90, None), (91, ""), (92, words(5, 900))]
