Doctor activity: group lines by doctor number instead of doctor texts

Symptom: monthly_reports_refresh shuffles 512 MB for 80 MB of input, almost half of it for the doctor activity report.
Evidence: All lines were shuffled by staff id for the join with the staff list (90 MB), then twice more with code, specialty and name in every row (95 and 54 MB).
Fix: Doctors get a number, the short staff list is broadcast to the lines, and the texts join the finished counts. The staff list does not grow with the lines.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 894 -> 816 s, shuffle 4.12 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 453 -> 403 MB; at 6 GB of input CPU 3022 -> 2101 s, shuffle 24.46 -> 16.79 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 876 -> 633 s, shuffle 4.04 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 403 MB.

@@ -368,18 +368,22 @@ def doctor_activity_by_class(service_lines: DataFrame, staff: DataFrame, special
         "service_ts", "patient_code", "patient_type", "patient_class_id", "service_group", "service_code",
         "performer_id", "referrer_id")
     lines = lines.withColumn("referrer_id", F.when(F.col("service_group") == "Laboratuvar", F.col("referrer_id")))
-    known = staff.join(specialties, "specialty_id").select(
-        "staff_id", "staff_code", "specialty_name", full_name().alias("doctor_name"))
-    rows = (role_rows(lines).join(known, "staff_id")
+    # Staff with the same code, specialty and name count as one doctor. Lines are grouped by the doctor's
+    # number, and the texts join the finished counts. The staff list does not grow with the lines.
+    doctor = ["staff_code", "specialty_name", "doctor_name"]
+    known = (staff.join(specialties, "specialty_id")
+             .select("staff_id", "staff_code", "specialty_name", full_name().alias("doctor_name"))
+             .withColumn("doctor_no", F.dense_rank().over(Window.orderBy(*doctor))))
+    rows = (role_rows(lines).join(F.broadcast(known.select("staff_id", "doctor_no")), "staff_id")
             .select(month_start("service_ts").alias("month"), care_setting("patient_type").alias("setting"),
-                    F.col("patient_class_id").alias("class_id"), "staff_code", "specialty_name", "doctor_name",
-                    "patient_code", "role", "service_code"))
+                    F.col("patient_class_id").alias("class_id"), "doctor_no", "patient_code", "role", "service_code"))
     performed = F.col("role") == "performer"
-    counts = distinct_counts(rows, ["month", "setting", "class_id", "staff_code", "specialty_name", "doctor_name"],
+    counts = distinct_counts(rows, ["month", "setting", "class_id", "doctor_no"],
                              "patient_code", {"patients": performed, "examined": performed & is_exam(),
                                               "lab_referred": F.col("role") == "referrer"})
-    return counts.select("month", "setting", "class_id", class_label("class_id").alias("class_label"),
-                         "staff_code", "specialty_name", "doctor_name", "patients", "examined", "lab_referred")
+    named = counts.join(F.broadcast(known.select("doctor_no", *doctor).distinct()), "doctor_no")
+    return named.select("month", "setting", "class_id", class_label("class_id").alias("class_label"),
+                        *doctor, "patients", "examined", "lab_referred")
 
 
 def number_doctors(activity: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
+import datetime as dt
+import re
+
 import pytest
 
 from hospark.plans import doctors as D
+from hospark.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same
 
 CASES = [
@@ -36,3 +40,29 @@ def test_matches_sql(spark, sf001, duck001, name, run, sql):
 @pytest.mark.parametrize("name,run,sql", CASES[:8] + CASES[16:19], ids=[c[0] for c in CASES[:8] + CASES[16:19]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, run, sql):
     assert_same(run(spark, odd_dir), duck_odd, sql)
+
+
+def table(spark, name, *rows):
+    """A source table of the given rows, each a dict of its known columns."""
+    return spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].names) for r in rows], SCHEMAS[name])
+
+
+def test_activity_of_shared_and_repeated_staff(spark):
+    # Made-up staff: 1 and 2 are alike in every text, 3 is on file under two names, 4 has no code and its specialty no name.
+    names = [(1, "D1", "Ada", 7), (2, "D1", "Ada", 7), (3, "D3", "Eli", 7), (3, "D3", "Ela", 7), (3, "D3", "Ela", 7), (4, None, None, 8)]
+    staff = table(spark, "staff", *[{"staff_id": i, "staff_code": c, "first_name": n, "specialty_id": s} for i, c, n, s in names])
+    specialties = table(spark, "specialties", {"specialty_id": 7, "specialty_name": "Eye"}, {"specialty_id": 8})
+    lines = [(1, "p1"), (2, "p1"), (2, "p2"), (3, "p1"), (3, None), (4, "p1"), (4, "p1"), (5, "p1"), (None, "p1")]
+    lines = table(spark, "service_lines", *[{"service_ts": dt.datetime(2024, 1, 5), "performer_id": i, "patient_code": p} for i, p in lines])
+    found = D.doctor_activity_by_class(lines, staff, specialties).collect()
+    assert sorted((str(r.staff_code), str(r.specialty_name), r.doctor_name, r.patients) for r in found) == [
+        ("D1", "Eye", "Ada ", 2), ("D3", "Eye", "Ela ", 1), ("D3", "Eye", "Eli ", 1), ("None", "None", " ", 1)]
+
+
+def test_activity_shuffles_lines_without_texts_of_doctors(spark, sf001):
+    tables = [read_table(spark, sf001, n) for n in ("service_lines", "staff", "specialties")]
+    plan = D.doctor_activity_by_class(*tables)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert sum("patient_code" in s for s in shuffles) == 1
+    assert not any("doctor_name" in s for s in shuffles if "month" in s)
+    assert not any(s.startswith("staff_id") for s in shuffles)
