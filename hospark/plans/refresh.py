Department revenue: count visits from their ids, apart from the sums

Symptom: monthly_reports_refresh shuffles 354 MB for 80 MB of input; department revenue alone moves 81 MB to return a few hundred rows.
Evidence: Counting distinct visits beside four sums sends all partial sums through the shuffle once per visit and department.
Fix: The sums are added up before their shuffle, and only ids are shuffled to count visits. The service time and department columns are read a second time for this (15 MB).
Effect, together with 3 more commits on this code: at 1 GB of input CPU 894 -> 816 s, shuffle 4.12 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 453 -> 403 MB; at 6 GB of input CPU 3022 -> 2101 s, shuffle 24.46 -> 16.79 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.00 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 876 -> 633 s, shuffle 4.04 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 403 MB.

@@ -42,7 +42,7 @@ def monthly_reports_refresh(service_lines: DataFrame, visits: DataFrame, staff:
     """Recomputes seven reports for the months from ``start`` up to, not including, ``end``
     (first days of months) and replaces just these months under ``path``.
 
-    Each fact table is read once per report, whatever the number of months. An
+    Each report is computed once, whatever the number of months. An
     open side ends at the first or last month with data. Running the job again,
     or month by month in any order, leaves the same stored reports. Returns the number of
     rows and the amount per month and report; a month without data has 0 rows.

@@ -1,8 +1,8 @@
 """Revenue reports: drug sales per warehouse and service revenue per department.
 
 All ranges are half-open (``start <= ts < end``); ``None`` leaves a side open,
-so the ``run_*`` functions cover the whole tables. Each report scans each fact
-table once, grouped by month, whatever the number of months requested.
+so the ``run_*`` functions cover the whole tables. Reports group by month, so the
+number of scans of a fact table does not depend on the number of months requested.
 """
 
 from __future__ import annotations
@@ -35,17 +35,24 @@ def department_revenue_detail(service_lines: DataFrame, start=None, end=None) ->
 
     A null payer matches neither ``= 812`` nor ``<> 812``, so its money lands in
     no bucket while its visits and quantity still count.
+
+    Visits are counted from their ids alone and joined to the sums. Counted beside
+    them, every visit would carry all partial sums through the shuffle, which costs
+    more than reading the few columns of the ids a second time.
     """
-    lines = service_lines.filter(in_period("service_ts", start, end))
+    keys = ["month", "department_id", "department_name"]
+    lines = service_lines.filter(in_period("service_ts", start, end)).withColumn("month", month_start("service_ts"))
     mandatory = F.col("payer_id") == config.MANDATORY_PAYER
     other = F.col("payer_id") != config.MANDATORY_PAYER
     both = F.coalesce(F.col("patient_amount"), F.lit(0)) + F.coalesce(F.col("payer_amount"), F.lit(0))
-    return (lines.groupBy(month_start("service_ts").alias("month"), "department_id", "department_name")
-            .agg(F.count_distinct("visit_id").alias("visits"),
-                 sum_or_zero("quantity", "decimal(38,3)").alias("quantity"),
-                 sum_if(other, "patient_amount").alias("self_pay"),
-                 sum_if(other, "payer_amount").alias("insured"),
-                 sum_if(mandatory, both).alias("mandatory"))
+    sums = lines.groupBy(*keys).agg(
+        sum_or_zero("quantity", "decimal(38,3)").alias("quantity"),
+        sum_if(other, "patient_amount").alias("self_pay"),
+        sum_if(other, "payer_amount").alias("insured"),
+        sum_if(mandatory, both).alias("mandatory")).alias("s")
+    visits = lines.groupBy(*keys).agg(F.count_distinct("visit_id").alias("visits")).alias("v")
+    return (sums.join(visits, [F.col(f"s.{c}").eqNullSafe(F.col(f"v.{c}")) for c in keys])
+            .select("s.*", "v.visits")
             .withColumn("self_pay_net", net_of_vat("self_pay"))
             .withColumn("insured_net", net_of_vat("insured"))
             .withColumn("is_total", F.lit(False)))
@@ -268,8 +275,8 @@ def revenue_workbook(stock_issues: DataFrame, visits: DataFrame, service_lines:
                      start=None, end=None, overwrite: bool = False) -> DataFrame:
     """The monthly revenue job: every sheet as a named result under ``path``.
 
-    The two monthly aggregates are computed once (one scan of each fact
-    table) and every sheet is derived from them. The two detailed sheets are
+    The two monthly aggregates are computed once and every sheet is derived
+    from them. The two detailed sheets are
     split by month. Returns one row per written result with its path.
     """
     drug = materialize(warehouse_drug_revenue_detail(stock_issues, visits, start, end))

@@ -1,6 +1,10 @@
+import datetime as dt
+import re
+
 import pytest
 
 from hospark.plans import revenue as R
+from hospark.sources.tables import read_table
 from tests.compare import assert_same
 
 CASES = [
@@ -26,7 +30,6 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, run, sql):
 
 
 def test_summary_has_every_month_of_a_bounded_period(spark, sf001):
-    from hospark.sources.tables import read_table
     t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
     out = R.monthly_revenue_summary(*t, "2022-11-01", "2023-03-01").toPandas()
     detail = out[~out.is_total].sort_values("month")
@@ -37,7 +40,6 @@ def test_summary_has_every_month_of_a_bounded_period(spark, sf001):
 
 
 def test_summary_reconciles_with_its_sources(spark, sf001):
-    from hospark.sources.tables import read_table
     t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
     summary = R.monthly_revenue_summary(*t, "2024-01-01").toPandas()
     drug = R.warehouse_drug_revenue(t[0], t[1], "2024-01-01").toPandas()
@@ -46,7 +48,6 @@ def test_summary_reconciles_with_its_sources(spark, sf001):
 
 
 def test_workbook_writes_every_sheet(spark, sf001, tmp_path):
-    from hospark.sources.tables import read_table
     t = [read_table(spark, sf001, n) for n in ("stock_issues", "visits", "service_lines")]
     index = {r.result: r.path for r in R.revenue_workbook(*t, str(tmp_path / "wb"), "2024-01-01", "2024-03-01").collect()}
     assert len(index) == 10
@@ -61,7 +62,6 @@ def test_workbook_writes_every_sheet(spark, sf001, tmp_path):
 
 def test_trend_sheet_deltas_add_up(spark, sf001):
     from hospark.operators import trend_layout
-    from hospark.sources.tables import read_table
     lines = read_table(spark, sf001, "service_lines")
     sheet = trend_layout(R.department_trend(lines, "2024-01-01", "2024-07-01"), "department_name").toPandas()
     months = [c for c in sheet.columns if c[:2] == "20"]
@@ -72,3 +72,21 @@ def test_trend_sheet_deltas_add_up(spark, sf001):
         assert abs(sum(row[m] for m in months) - row.total) < 1e-6
     total = sheet[sheet.is_total].iloc[0]
     assert all(total[f"delta {m}"] != total[f"delta {m}"] for m in months[1:])
+
+
+def test_department_without_id_or_name_keeps_its_visits_and_sums(spark):
+    # Made-up lines: department, its name, visit and patient amount.
+    rows = [(1, "Eye", 5, 10), (1, "Eye", 5, 10), (1, "Eye", None, 1), (1, None, 5, 2), (None, None, None, None), (None, None, 6, 4)]
+    lines = spark.createDataFrame([(dt.datetime(2024, 1, 5), *r) for r in rows],
+                                  "service_ts timestamp_ntz, department_id int, department_name string, visit_id long, patient_amount int")
+    lines = lines.selectExpr("* except (patient_amount)", "cast(patient_amount as decimal(18,2)) as patient_amount",
+                             "cast(0 as decimal(18,2)) as payer_amount", "cast(1 as decimal(18,3)) as quantity", "1 as payer_id")
+    found = R.department_revenue_detail(lines).collect()
+    assert sorted((str(r.department_id), str(r.department_name), r.visits, int(r.quantity), int(r.self_pay)) for r in found) == [
+        ("1", "Eye", 1, 3, 21), ("1", "None", 1, 1, 2), ("None", "None", 1, 2, 4)]
+
+
+def test_visits_are_shuffled_without_sums(spark, sf001):
+    plan = R.department_revenue_detail(read_table(spark, sf001, "service_lines"))._jdf.queryExecution().executedPlan().toString()
+    per_visit = re.findall(r"HashAggregate\(keys=\[[^\]]*visit_id[^\]]*\], functions=\[(.*?)\]", plan)
+    assert per_visit and not any(per_visit)
