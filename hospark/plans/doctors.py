Doctor activity workbook: broadcast doctor numbers instead of shuffling the activity

Symptom: doctor_activity_workbook shuffled 303 MB for 50 MB of input; with lines grouped by doctor number it still shuffled 144 MB.
Evidence: The finished activity was shuffled twice (23 and 27 MB) to add row numbers, once for the matrices and once for the returned rows.
Fix: The numbers are broadcast. There is at most one per setting and staff row, and the staff list does not grow with the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 380 -> 328 s, shuffle 2.03 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 453 -> 352 MB; at 6 GB of input CPU 1061 -> 790 s, shuffle 12.08 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 403 -> 570 MB; with hot keys, at 1 GB of input CPU 358 -> 277 s, shuffle 1.96 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 419 -> 319 MB.

@@ -390,8 +390,8 @@ def number_doctors(activity: DataFrame) -> DataFrame:
     """Adds ``row_no``: doctors numbered per setting by code, specialty and name
     (nulls last); rows without a code get no number.
 
-    Only the distinct doctors, at most as many as staff rows, are numbered; their numbers
-    are joined to the activity rows, which are read twice and should be materialised.
+    Only the distinct doctors, at most as many per setting as staff rows, are numbered. Their
+    numbers are broadcast to the activity rows, which are read twice and should be materialised.
     """
     doctor = ["staff_code", "specialty_name", "doctor_name"]
     order = Window.partitionBy("setting").orderBy(*[F.asc_nulls_last(c) for c in doctor])
@@ -399,7 +399,7 @@ def number_doctors(activity: DataFrame) -> DataFrame:
                .withColumn("row_no", F.row_number().over(order)).alias("n"))
     rows = activity.alias("a")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"n.{c}")) for c in ("setting", *doctor)]
-    return rows.join(numbers, same, "left").select("a.*", "n.row_no")
+    return rows.join(F.broadcast(numbers), same, "left").select("a.*", "n.row_no")
 
 
 MATRIX_METRICS = ("patients", "examined", "lab_referred")

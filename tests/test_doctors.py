@@ -4,6 +4,7 @@ import re
 import pytest
 
 from hospark.plans import doctors as D
+from hospark.session import materialize
 from hospark.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same
 
@@ -66,3 +67,19 @@ def test_activity_shuffles_lines_without_texts_of_doctors(spark, sf001):
     assert sum("patient_code" in s for s in shuffles) == 1
     assert not any("doctor_name" in s for s in shuffles if "month" in s)
     assert not any(s.startswith("staff_id") for s in shuffles)
+
+
+def test_numbers_of_doctors_reach_the_activity_without_a_shuffle(spark, sf001):
+    tables = [read_table(spark, sf001, n) for n in ("service_lines", "staff", "specialties")]
+    numbered = D.number_doctors(materialize(D.doctor_activity_by_class(*tables, "2024-01-01", "2024-02-01")))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_numbering_of_missing_and_repeated_texts(spark):
+    # Made-up doctors: setting, code, specialty and name.
+    doctors = [("in", "D2", None, "Ada"), ("in", "D2", "Eye", "Ada"), ("in", "D1", "Eye", "Eli"), ("in", "D1", "Eye", "Eli"),
+               ("in", None, "Eye", "Ela"), ("out", "D2", None, "Ada")]
+    rows = spark.createDataFrame(doctors, "setting string, staff_code string, specialty_name string, doctor_name string")
+    found = [(*r[:4], r.row_no) for r in D.number_doctors(rows).collect()]
+    assert sorted(found, key=str) == sorted([(*d, n) for d, n in zip(doctors, [3, 2, 1, 1, None, 1])], key=str)
