Referral flows: count patients and registrations from one grouping of the lines

Symptom: referral_flows shuffles 185 MB for 50 MB of input, in three rounds.
Evidence: Lines were grouped by registration (41 MB), then Spark tripled these rows to count two kinds of distinct ids (84 MB) and shuffled partial counts (60 MB).
Fix: Each line is grouped once under its patient and once, with its money, under its registration; the counts come straight from that grouping.
Effect: at 1 GB of input CPU 300 -> 250 s, shuffle 1.69 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 1452 -> 782 s, shuffle 9.47 -> 6.29 GB, spill 3.56 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 281 -> 248 s, shuffle 1.58 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -47,13 +47,17 @@ def referral_flows(service_lines: DataFrame, staff: DataFrame, start=None, end=N
     people = lambda role: staff.select(F.col("staff_id").alias(f"{role}_id"), name.alias(f"{role}_name"))
     charged = F.coalesce("patient_amount", F.lit(0)) + F.coalesce("payer_amount", F.lit(0))
     doctors = ["month", "referrer_id", "performer_id"]
-    # One row per registration first, so that counting two kinds of ids does not multiply the lines.
-    visits = (service_lines.where(in_period("service_ts", start, end)).where("referrer_id is not null and performer_id is not null")
-              .withColumn("month", month_start("service_ts"))
-              .groupBy(*doctors, "patient_code", "visit_id").agg(F.sum(charged).alias("amount")))
-    flows = visits.groupBy(*doctors).agg(
-        F.count_distinct("patient_code").alias("patients"), F.count_distinct("visit_id").alias("visits"),
-        F.sum("amount").cast(MONEY).alias("amount"))
+    # Each line counts once for its patient and once, with its money, for its registration. Grouped by these ids,
+    # every patient and every registration is one row, so both are counted exactly from the same two shuffles.
+    for_visit = F.col("for_visit")
+    ids = (service_lines.where(in_period("service_ts", start, end)).where("referrer_id is not null and performer_id is not null")
+           .withColumn("month", month_start("service_ts"))
+           .withColumn("for_visit", F.explode(F.array(F.lit(True), F.lit(False))))
+           .groupBy(*doctors, F.when(~for_visit, F.col("patient_code")).alias("patient_code"),
+                    F.when(for_visit, F.col("visit_id")).alias("visit_id"))
+           .agg(F.sum(F.when(for_visit, charged)).alias("amount")))
+    flows = ids.groupBy(*doctors).agg(F.count("patient_code").alias("patients"), F.count("visit_id").alias("visits"),
+                                      F.sum("amount").cast(MONEY).alias("amount"))
     return (flows.join(people("referrer"), "referrer_id").join(people("performer"), "performer_id")
             .select("month", "referrer_id", "performer_id", "referrer_name", "performer_name", "patients", "visits",
                     "amount"))
